@@ -146,7 +146,7 @@ def gtv_rolling_3m(txns: DataFrame, through: date, window_months: int = 3) -> Da
         .alias("gtv"),
     )
     w = Window.partitionBy("user_key").orderBy("month_start").rowsBetween(-(window_months - 1), 0)
-    return filled.withColumn("avg_3m", F.avg("gtv").over(w).cast("double"))
+    return filled.withColumn("avg_3m", F.avg(F.col("gtv").cast("double")).over(w))
 
 
 def onboarding_cohort_gtv(agents: DataFrame, txns: DataFrame) -> DataFrame:

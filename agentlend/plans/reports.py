@@ -23,6 +23,7 @@ from agentlend.sources.tables import (
     WRITEOFFS,
     read_table,
 )
+from agentlend.sources.jdbc import slice_profile
 from agentlend.sources.workspace import run_folder
 from agentlend.functions.columns import gtv_average
 
@@ -239,3 +240,25 @@ def gtv_quantiles_by_branch_job(spark, tables):
 
 def approx_heavy_customers_job(spark, tables):
     return loans.heavy_customers(_t(spark, tables, SNAPSHOTS))
+
+
+# ---------------------------------------------------------------- sliced source reads
+
+
+def database_source_read(agents: DataFrame, snapshots: DataFrame, num_slices: int = 8) -> DataFrame:
+    """How the roster (by ``user_key``) and the loan book (by account number) split into read slices.
+
+    The same equal-width slicing is what ``jdbc_scan`` asks the database for, so
+    this shows, before a large pull, whether some slice would carry most rows.
+    """
+    roster = slice_profile(agents.select("user_key"), "user_key", num_slices)
+    book = slice_profile(
+        snapshots.select(F.col("account_no").try_cast("bigint").alias("account_key")), "account_key", num_slices
+    )
+    return roster.select(F.lit(AGENTS).alias("source"), "*").unionByName(
+        book.select(F.lit(SNAPSHOTS).alias("source"), "*")
+    )
+
+
+def database_source_read_job(spark, tables):
+    return database_source_read(_t(spark, tables, AGENTS), _t(spark, tables, SNAPSHOTS))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def jdbc_scan(
@@ -71,3 +72,32 @@ def table_append(df: DataFrame, url: str, table: str, options: Mapping[str, str]
     df.write.format("jdbc").option("url", url).option("dbtable", table).options(**dict(options or {})).mode(
         "append"
     ).save()
+
+
+def slice_of(column: str, lower: int, upper: int, num_slices: int) -> F.Column:
+    """Slice a row falls in under a sliced read with these bounds.
+
+    Mirrors how the JDBC source strides a partition column: equal-width ranges
+    between the bounds, values below the first boundary (and NULLs) in the first
+    slice, values above the last boundary in the last one.
+    """
+    stride = max((upper - lower) // num_slices, 1)
+    idx = F.floor((F.col(column) - F.lit(lower)) / F.lit(stride)).cast("int")
+    return F.coalesce(F.least(F.greatest(idx, F.lit(0)), F.lit(num_slices - 1)), F.lit(0))
+
+
+def slice_profile(df: DataFrame, column: str, num_slices: int = 8) -> DataFrame:
+    """Rows, lowest and highest key per slice of a sliced read of ``df`` on ``column``.
+
+    The bounds come from one ``min``/``max`` aggregate, as the sliced reader's
+    do; the profile shows how evenly the slices would share the load.
+    """
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
+    if lo is None:
+        lo, hi = 0, 0
+    return (
+        df.withColumn("slice", slice_of(column, int(lo), int(hi) + 1, num_slices))
+        .groupBy("slice")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min(column).alias("low_key"), F.max(column).alias("high_key"))
+    )
