@@ -7,7 +7,8 @@ Plan shape, whatever the number of as-of dates:
 3. every loan-book fact reduced to one row per customer (one exchange on
    ``urn``, see ``customer_profile``);
 4. two left joins onto the roster.  Adaptive execution picks broadcast or
-   sort-merge from the runtime sizes; no side is forced to broadcast.
+   sort-merge from the runtime sizes; no side is forced to broadcast.  Agents
+   without a urn skip the loan join instead of piling onto one reducer.
 
 A NULL urn matches nothing: such an agent gets NULL loan figures, 0 live
 accounts and 'No' flags, and so passes the loan-history rules.
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agentlend.functions.columns import activity_status, gtv_average, gtv_flag, yes_no
+from agentlend.operators.joins import left_join_keyed
 from agentlend.operators.loans import customer_profile
 from agentlend.operators.roster import roster_by_date, with_vintage
 from agentlend.operators.sales import monthly_gtv_by_date
@@ -65,7 +67,7 @@ def features_by_date(
     roster = with_vintage(roster_by_date(book.agents, dates, policy), policy)
     gtv = monthly_gtv_by_date(book.txns, dates, months)
     profile = customer_profile(book.snapshots, book.accounts, book.writeoffs, book.otr, book.dls, dates)
-    joined = roster.join(gtv, ["user_key", "as_of"], "left").join(profile, ["urn", "as_of"], "left")
+    joined = left_join_keyed(roster.join(gtv, ["user_key", "as_of"], "left"), profile, ["urn", "as_of"], "urn")
     gtv_cols = [f"gtv_m{i}" for i in reversed(range(months))]
     derived = joined.withColumns(
         {

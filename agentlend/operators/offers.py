@@ -69,11 +69,16 @@ def _row_struct(df: DataFrame) -> F.Column:
 
 
 def offer_history_latest(offers: DataFrame) -> DataFrame:
-    """One row per offer id: the latest appended copy, with the number of copies."""
+    """One row per offer id: the latest appended copy, with the number of copies.
+
+    Copies stamped at the same second are told apart by their own values (the
+    greatest wins, NULL lowest), so reruns always return the same row.
+    """
+    row = _row_struct(offers)
     latest = (
         offers.where(F.col("offer_id").isNotNull())
         .groupBy("offer_id")
-        .agg(F.max_by(_row_struct(offers), "time_stamp").alias("_row"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.max_by(row, F.struct(F.col("time_stamp"), row)).alias("_row"), F.count(F.lit(1)).alias("copies"))
     )
     return latest.select("offer_id", "_row.*", "copies")
 

@@ -40,4 +40,4 @@ def audit_sample(
     straddle = picked.where(F.col("_need") < F.col("_c"))
     rank = F.row_number().over(Window.partitionBy(group, "_r").orderBy("_h", key))
     cut = straddle.withColumn("_rank", rank).where(F.col("_rank") <= F.col("_need")).drop("_rank")
-    return whole.unionByName(cut).drop("_h", "_r", "_c", "_need")
+    return whole.unionByName(cut).select(*rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from agentlend.functions.columns import is_live_status
 from agentlend.operators import bureau as bu
+from agentlend.operators.joins import left_join_keyed, left_join_on_columns
 from agentlend.operators.roster import agent_roster
 from agentlend.policy import DEFAULT_AS_OF, BureauPolicy
 from agentlend.sources.files import handoff_scan, stage_export
@@ -66,8 +67,7 @@ def agent_loan_exposure(agents: DataFrame, snapshots: DataFrame, extract: DataFr
         F.col("instalment_amt").alias("bureau_instalments"),
     )
     return (
-        roster.join(own, "urn", "left")
-        .join(summary, F.col("mobile_number") == F.col("applicant_id"), "left")
+        left_join_on_columns(left_join_keyed(roster, own, ["urn"], "urn"), summary, "mobile_number", "applicant_id")
         .select(
             "user_key",
             "urn",

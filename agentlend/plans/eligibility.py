@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlend.operators import bureau as bu
+from agentlend.operators.joins import left_join_on_columns
 from agentlend.operators.features import FEATURE_COLUMNS, agent_features, features_by_date
 from agentlend.operators.loans import live_account_count, require_snapshots, supported_as_of_dates
 from agentlend.operators.roster import agent_roster
@@ -95,7 +96,7 @@ def _with_bureau(flags: DataFrame, extract: DataFrame, bureau_policy: BureauPoli
     """Flag rows plus ``has_bureau`` and ``ok_bureau_<rule>`` from a left join to the bureau totals."""
     clean, _ = bu.bureau_ingest(extract)
     summary = bu.truncate_amounts(bu.bureau_summary(clean))
-    joined = flags.join(summary, F.col("mobile_number") == F.col("applicant_id"), "left")
+    joined = left_join_on_columns(flags, summary, "mobile_number", "applicant_id")
     rules = bu.bureau_rule_columns(bureau_policy)
     has = F.col("applicant_id").isNotNull()
     return joined.withColumns(

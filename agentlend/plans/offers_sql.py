@@ -38,11 +38,24 @@ SELECT COALESCE(b.urn, p.urn) AS urn, COALESCE(b.branch_code, p.branch_code) AS
   b.batch_max, p.previous_max
 FROM batch b FULL OUTER JOIN prev p ON b.urn = p.urn AND b.branch_code = p.branch_code"""
 
-OFFER_MONTHLY_SUMMARY_SQL = """
-WITH latest AS (
-  SELECT * FROM published_offers WHERE offer_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY time_stamp DESC) = 1
+_ROW_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (
+        "time_stamp", "urn", "branch_code", "pre_approved", "product", "start_date", "end_date", "risk_score",
+        "top_up_roi", "max_amount_approved", "min_amount_approved",
+    )
 )
+
+LATEST_OFFERS_CTE = f"""
+latest AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY offer_id) AS copies FROM published_offers WHERE offer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY {_ROW_ORDER}) = 1
+)"""
+
+OFFER_HISTORY_LATEST_SQL = f"WITH {LATEST_OFFERS_CTE} SELECT * FROM latest"
+
+OFFER_MONTHLY_SUMMARY_SQL = f"""
+WITH {LATEST_OFFERS_CTE}
 SELECT start_date, branch_code, COUNT(*) AS offers, SUM(max_amount_approved) AS total_max,
   AVG(max_amount_approved) AS avg_max
 FROM latest GROUP BY start_date, branch_code"""
