@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from agentlend.functions.periods import label_month_start, month_labels_for
 
 AMOUNT = "itd_amount"
+# Type of a sum of amounts; a sum of partial sums is cast back to it (exact, as the total is the same).
+SUM_TYPE = "decimal(28,2)"
 
 
 def _label_sum(label: str) -> F.Column:
@@ -105,7 +107,7 @@ def branch_monthly_gtv(txns: DataFrame, agents: DataFrame) -> DataFrame:
     """
     per_agent = agent_month_totals(txns).join(agents.select("user_key", "branch_code"), "user_key")
     return per_agent.groupBy("branch_code", "year_date").agg(
-        F.sum("gtv").alias("gtv"),
+        F.sum("gtv").cast(SUM_TYPE).alias("gtv"),
         F.sum("rows").alias("rows"),
         F.count(F.when(F.col("has_sale"), F.lit(1))).alias("active_agents"),
         F.max("gtv").alias("max_agent_gtv"),
@@ -160,7 +162,7 @@ def onboarding_cohort_gtv(agents: DataFrame, txns: DataFrame) -> DataFrame:
     joined = per_agent_month.join(cohorts, "user_key")
     months_since = F.months_between(F.col("month_start"), F.col("cohort")).cast("int")
     return joined.groupBy("cohort", months_since.alias("months_since")).agg(
-        F.count_distinct("user_key").alias("agents"), F.sum("gtv").alias("gtv")
+        F.count_distinct("user_key").alias("agents"), F.sum("gtv").cast(SUM_TYPE).alias("gtv")
     )
 
 
@@ -171,7 +173,7 @@ def top_branches_by_gtv(txns: DataFrame, agents: DataFrame, as_of: date, n: int
     per_branch = (
         per_agent.join(agents.select("user_key", "branch_code"), "user_key")
         .groupBy("branch_code")
-        .agg(F.sum("gtv").alias("gtv"))
+        .agg(F.sum("gtv").cast(SUM_TYPE).alias("gtv"))
         .where(F.col("gtv").isNotNull())
     )
     top = per_branch.orderBy(F.col("gtv").desc(), F.col("branch_code").asc()).limit(n)

@@ -133,7 +133,7 @@ def merge_bureau_totals(previous: DataFrame | None, clean_batch: DataFrame) -> D
     partial = bu.bureau_summary(clean_batch).drop("total_writeoff")
     if previous is not None:
         partial = partial.unionByName(previous.drop("total_writeoff"))
-    merged = partial.groupBy("applicant_id").agg(*[F.sum(c).alias(c) for c in bu.AMOUNT_FIELDS])
+    merged = partial.groupBy("applicant_id").agg(*[F.sum(c).cast("decimal(28,2)").alias(c) for c in bu.AMOUNT_FIELDS])
     return merged.withColumn("total_writeoff", F.col("writeoff_before_2y") + F.col("writeoff_last_2y"))
 
 
