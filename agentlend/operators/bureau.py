@@ -36,7 +36,7 @@ def bureau_fields(extract: DataFrame, fields: dict[str, str] | None = None) -> D
     return select_by_name(extract, fields or BUREAU_FIELDS)
 
 
-def _readable(df: DataFrame) -> F.Column:
+def _readable() -> F.Column:
     return reduce(lambda a, b: a & b, [amount_readable(c) for c in AMOUNT_FIELDS])
 
 
@@ -48,7 +48,7 @@ def bureau_ingest(extract: DataFrame, fields: dict[str, str] | None = None) -> t
     neither missing nor a plain decimal goes, as delivered, to the quarantine.
     """
     raw = bureau_fields(extract, fields)
-    ok = _readable(raw)
+    ok = _readable()
     clean = raw.where(ok).select(
         F.when(F.col("applicant_id") != F.lit(""), F.col("applicant_id")).alias("applicant_id"),
         *[parse_amount(c).alias(c) for c in AMOUNT_FIELDS],
@@ -121,3 +121,30 @@ def bureau_unmatched(candidates: DataFrame, summary: DataFrame) -> DataFrame:
     return candidates.join(
         summary.select(F.col("applicant_id").alias("mobile_number")), "mobile_number", "left_anti"
     ).select(*candidates.columns)
+
+
+def prefixed_references(extract: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Bureau references that match a candidate only once their first ``0`` is dropped.
+
+    The bureau join compares text exactly, so a reference sent with an extra
+    leading zero silently drops the candidate.  Lists each such reference with
+    the mobile number it would match, its tradeline count and the candidate rows
+    affected.  References that already match a candidate exactly are left out.
+    """
+    refs = (
+        extract.where(F.col("reference_no").startswith("0"))
+        .groupBy("reference_no")
+        .agg(F.count(F.lit(1)).alias("tradelines"))
+        .withColumn("mobile_number", F.substring("reference_no", 2, 1 << 20))
+    )
+    mobiles = (
+        candidates.where(F.col("mobile_number").isNotNull())
+        .groupBy("mobile_number")
+        .agg(F.count(F.lit(1)).alias("candidate_rows"))
+    )
+    exact = mobiles.select(F.col("mobile_number").alias("reference_no"))
+    return (
+        refs.join(exact, "reference_no", "left_anti")
+        .join(mobiles, "mobile_number")
+        .select("reference_no", "mobile_number", "tradelines", "candidate_rows")
+    )

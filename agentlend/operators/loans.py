@@ -262,16 +262,18 @@ def snapshot_status_profile(snapshots: DataFrame) -> DataFrame:
 def snapshot_duplicates(snapshots: DataFrame) -> DataFrame:
     """Accounts with more than one row in a snapshot, and whether the copies are identical.
 
-    Rows are first grouped on every column (NULLs group together), then per
-    account and date; an account is identical when it has a single variant.
+    Repeated keys are found from (date, account) counts alone, which shrink
+    before the exchange; only the rows of those few keys are then joined back
+    (a small, broadcastable side) and compared on every column, NULLs equal.
     """
-    variants = snapshots.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        variants.groupBy("snapshot_date", "account_no")
-        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
-        .where(F.col("copies") > 1)
-        .select("snapshot_date", "account_no", "copies", (F.col("variants") == 1).alias("identical"))
+    keys = ["snapshot_date", "account_no"]
+    repeated = (
+        snapshots.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     )
+    rows = snapshots.join(repeated.select(*keys), keys, "left_semi")
+    variants = rows.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_key = variants.groupBy(*keys).agg(F.count(F.lit(1)).alias("variants"))
+    return repeated.join(per_key, keys).select(*keys, "copies", (F.col("variants") == 1).alias("identical"))
 
 
 def loan_closure_gaps(accounts: DataFrame, as_of: date) -> DataFrame:
@@ -330,7 +332,20 @@ def dpd_bucket_migration(snapshots: DataFrame) -> DataFrame:
 
 def portfolio_at_risk(snapshots: DataFrame, accounts: DataFrame, days: int = 30) -> DataFrame:
     """Share of outstanding principal more than ``days`` past due, per snapshot and branch."""
-    rows = one_row_per_account(snapshots).where(~mentions_close("account_status"))
+    # One exchange on account_no serves both the de-duplication and the join to the loan book.
+    # The status is reduced to a flag first, so the de-duplication stays a hash aggregate.
+    rows = (
+        snapshots.select(
+            "snapshot_date",
+            "account_no",
+            mentions_close("account_status").alias("_closed"),
+            "overdue_days",
+            "principal_outstanding",
+        )
+        .repartition("account_no")
+        .dropDuplicates(["snapshot_date", "account_no"])
+        .where(~F.col("_closed"))
+    )
     joined = rows.join(accounts.select("account_no", "branch_code"), "account_no")
     agg = joined.groupBy("snapshot_date", "branch_code").agg(
         F.count(F.lit(1)).alias("accounts"),

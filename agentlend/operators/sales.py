@@ -161,8 +161,9 @@ def onboarding_cohort_gtv(agents: DataFrame, txns: DataFrame) -> DataFrame:
     )
     joined = per_agent_month.join(cohorts, "user_key")
     months_since = F.months_between(F.col("month_start"), F.col("cohort")).cast("int")
+    # Each agent has one cohort and one row per sale month, so a row count is a distinct-agent count.
     return joined.groupBy("cohort", months_since.alias("months_since")).agg(
-        F.count_distinct("user_key").alias("agents"), F.sum("gtv").cast(SUM_TYPE).alias("gtv")
+        F.count(F.lit(1)).alias("agents"), F.sum("gtv").cast(SUM_TYPE).alias("gtv")
     )
 
 

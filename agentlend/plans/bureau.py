@@ -131,3 +131,7 @@ def agent_loan_exposure_job(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, BUREAU),
         DEFAULT_AS_OF,
     )
+
+
+def bureau_prefixed_references_job(spark: SparkSession, tables: str) -> DataFrame:
+    return bu.prefixed_references(read_table(spark, tables, BUREAU), read_candidates(spark, tables))

@@ -103,3 +103,16 @@ SELECT r.user_key, r.urn, CAST(COALESCE(o.live_accounts, 0) AS BIGINT) AS live_a
   CAST(COALESCE(o.outstanding, 0) AS DECIMAL(28,2)) AS outstanding, o.worst_dpd,
   s.outstanding_amt AS bureau_outstanding, s.instalment_amt AS bureau_instalments
 FROM roster r LEFT JOIN own o ON o.urn = r.urn LEFT JOIN summary s ON s.applicant_id = r.mobile_number"""
+
+BUREAU_PREFIXED_REFERENCES_SQL = """
+WITH refs AS (
+  SELECT reference_no, COUNT(*) AS tradelines, substr(reference_no, 2) AS mobile_number
+  FROM bureau_records WHERE reference_no LIKE '0%' GROUP BY reference_no
+),
+mobiles AS (
+  SELECT mobile_number, COUNT(*) AS candidate_rows FROM screening_list
+  WHERE mobile_number IS NOT NULL GROUP BY mobile_number
+)
+SELECT r.reference_no, r.mobile_number, r.tradelines, m.candidate_rows
+FROM refs r JOIN mobiles m ON m.mobile_number = r.mobile_number
+WHERE NOT EXISTS (SELECT 1 FROM mobiles x WHERE x.mobile_number = r.reference_no)"""

@@ -151,6 +151,30 @@ def eligibility_funnel(
     return rows.agg(*aggs).select(F.inline(steps))
 
 
+def agent_screening_outcome(
+    book: LoanBook,
+    extract: DataFrame,
+    as_of: date,
+    policy: EligibilityPolicy = EligibilityPolicy(),
+    bureau_policy: BureauPolicy = BureauPolicy(),
+) -> DataFrame:
+    """Per roster agent, the first screening step it fails (NULL when it passes them all).
+
+    The steps are those of the funnel, in order, so the per-agent answers add up
+    to the funnel's drops.
+    """
+    rows = _with_bureau(with_rule_flags(agent_features(book, as_of, policy), policy), extract, bureau_policy)
+    first = None
+    for name, cols in FUNNEL_STEPS[1:]:
+        ok = F.lit(True)
+        for c in (cols,) if isinstance(cols, str) else cols:
+            ok = ok & F.col(c)
+        first = (F.when if first is None else first.when)(~ok, F.lit(name))
+    return rows.select("user_key", "branch_code", first.alias("first_failed_step")).withColumn(
+        "screened", F.col("first_failed_step").isNull()
+    )
+
+
 def branch_eligibility_summary(
     book: LoanBook,
     extract: DataFrame,
@@ -264,6 +288,10 @@ def eligibility_funnel_job(spark: SparkSession, tables: str) -> DataFrame:
     return eligibility_funnel(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
 
 
+def agent_screening_outcome_job(spark: SparkSession, tables: str) -> DataFrame:
+    return agent_screening_outcome(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
+
+
 def branch_eligibility_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return branch_eligibility_summary(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
 

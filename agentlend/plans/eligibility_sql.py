@@ -211,3 +211,10 @@ SELECT branch_code, COUNT(*) AS roster,
   COUNT(*) FILTER (WHERE eligible AND b_overdue AND b_recent AND b_old) AS screened,
   CAST(COUNT(*) FILTER (WHERE eligible) AS DOUBLE) / COUNT(*) AS eligible_share
 FROM fb GROUP BY branch_code"""
+
+AGENT_SCREENING_OUTCOME_SQL = f"""{_FLAGGED_WITH_BUREAU}
+SELECT user_key, branch_code, CASE """ + " ".join(
+    f"WHEN NOT ({c}) THEN '{name}'" for name, c in _FUNNEL[1:]
+) + """ END AS first_failed_step,
+  """ + " AND ".join(f"({c})" for _, c in _FUNNEL[1:]) + """ AS screened
+FROM fb"""

@@ -39,6 +39,8 @@ CASES = {
         eligibility_sql.BRANCH_ELIGIBILITY_SUMMARY_SQL,
     ),
     "screened_agents": (eligibility.screened_agents_job, eligibility_sql.SCREENED_AGENTS_SQL),
+    "agent_screening_outcome": (eligibility.agent_screening_outcome_job, eligibility_sql.AGENT_SCREENING_OUTCOME_SQL),
+    "bureau_prefixed_references": (bureau.bureau_prefixed_references_job, bureau_sql.BUREAU_PREFIXED_REFERENCES_SQL),
     "handoff_read": (bureau.handoff_read_job, bureau_sql.HANDOFF_READ_SQL),
     "bureau_extract_ingest": (bureau.bureau_extract_ingest_job, bureau_sql.BUREAU_EXTRACT_INGEST_SQL),
     "bureau_summary": (bureau.bureau_summary_job, bureau_sql.BUREAU_SUMMARY_SQL),
