@@ -93,6 +93,13 @@ def activity_status(live: str | Column) -> Column:
     return F.when(F.coalesce(col_(live), F.lit(0)) == 0, F.lit(INACTIVE)).otherwise(F.lit(ACTIVE))
 
 
+def fill_defaults(df, defaults: dict):
+    """Replace missing values per column (for example 0 for counts, ``No`` for flags), keeping types."""
+    return df.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()}
+    )
+
+
 def yes_no(flag: str | Column) -> Column:
     """``Yes`` for a true flag, ``No`` for false or NULL."""
     return F.when(F.coalesce(col_(flag), F.lit(False)), F.lit(YES)).otherwise(F.lit(NO))
@@ -147,3 +154,13 @@ def offer_id(urn: str | Column, branch: str | Column, run_month: str) -> Column:
 def month_start_text(d: str | Column) -> Column:
     """First day of the month of ``d`` as ``yyyy-MM-dd`` text."""
     return F.date_format(F.trunc(col_(d), "month"), "yyyy-MM-dd")
+
+
+def run_month(run_ts) -> str:
+    """``yyyyMM`` of the run time, the month part of offer ids."""
+    return run_ts.strftime("%Y%m")
+
+
+def run_timestamp(run_ts) -> Column:
+    """The run time to the second as ``yyyy-MM-dd HH:mm:ss`` text, one value for every row."""
+    return F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S"))

@@ -22,7 +22,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agentlend.functions.columns import activity_status, gtv_average, gtv_flag, yes_no
+from agentlend.functions.columns import activity_status, fill_defaults, gtv_average, gtv_flag, yes_no
 from agentlend.operators.joins import left_join_keyed
 from agentlend.operators.loans import customer_profile
 from agentlend.operators.roster import roster_by_date, with_vintage
@@ -59,20 +59,35 @@ FEATURE_COLUMNS = (
 
 
 def features_by_date(
-    book: LoanBook, as_of_dates: Sequence[date], policy: EligibilityPolicy = EligibilityPolicy()
+    book: LoanBook,
+    as_of_dates: Sequence[date],
+    policy: EligibilityPolicy = EligibilityPolicy(),
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Feature rows keyed by (as_of, user_key): ``as_of`` followed by the 24 feature columns."""
+    """Feature rows keyed by (as_of, user_key): ``as_of`` followed by the 24 feature columns.
+
+    ``null_safe=True`` lets an agent without a urn match the loan-book rows that
+    have none (NULL equal to NULL), as spreadsheet merges do; by default a NULL
+    urn matches nothing.
+    """
     dates = sorted(set(as_of_dates))
     months = policy.gtv_months
     roster = with_vintage(roster_by_date(book.agents, dates, policy), policy)
     gtv = monthly_gtv_by_date(book.txns, dates, months)
-    profile = customer_profile(book.snapshots, book.accounts, book.writeoffs, book.otr, book.dls, dates)
-    joined = left_join_keyed(roster.join(gtv, ["user_key", "as_of"], "left"), profile, ["urn", "as_of"], "urn")
+    profile = customer_profile(
+        book.snapshots, book.accounts, book.writeoffs, book.otr, book.dls, dates, keep_null_urn=null_safe
+    )
+    with_sales = roster.join(gtv, ["user_key", "as_of"], "left")
+    if null_safe:
+        p = profile.withColumnsRenamed({"urn": "_p_urn", "as_of": "_p_as_of"})
+        cond = F.col("urn").eqNullSafe(F.col("_p_urn")) & (F.col("as_of") == F.col("_p_as_of"))
+        joined = with_sales.join(p, cond, "left").drop("_p_urn", "_p_as_of")
+    else:
+        joined = left_join_keyed(with_sales, profile, ["urn", "as_of"], "urn")
     gtv_cols = [f"gtv_m{i}" for i in reversed(range(months))]
-    derived = joined.withColumns(
+    derived = fill_defaults(joined, {"live_accounts": 0}).withColumns(
         {
             "gtv_avg": gtv_average(gtv_cols),
-            "live_accounts": F.coalesce(F.col("live_accounts"), F.lit(0).cast("bigint")),
             "writeoff": yes_no("writeoff_hit"),
             "otr": yes_no("otr_hit"),
             "dls": yes_no("dls_hit"),
@@ -83,6 +98,8 @@ def features_by_date(
     return derived.select("as_of", *FEATURE_COLUMNS)
 
 
-def agent_features(book: LoanBook, as_of: date, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+def agent_features(
+    book: LoanBook, as_of: date, policy: EligibilityPolicy = EligibilityPolicy(), null_safe: bool = False
+) -> DataFrame:
     """The 24-column feature table of one as-of date, one row per roster agent."""
-    return features_by_date(book, [as_of], policy).drop("as_of")
+    return features_by_date(book, [as_of], policy, null_safe).drop("as_of")

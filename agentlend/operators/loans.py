@@ -176,6 +176,7 @@ def customer_profile(
     dls: DataFrame,
     as_of_dates: Sequence[date],
     months: int = 3,
+    keep_null_urn: bool = False,
 ) -> DataFrame:
     """Every per-customer loan fact of the eligibility rules, for each as-of date, in one shuffle.
 
@@ -185,10 +186,12 @@ def customer_profile(
     joins.  The current snapshot is scanned once for the live count, the DPDs
     and the repayment figures.  Result: one row per (urn, as_of) with
     ``PROFILE_COLUMNS``; the counts are NULL when the customer has no such row.
+    With ``keep_null_urn`` the keyless rows form one more group, whose key is NULL.
     """
     dates = sorted(set(as_of_dates))
     all_ends = sorted({e for d in dates for e in period_ends(d, months)})
-    snap = snapshots.where(F.col("snapshot_date").isin(*all_ends) & F.col("urn").isNotNull()).select(
+    keyed = F.lit(True) if keep_null_urn else F.col("urn").isNotNull()
+    snap = snapshots.where(F.col("snapshot_date").isin(*all_ends) & keyed).select(
         "urn",
         F.lit(0).alias("kind"),
         "snapshot_date",
@@ -198,14 +201,12 @@ def customer_profile(
         "max_overdue_days",
     )
     closed = accounts.where(
-        (F.col("account_closed") == 1) & F.col("urn").isNotNull() & (F.col("closed_date") <= F.lit(dates[-1]))
+        (F.col("account_closed") == 1) & keyed & (F.col("closed_date") <= F.lit(dates[-1]))
     ).select("urn", F.lit(1).alias("kind"), "closed_date")
     lists = [
-        writeoffs.where((F.col("written_back_status") == 0) & F.col("urn").isNotNull()).select(
-            "urn", F.lit(2).alias("kind")
-        ),
-        otr.where(F.col("urn").isNotNull()).select("urn", F.lit(3).alias("kind")),
-        dls.where(F.col("urn").isNotNull()).select("urn", F.lit(4).alias("kind")),
+        writeoffs.where((F.col("written_back_status") == 0) & keyed).select("urn", F.lit(2).alias("kind")),
+        otr.where(keyed).select("urn", F.lit(3).alias("kind")),
+        dls.where(keyed).select("urn", F.lit(4).alias("kind")),
     ]
     facts = snap
     for part in [closed, *lists]:

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agentlend.functions.columns import month_start_text, offer_id
+from agentlend.functions.columns import month_start_text, offer_id, run_month, run_timestamp
 from agentlend.functions.pricing import rounded_limit
 from agentlend.policy import OfferTerms
 
@@ -32,26 +32,46 @@ OFFER_COLUMNS = (
 )
 
 
+def offer_constants(df: DataFrame, terms: OfferTerms = OfferTerms()) -> DataFrame:
+    """Add the fixed fields: pre-approved flag, product, risk score and the rate text."""
+    return df.withColumns(
+        {
+            "pre_approved": F.lit(terms.pre_approved),
+            "product": F.lit(terms.product),
+            "risk_score": F.lit(terms.risk_score).cast("int"),
+            "top_up_roi": F.lit(terms.top_up_roi),
+        }
+    )
+
+
+def offer_validity(df: DataFrame, offer_date: date) -> DataFrame:
+    """Validity from the first of the offer month to the offer date, as ``yyyy-MM-dd`` text."""
+    return df.withColumns(
+        {
+            "start_date": month_start_text(F.lit(offer_date)),
+            "end_date": F.lit(offer_date.strftime("%Y-%m-%d")),
+        }
+    )
+
+
+def offer_projection(df: DataFrame) -> DataFrame:
+    """The offer columns in the offers table's order."""
+    return df.select(*OFFER_COLUMNS)
+
+
 def offer_records(limits: DataFrame, offer_date: date, run_ts: datetime, terms: OfferTerms = OfferTerms()) -> DataFrame:
     """Approved limits to 12-column offer records, one per input row.
 
     Validity comes from ``offer_date`` (first of its month to the date itself);
     the id month and the stamp come from ``run_ts``, the moment of the run.
     """
-    return limits.select(
-        offer_id("urn", "branch_code", run_ts.strftime("%Y%m")).alias("offer_id"),
-        "urn",
-        "branch_code",
-        F.lit(terms.pre_approved).alias("pre_approved"),
-        F.lit(terms.product).alias("product"),
-        month_start_text(F.lit(offer_date)).alias("start_date"),
-        F.lit(offer_date.strftime("%Y-%m-%d")).alias("end_date"),
-        F.lit(terms.risk_score).cast("int").alias("risk_score"),
-        F.lit(terms.top_up_roi).alias("top_up_roi"),
-        "max_amount_approved",
-        "min_amount_approved",
-        F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).alias("time_stamp"),
+    stamped = limits.withColumns(
+        {
+            "offer_id": offer_id("urn", "branch_code", run_month(run_ts)),
+            "time_stamp": run_timestamp(run_ts),
+        }
     )
+    return offer_projection(offer_validity(offer_constants(stamped, terms), offer_date))
 
 
 def limit_bounds(limits: DataFrame, terms: OfferTerms = OfferTerms()) -> DataFrame:

@@ -60,6 +60,15 @@ def _as_text(df: DataFrame, name: str) -> F.Column:
     return c.cast("string")
 
 
+def normalize_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Hold identifier columns as text so sources typed differently still match.
+
+    Floating and decimal identifiers lose their fractional part rather than
+    printing ``12.0``; NaN becomes NULL.
+    """
+    return df.withColumns({c: _as_text(df, c) for c in cols})
+
+
 def handoff_scan(
     spark: SparkSession,
     path: str,

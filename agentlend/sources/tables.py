@@ -7,9 +7,12 @@ Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 AGENTS = "field_agents"
 TXNS = "agent_txns"
@@ -35,6 +38,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stack_period_tables(tables: Mapping[date, DataFrame], date_column: str = "snapshot_date") -> DataFrame:
+    """One snapshot table from per-period tables: each table's rows tagged with its period date.
+
+    For loan books delivered as one table per month end; columns are matched by
+    name, and a column missing from some periods is NULL there.
+    """
+    frames = [df.withColumn(date_column, F.lit(d)) for d, df in sorted(tables.items())]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.select(date_column, *[c for c in out.columns if c != date_column])
+
+
 @dataclass(frozen=True)
 class LoanBook:
     """The seven stage-one sources: roster, sales feed, loan book and exclusion lists."""

@@ -216,6 +216,8 @@ def test_dls_duplicates_and_null_keys(spark):
     rows = agent_features(b, AS_OF).collect()
     assert len(rows) == 2
     assert {r["user_key"]: r["dls"] for r in rows} == {3100: "Yes", 3101: "No"}
+    matched = agent_features(b, AS_OF, null_safe=True).collect()
+    assert {r["user_key"]: r["dls"] for r in matched} == {3100: "Yes", 3101: "Yes"}
 
 
 def test_bureau_keys_and_missing_amounts(spark):
@@ -309,3 +311,26 @@ def test_limit_rounding_half_to_even(spark):
     limits = spark.createDataFrame([("1", "7", 20000.5, 1.0), ("2", "7", 20001.5, 1.0), ("3", "7", None, 1.0)], LIMITS)
     got = {r["urn"]: (r["max_amount"], r["min_amount"]) for r in limit_bounds(limits).collect()}
     assert got == {"1": (20000, 15000), "2": (20002, 15000), "3": (None, 15000)}
+
+
+def test_per_period_tables_stack_into_one_snapshot_table(spark):
+    from agentlend.sources.tables import stack_period_tables
+
+    cols = "account_no string, urn string, overdue_days bigint"
+    stacked = stack_period_tables(
+        {
+            date(2023, 9, 30): spark.createDataFrame([("A", "U", 3)], cols),
+            date(2023, 10, 24): spark.createDataFrame([("A", "U")], "account_no string, urn string"),
+        }
+    )
+    assert stacked.columns == ["snapshot_date", "account_no", "urn", "overdue_days"]
+    assert sorted((r[0], r[3]) for r in stacked.collect()) == [(date(2023, 9, 30), 3), (date(2023, 10, 24), None)]
+
+
+def test_normalize_keys_and_fill_defaults(spark):
+    from agentlend.functions.columns import fill_defaults
+    from agentlend.sources.files import normalize_keys
+
+    df = spark.createDataFrame([(12.0, None), (float("nan"), 3)], "urn double, n bigint")
+    out = fill_defaults(normalize_keys(df, ["urn"]), {"n": 0}).collect()
+    assert [(r["urn"], r["n"]) for r in out] == [("12", 0), (None, 3)]
