@@ -89,21 +89,25 @@ def read_candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def handoff_read_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The screening hand-off list with identifiers held as text."""
     return read_candidates(spark, tables)
 
 
 def bureau_extract_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Bureau rows with readable amounts; unreadable rows are written to a quarantine folder."""
     clean, quarantine = bu.bureau_ingest(read_table(spark, tables, BUREAU))
     stage_export(quarantine, f"{run_folder(spark, 'bureau_extract_ingest')}/quarantine")
     return clean
 
 
 def bureau_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The bureau extract totalled per applicant."""
     clean, _ = bu.bureau_ingest(read_table(spark, tables, BUREAU))
     return bu.bureau_summary(clean)
 
 
 def bureau_screening_run_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage two: screening-list candidates with clean bureau records, with review copies."""
     return bureau_screening_run(
         read_candidates(spark, tables),
         read_table(spark, tables, BUREAU),
@@ -117,14 +121,17 @@ def _summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bureau_rejections_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Which bureau rules each matched candidate row fails."""
     return bu.bureau_rejections(bu.bureau_screen(read_candidates(spark, tables), _summary(spark, tables)))
 
 
 def bureau_unmatched_candidates_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Candidates with no bureau record for their mobile number."""
     return bu.bureau_unmatched(read_candidates(spark, tables), _summary(spark, tables))
 
 
 def agent_loan_exposure_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each roster agent's own live loans, outstanding principal, worst DPD and bureau totals."""
     return agent_loan_exposure(
         read_table(spark, tables, AGENTS),
         read_table(spark, tables, SNAPSHOTS),
@@ -134,4 +141,5 @@ def agent_loan_exposure_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def bureau_prefixed_references_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Bureau references that match a candidate only without their extra leading zero."""
     return bu.prefixed_references(read_table(spark, tables, BUREAU), read_candidates(spark, tables))

@@ -52,8 +52,7 @@ def eligibility_run(
     require_snapshots(book.snapshots, [as_of], policy.gtv_months)
     features = agent_features(book, as_of, policy)
     if checkpoint_root is not None:
-        save_feature_checkpoint(features, checkpoint_root, as_of)
-        features = load_feature_checkpoint(book.agents.sparkSession, checkpoint_root, as_of)
+        features = book.agents.sparkSession.read.parquet(save_feature_checkpoint(features, checkpoint_root, as_of))
     eligible = eligibility_filter(features, policy)
     if review_dir is not None:
         stage_export(live_account_count(book.snapshots, as_of), f"{review_dir}/live_accounts")
@@ -249,14 +248,17 @@ def _checkpoint_root(spark: SparkSession, tables: str) -> str:
 
 
 def agent_roster_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Agents at or above the key floor approved between 2021-04-01 and 2023-10-24, six columns."""
     return agent_roster(LoanBook.read(spark, tables).agents, DEFAULT_AS_OF)
 
 
 def agent_features_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The 24-column feature table as of 2023-10-24, one row per roster agent."""
     return agent_features(LoanBook.read(spark, tables), DEFAULT_AS_OF)
 
 
 def eligibility_run_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage one as of 2023-10-24: checks snapshots, saves the feature checkpoint, writes review copies, returns eligible agents."""
     return eligibility_run(
         LoanBook.read(spark, tables),
         DEFAULT_AS_OF,
@@ -266,41 +268,50 @@ def eligibility_run_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feature_checkpoint_reload_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Saves the feature table of 2023-10-24 as typed Parquet and returns the rows read back."""
     root = _checkpoint_root(spark, tables)
     save_feature_checkpoint(agent_features(LoanBook.read(spark, tables), DEFAULT_AS_OF), root, DEFAULT_AS_OF)
     return load_feature_checkpoint(spark, root, DEFAULT_AS_OF)
 
 
 def screened_agents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Eligible agents as of 2023-10-24 that also pass the bureau screen."""
     return screened_agents(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
 
 
 def eligibility_rule_flags_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Pass/fail of each of the ten rules for every roster agent as of 2023-10-24."""
     return eligibility_rule_flags(LoanBook.read(spark, tables), DEFAULT_AS_OF)
 
 
 def rejection_reason_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Agents failing each rule, alone and as the first failing rule, as of 2023-10-24."""
     flags = with_rule_flags(agent_features(LoanBook.read(spark, tables), DEFAULT_AS_OF))
     return rejection_reason_counts(flags)
 
 
 def eligibility_funnel_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Agents left after each of the thirteen cumulative screening steps as of 2023-10-24."""
     return eligibility_funnel(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
 
 
 def agent_screening_outcome_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The first screening step each roster agent fails as of 2023-10-24."""
     return agent_screening_outcome(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
 
 
 def branch_eligibility_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Roster, eligible and screened agents per branch as of 2023-10-24."""
     return branch_eligibility_summary(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
 
 
 def eligibility_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Eligible agents for every month end whose three snapshots are all present."""
     return eligibility_backfill(LoanBook.read(spark, tables))
 
 
 def eligibility_change_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Agents whose eligibility differs between 2023-09-30 and 2023-10-24, with the rules that changed."""
     return eligibility_change(LoanBook.read(spark, tables), date(2023, 9, 30), DEFAULT_AS_OF)
 
 
@@ -308,6 +319,7 @@ AUDIT_SEED = 20231024
 
 
 def audit_sample_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A seeded 5% sample of eligible agents per branch for file review."""
     eligible = eligibility_run(LoanBook.read(spark, tables), DEFAULT_AS_OF)
     return audit_sample(eligible.select("user_key", "branch_code", "urn"), AUDIT_SEED)
 

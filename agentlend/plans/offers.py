@@ -118,6 +118,7 @@ def preapproval_end_to_end(
 
 
 def offer_publish_run_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage three: offer records for the approved limits, written for review and appended to the offers table."""
     run = run_folder(spark, "offer_publish_run")
     return offer_publish_run(
         read_table(spark, tables, LIMITS),
@@ -129,6 +130,7 @@ def offer_publish_run_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def offer_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The offers table after merging this run's batch so each batch offer id appears once."""
     batch = of.offer_records(read_table(spark, tables, LIMITS), DEFAULT_OFFER_DATE, DEFAULT_RUN_TS)
     return offer_upsert(
         spark,
@@ -140,26 +142,32 @@ def offer_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def offer_limit_bounds_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Approved maxima rounded half to even and the fixed minimum."""
     return of.limit_bounds(read_table(spark, tables, LIMITS))
 
 
 def offer_history_latest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One current row per offer id of the offers table, with its number of copies."""
     return of.offer_history_latest(read_table(spark, tables, OFFERS))
 
 
 def offer_duplicate_audit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Offer ids appended more than once, and the runs that did it."""
     return of.offer_duplicate_audit(read_table(spark, tables, OFFERS))
 
 
 def offer_batch_reconciliation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """New, repeated and dropped customers between this batch and the previous run."""
     return of.offer_batch_reconciliation(read_table(spark, tables, LIMITS), read_table(spark, tables, OFFERS))
 
 
 def offer_monthly_summary_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Offers per validity month and branch, each offer id once."""
     return of.offer_monthly_summary(of.offer_history_latest(read_table(spark, tables, OFFERS)))
 
 
 def preapproval_end_to_end_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Eligibility, bureau screen, carried-over amounts and offer records in one run."""
     return preapproval_end_to_end(
         LoanBook.read(spark, tables),
         read_table(spark, tables, BUREAU),

@@ -30,10 +30,12 @@ def topup_pricing_run(
 
 
 def topup_quote_job(spark: SparkSession, tables: str) -> DataFrame:
+    """A top-up quote for every screening-list row, priced on 2023-10-31."""
     return topup_quote(read_candidates(spark, tables), DEFAULT_PRICING_DATE)
 
 
 def topup_pricing_run_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Top-up quotes for the candidates passing the bureau screen, with a review copy."""
     return topup_pricing_run(
         read_candidates(spark, tables),
         read_table(spark, tables, BUREAU),
@@ -43,5 +45,6 @@ def topup_pricing_run_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topup_exposure_by_grade_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Total top-up amounts and fees of the screened candidates per risk grade."""
     priced = topup_pricing_run(read_candidates(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_PRICING_DATE)
     return topup_exposure_by_grade(priced)

@@ -98,6 +98,7 @@ LIVE_COUNTS_SCHEMA = "snapshot_date date, urn string, live_accounts bigint"
 
 
 def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the sales feed into per-agent monthly totals kept in a versioned table."""
     root = table_location(spark, "gtv_monthly_totals", tables)
     q = start_versioned_totals(
         monthly_gtv_totals(table_stream(spark, tables, TXNS)), root, stream_checkpoint(spark, "gtv_monthly", tables)
@@ -107,6 +108,7 @@ def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def snapshot_stream_live_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams loan snapshots into live counts per snapshot and customer."""
     root = table_location(spark, "snapshot_live_counts", tables)
     q = start_versioned_totals(
         live_counts_by_snapshot(table_stream(spark, tables, SNAPSHOTS)),
@@ -164,6 +166,7 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def bureau_stream_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the bureau extract into per-applicant totals, quarantining unreadable rows."""
     root = table_location(spark, "bureau_totals", tables)
     q = start_bureau_rollup(table_stream(spark, tables, BUREAU), root, stream_checkpoint(spark, "bureau_totals", tables))
     q.awaitTermination()
@@ -189,6 +192,7 @@ def dedup_txn_stream(txns: DataFrame) -> DataFrame:
 
 
 def txn_stream_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams the sales feed into a clean table with each transaction once."""
     sink = table_location(spark, "clean_txns", tables)
     q = start_append(dedup_txn_stream(table_stream(spark, tables, TXNS)), sink, stream_checkpoint(spark, "clean_txns", tables))
     q.awaitTermination()
@@ -203,6 +207,7 @@ def offer_stream(
 
 
 def offer_stream_publish_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Streams approved limits into offer records appended exactly once."""
     sink = table_location(spark, "streamed_offers", tables)
     stream = offer_stream(table_stream(spark, tables, LIMITS), DEFAULT_OFFER_DATE, STREAM_RUN_TS)
     q = start_append(stream, sink, stream_checkpoint(spark, "streamed_offers", tables))

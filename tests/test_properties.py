@@ -127,3 +127,59 @@ def test_eligibility_change_matches_flags_at_both_dates(loan_book):
     got = {r["user_key"]: r["change"] for r in eligibility_change(loan_book, before, after).collect()}
     want = {k: "gained" for k in e_after - e_before} | {k: "lost" for k in e_before - e_after}
     assert got == want
+
+
+def test_backfill_equals_one_run_per_supported_date(loan_book):
+    from agentlend.operators.loans import supported_as_of_dates
+    from agentlend.plans.eligibility import eligibility_backfill, eligibility_run
+
+    dates = supported_as_of_dates(loan_book.snapshots)
+    assert dates[0] == date(2023, 6, 30) and dates[-1] == AS_OF
+    backfill = eligibility_backfill(loan_book)
+    for d in dates:
+        want = eligibility_run(loan_book, d).select("user_key", "branch_code", "urn", "gtv_avg", "dpd_m0")
+        got = backfill.where(F.col("as_of") == F.lit(d)).drop("as_of")
+        assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_audit_sample_of_eligible_agents(loan_book):
+    from agentlend.operators.sampling import audit_sample
+    from agentlend.plans.eligibility import eligibility_run, sample_size
+
+    eligible = eligibility_run(loan_book, AS_OF).select("user_key", "branch_code", "urn")
+    per_branch = {r[0]: r[1] for r in eligible.groupBy("branch_code").count().collect()}
+    sample = audit_sample(eligible, seed=11).collect()
+    keys = [r["user_key"] for r in sample]
+    assert len(keys) == len(set(keys))
+    assert set(keys) <= {r[0] for r in eligible.select("user_key").collect()}
+    got = {}
+    for r in sample:
+        got[r["branch_code"]] = got.get(r["branch_code"], 0) + 1
+    assert got == {b: sample_size(n) for b, n in per_branch.items() if sample_size(n) > 0}
+
+
+def test_identity_clusters_on_the_roster(loan_book, scratch):
+    from agentlend.operators.identity import identity_clusters
+
+    rows = [(r[0], r[1], r[2]) for r in loan_book.agents.select("user_key", "mobile_number", "urn").collect()]
+    parent = {k: k for k, _, _ in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_holder = {}
+    for k, m, u in rows:
+        for token in ((("m", m),) if m is not None else ()) + ((("u", u),) if u is not None else ()):
+            if token in first_holder:
+                parent[find(k)] = find(first_holder[token])
+            else:
+                first_holder[token] = k
+    members = {}
+    for k, _, _ in rows:
+        members.setdefault(find(k), []).append(k)
+    want = {k: (min(g), len(g)) for g in members.values() if len(g) > 1 for k in g}
+    got = {r[0]: (r[1], r[2]) for r in identity_clusters(loan_book.agents, scratch).collect()}
+    assert got == want
