@@ -280,15 +280,13 @@ def approx_heavy_customers_job(spark, tables):
 
 
 def database_source_read(agents: DataFrame, snapshots: DataFrame, num_slices: int = 8) -> DataFrame:
-    """How the roster (by ``user_key``) and the loan book (by account number) split into read slices.
+    """How the roster (by ``user_key``) and the loan book (by ``snapshot_date``) split into read slices.
 
     The same equal-width slicing is what ``jdbc_scan`` asks the database for, so
     this shows, before a large pull, whether some slice would carry most rows.
     """
     roster = slice_profile(agents.select("user_key"), "user_key", num_slices)
-    book = slice_profile(
-        snapshots.select(F.col("account_no").try_cast("bigint").alias("account_key")), "account_key", num_slices
-    )
+    book = slice_profile(snapshots.select("snapshot_date"), "snapshot_date", num_slices)
     return roster.select(F.lit(AGENTS).alias("source"), "*").unionByName(
         book.select(F.lit(SNAPSHOTS).alias("source"), "*")
     )

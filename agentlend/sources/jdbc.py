@@ -9,10 +9,11 @@ number of partitions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def jdbc_scan(
@@ -24,17 +25,23 @@ def jdbc_scan(
     num_slices: int = 8,
     bounds: tuple[int, int] | None = None,
     fetch_size: int = 10000,
+    predicates: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load the result of ``query`` from a database.
 
-    With ``slice_column`` the result is read in ``num_slices`` range slices.
-    ``bounds`` are the column's low and high values; when absent they are
-    fetched with one ``min``/``max`` query first.  Rows outside the bounds are
-    still read (by the first and last slice); the bounds only set the stride.
+    With ``slice_column`` (numeric, date or timestamp) the result is read in
+    ``num_slices`` range slices.  ``bounds`` are the column's low and high
+    values; when absent they are fetched with one ``min``/``max`` query first.
+    Rows outside the bounds are still read (by the first and last slice); the
+    bounds only set the stride.  For text keys pass ``predicates`` instead: one
+    WHERE condition per slice, for example a hash of the key modulo the slice
+    count written in the database's own dialect.
     """
     opts = dict(options or {})
     opts.setdefault("fetchsize", str(fetch_size))
     subquery = f"({query}) sliced_source"
+    if predicates:
+        return spark.read.jdbc(url, subquery, predicates=list(predicates), properties=opts)
     reader = spark.read.format("jdbc").option("url", url).options(**opts)
     if slice_column is None:
         return reader.option("query", query).load()
@@ -74,7 +81,7 @@ def table_append(df: DataFrame, url: str, table: str, options: Mapping[str, str]
     ).save()
 
 
-def slice_of(column: str, lower: int, upper: int, num_slices: int) -> F.Column:
+def slice_of(key: F.Column, lower: int, upper: int, num_slices: int) -> F.Column:
     """Slice a row falls in under a sliced read with these bounds.
 
     Mirrors how the JDBC source strides a partition column: equal-width ranges
@@ -82,22 +89,29 @@ def slice_of(column: str, lower: int, upper: int, num_slices: int) -> F.Column:
     slice, values above the last boundary in the last one.
     """
     stride = max((upper - lower) // num_slices, 1)
-    idx = F.floor((F.col(column) - F.lit(lower)) / F.lit(stride)).cast("int")
+    idx = F.floor((key - F.lit(lower)) / F.lit(stride)).cast("int")
     return F.coalesce(F.least(F.greatest(idx, F.lit(0)), F.lit(num_slices - 1)), F.lit(0))
 
 
 def slice_profile(df: DataFrame, column: str, num_slices: int = 8) -> DataFrame:
     """Rows, lowest and highest key per slice of a sliced read of ``df`` on ``column``.
 
-    The bounds come from one ``min``/``max`` aggregate, as the sliced reader's
-    do; the profile shows how evenly the slices would share the load.
+    ``column`` is numeric or a date (dates are strided by day, as the JDBC
+    source does).  The bounds come from one ``min``/``max`` aggregate, as the
+    sliced reader's do; the profile shows how evenly the slices would share the
+    load.  Keys are reported as text so profiles of different tables stack.
     """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
-    if lo is None:
-        lo, hi = 0, 0
+    is_date = isinstance(df.schema[column].dataType, T.DateType)
+    key = F.datediff(F.col(column), F.lit("1970-01-01").cast("date")) if is_date else F.col(column)
+    keyed = df.select(F.col(column), key.cast("bigint").alias("_key"))
+    row = keyed.agg(F.min("_key").alias("lo"), F.max("_key").alias("hi")).first()
+    lo, hi = (row["lo"], row["hi"]) if row is not None and row["lo"] is not None else (0, 0)
     return (
-        df.withColumn("slice", slice_of(column, int(lo), int(hi) + 1, num_slices))
+        keyed.withColumn("slice", slice_of(F.col("_key"), int(lo), int(hi) + 1, num_slices))
         .groupBy("slice")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min(column).alias("low_key"), F.max(column).alias("high_key"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min(column).cast("string").alias("low_key"),
+            F.max(column).cast("string").alias("high_key"),
+        )
     )

@@ -24,6 +24,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "agentlend.output.dir"
+# Layout of the tables and stream progress kept across runs; a change of layout starts afresh.
+LAYOUT = "v1"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -55,7 +57,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def table_location(spark: SparkSession, table: str, source: str | None = None) -> str:
     """Stable location of a table the library maintains across runs."""
-    base = f"{output_root(spark)}/tables/{table}"
+    base = f"{output_root(spark)}/tables/{LAYOUT}/{table}"
     return base if source is None else f"{base}/src={source_tag(source)}"
 
 
@@ -64,7 +66,7 @@ def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
     base = _conf(spark, "spark.sql.streaming.checkpointLocation")
     if base is None:
         base = f"{output_root(spark)}/stream_checkpoints"
-    return f"{base.rstrip('/')}/{job}/src={source_tag(source)}"
+    return f"{base.rstrip('/')}/{LAYOUT}/{job}/src={source_tag(source)}"
 
 
 def cut_lineage(df: DataFrame, scratch: str) -> DataFrame:
