@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agentlend.functions.columns import run_month
 from agentlend.operators import offers as of
 from agentlend.plans.eligibility import screened_agents
 from agentlend.policy import DEFAULT_AS_OF, DEFAULT_OFFER_DATE, OfferTerms
@@ -16,7 +17,6 @@ from agentlend.sources.tables import BUREAU, LIMITS, OFFERS, LoanBook, read_tabl
 from agentlend.sources.workspace import run_folder, table_location
 
 DEFAULT_RUN_TS = datetime(2023, 11, 2, 10, 15, 30)
-OFFERS_KEY = "offers"
 
 
 def offer_publish_run(
@@ -42,10 +42,33 @@ def offer_publish_run(
     return records
 
 
-def current_offers(spark: SparkSession, table_root: str, seed: DataFrame | None = None, below: int | None = None):
-    """The committed offers table (the newest version), or ``seed`` when nothing is committed yet."""
-    df = versioned.read_latest(spark, table_root, OFFERS_KEY, below)
-    return seed if df is None else df
+SLICE_PREFIX = "month="
+
+
+def _slice_of(offer_id: F.Column) -> F.Column:
+    """Month slice of an offer id (its ``_yyyyMM`` suffix); ids without one share the slice ``none``."""
+    month = F.regexp_extract(offer_id, r"_([0-9]{6})$", 1)
+    return F.concat(F.lit(SLICE_PREFIX), F.when(month != F.lit(""), month).otherwise(F.lit("none")))
+
+
+def read_offers_table(spark: SparkSession, table_root: str, seed: DataFrame | None = None) -> DataFrame:
+    """The current offers table: the newest committed version of every month slice.
+
+    Slices never merged into come from ``seed``, the table as first published.
+    """
+    paths = versioned.latest_paths(spark, table_root, SLICE_PREFIX)
+    parts = []
+    if paths:
+        parts.append(spark.read.schema(_offer_table_schema()).parquet(*paths.values()))
+    if seed is not None:
+        untouched = seed.where(~_slice_of(F.col("offer_id")).isin(*paths)) if paths else seed
+        parts.append(untouched.select(*of.OFFER_COLUMNS).withColumn("risk_score", F.col("risk_score").cast("bigint")))
+    if not parts:
+        return spark.createDataFrame([], _offer_table_schema())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def offer_upsert(
@@ -55,20 +78,27 @@ def offer_upsert(
     run_ts: datetime,
     seed: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge a batch into the offers table so each of its offer ids appears once.
-
-    The batch's run time is the version number of the merged table.  The base
-    of the merge is the newest committed version older than this run (or
-    ``seed`` for an empty table), so rerunning the same batch, also after a
-    stop part-way, commits an equal table instead of merging twice.
+    """Merge a batch into the offers table so each of its offer ids appears once; return the table.
+
+    Offer ids end with the month of their run, so a batch can only meet ids of
+    its own month: only that month's slice is merged and rewritten, however
+    long the history.  The batch's run time is the version number, and the
+    base of the merge is the slice's newest version older than this run (or
+    the seed's rows of that month), so rerunning the same batch, also after a
+    stop part-way, commits an equal slice instead of merging twice.
     """
+    month = run_month(run_ts)
+    key = f"{SLICE_PREFIX}{month}"
     version = int(run_ts.strftime("%Y%m%d%H%M%S"))
-    base = current_offers(spark, table_root, seed, below=version)
+    base = versioned.read_latest(spark, table_root, key, below=version)
     if base is None:
-        base = spark.createDataFrame([], _offer_table_schema())
-    merged = of.merge_offers(base, batch)
-    path = versioned.commit_version(merged, table_root, OFFERS_KEY, version)
-    return spark.read.parquet(path)
+        base = (
+            seed.where(_slice_of(F.col("offer_id")) == F.lit(key))
+            if seed is not None
+            else spark.createDataFrame([], _offer_table_schema())
+        )
+    versioned.commit_version(of.merge_offers(base, batch), table_root, key, version)
+    return read_offers_table(spark, table_root, seed)
 
 
 def _offer_table_schema() -> str:

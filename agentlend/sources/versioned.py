@@ -68,6 +68,20 @@ def latest_path(spark: SparkSession, root: str, key: str, below: int | None = No
     return None if row is None else row["path"]
 
 
+def latest_paths(spark: SparkSession, root: str, key_prefix: str = "") -> dict[str, str]:
+    """Newest committed path of every key starting with ``key_prefix`` (one small aggregate)."""
+    commits = _commit_list(spark, root)
+    if commits is None:
+        return {}
+    newest = (
+        commits.where(F.col("key").startswith(key_prefix))
+        .groupBy("key")
+        .agg(F.max_by("path", F.struct("version", "committed_at")).alias("path"))
+        .collect()
+    )
+    return {r["key"]: r["path"] for r in newest}
+
+
 def read_latest(spark: SparkSession, root: str, key: str, below: int | None = None) -> DataFrame | None:
     path = latest_path(spark, root, key, below)
     return None if path is None else spark.read.parquet(path)

@@ -141,3 +141,19 @@ def test_offer_upsert_is_idempotent_and_keeps_one_row_per_id(spark, scratch):
 @pytest.mark.skip(reason="needs a relational database; none may be started in this environment")
 def test_jdbc_round_trip():
     pass
+
+
+def test_month_sliced_offers_table_equals_a_whole_table_merge(spark, sf001, scratch):
+    from agentlend.operators.offers import merge_offers
+    from agentlend.sources.tables import LIMITS as LIMITS_TABLE, OFFERS as OFFERS_TABLE, read_table
+
+    seed = read_table(spark, sf001, OFFERS_TABLE)
+    limits = read_table(spark, sf001, LIMITS_TABLE)
+    runs = [datetime(2023, 11, 2, 10, 15, 30), datetime(2023, 12, 2, 9, 0, 0)]
+    root = os.path.join(scratch, "offers")
+    whole = seed.withColumn("risk_score", seed["risk_score"].cast("bigint"))
+    for ts in runs:
+        batch = offer_records(limits, date(2023, 10, 31), ts)
+        got = offer_upsert(spark, root, batch, ts, seed=seed)
+        whole = merge_offers(whole, batch)
+        assert rows_of(got.collect()) == rows_of(whole.collect())
