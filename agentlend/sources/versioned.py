@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -68,14 +69,16 @@ def latest_path(spark: SparkSession, root: str, key: str, below: int | None = No
     return None if row is None else row["path"]
 
 
-def latest_paths(spark: SparkSession, root: str, key_prefix: str = "") -> dict[str, str]:
+def latest_paths(spark: SparkSession, root: str, key_prefix: str = "", below: int | None = None) -> dict[str, str]:
     """Newest committed path of every key starting with ``key_prefix`` (one small aggregate)."""
     commits = _commit_list(spark, root)
     if commits is None:
         return {}
+    commits = commits.where(F.col("key").startswith(key_prefix))
+    if below is not None:
+        commits = commits.where(F.col("version") < below)
     newest = (
-        commits.where(F.col("key").startswith(key_prefix))
-        .groupBy("key")
+        commits.groupBy("key")
         .agg(F.max_by("path", F.struct("version", "committed_at")).alias("path"))
         .collect()
     )
@@ -103,3 +106,47 @@ def read_every_version(spark: SparkSession, root: str, key: str, schema: str) ->
     if not picked:
         return empty
     return spark.read.schema(schema).parquet(*[r["path"] for r in picked])
+
+
+SLICE = "slice="
+
+
+def commit_slice_updates(updates: DataFrame, root: str, keys: Sequence[str], slice_col: str, version: int) -> None:
+    """Replace, in the slices ``updates`` touches, the rows of its keys by its rows; commit as ``version``.
+
+    A table of running totals is split into slices by ``slice_col`` (a month,
+    a snapshot date).  Only the touched slices are rewritten, from their newest
+    version older than ``version`` plus the updates, in one write; the other
+    slices keep their versions.  Replaying the same updates commits equal slices.
+    """
+    spark = updates.sparkSession
+    updates = updates.persist()
+    try:
+        touched = {
+            str(r["v"]): r["h"]
+            for r in updates.select(F.col(slice_col).cast("string").alias("v"), F.xxhash64(slice_col).alias("h"))
+            .distinct()
+            .collect()
+        }
+        if not touched:
+            return
+        bases = [p for k, p in latest_paths(spark, root, SLICE, below=version).items() if k[len(SLICE):] in touched]
+        merged = updates
+        if bases:
+            base = spark.read.schema(updates.schema).parquet(*bases)
+            merged = base.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+        folder = f"{root}/data/slices/{version:020d}-{uuid.uuid4().hex[:8]}"
+        merged.withColumn("_slice", F.xxhash64(slice_col)).write.partitionBy("_slice").parquet(folder)
+        now = datetime.now()
+        entries = [(f"{SLICE}{v}", int(version), f"{folder}/_slice={h}", now) for v, h in touched.items()]
+        spark.createDataFrame(entries, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(_commits(root))
+    finally:
+        updates.unpersist()
+
+
+def read_slices(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The current sliced table: the newest committed version of every slice."""
+    paths = latest_paths(spark, root, SLICE)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths.values())

@@ -5,7 +5,8 @@ checkpoint location, and writes to a sink that a restart can neither lose nor
 double: the streaming file sink (its commit log lists exactly the files of
 finished batches) for appends, and a versioned table (one committed version
 per micro-batch, see ``agentlend.sources.versioned``) for totals that are
-updated in place.  Stateful aggregation and de-duplication keep their state in
+updated in place; totals with a natural slice (month, snapshot date) rewrite
+only the slices a micro-batch touches.  Stateful aggregation and de-duplication keep their state in
 the state store; set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider on a cluster so that state lives off the JVM heap.
 """
@@ -73,24 +74,46 @@ def live_counts_by_snapshot(snapshots: DataFrame) -> DataFrame:
 
 
 def start_versioned_totals(
-    totals: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True
+    totals: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    keys: list[str],
+    slice_col: str,
+    trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode; each micro-batch commits the whole result as a version.
+    """Run a streaming aggregate in update mode into a table sliced by ``slice_col``.
 
-    The version number is the batch id, so a batch replayed after a restart
-    commits an equal version rather than adding to the previous one.
+    Each micro-batch carries only the groups whose totals changed; they replace
+    their old rows in the slices they touch (usually the current month and the
+    one late postings reach), so a trigger rewrites those slices only.  The
+    version is the batch id, so a batch replayed after a restart commits equal
+    slices instead of adding to them.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        versioned.commit_version(batch, table_root, TOTALS, batch_id)
+        versioned.commit_slice_updates(batch, table_root, keys, slice_col, batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 
 def read_totals(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    df = versioned.read_latest(spark, table_root, TOTALS)
-    return spark.createDataFrame([], schema) if df is None else df
+    """The current running totals."""
+    return versioned.read_slices(spark, table_root, schema)
+
+
+def start_monthly_gtv(stream: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True):
+    """Per-agent monthly sales totals from a sales stream, sliced by month label."""
+    return start_versioned_totals(
+        monthly_gtv_totals(stream), table_root, checkpoint, ["user_key", "year_date"], "year_date", trigger_once
+    )
+
+
+def start_live_counts(stream: DataFrame, table_root: str, checkpoint: str, trigger_once: bool = True):
+    """Live loan counts per snapshot and customer from a snapshot stream, sliced by snapshot date."""
+    return start_versioned_totals(
+        live_counts_by_snapshot(stream), table_root, checkpoint, ["snapshot_date", "urn"], "snapshot_date", trigger_once
+    )
 
 
 GTV_TOTALS_SCHEMA = "user_key bigint, year_date string, gtv decimal(28,2), rows bigint"
@@ -100,9 +123,7 @@ LIVE_COUNTS_SCHEMA = "snapshot_date date, urn string, live_accounts bigint"
 def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into per-agent monthly totals kept in a versioned table."""
     root = table_location(spark, "gtv_monthly_totals", tables)
-    q = start_versioned_totals(
-        monthly_gtv_totals(table_stream(spark, tables, TXNS)), root, stream_checkpoint(spark, "gtv_monthly", tables)
-    )
+    q = start_monthly_gtv(table_stream(spark, tables, TXNS), root, stream_checkpoint(spark, "gtv_monthly", tables))
     q.awaitTermination()
     return read_totals(spark, root, GTV_TOTALS_SCHEMA)
 
@@ -110,10 +131,8 @@ def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
 def snapshot_stream_live_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams loan snapshots into live counts per snapshot and customer."""
     root = table_location(spark, "snapshot_live_counts", tables)
-    q = start_versioned_totals(
-        live_counts_by_snapshot(table_stream(spark, tables, SNAPSHOTS)),
-        root,
-        stream_checkpoint(spark, "snapshot_live_counts", tables),
+    q = start_live_counts(
+        table_stream(spark, tables, SNAPSHOTS), root, stream_checkpoint(spark, "snapshot_live_counts", tables)
     )
     q.awaitTermination()
     return read_totals(spark, root, LIVE_COUNTS_SCHEMA)
@@ -170,7 +189,8 @@ def bureau_stream_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
     root = table_location(spark, "bureau_totals", tables)
     q = start_bureau_rollup(table_stream(spark, tables, BUREAU), root, stream_checkpoint(spark, "bureau_totals", tables))
     q.awaitTermination()
-    return read_totals(spark, root, SUMMARY_SCHEMA)
+    df = versioned.read_latest(spark, root, TOTALS)
+    return spark.createDataFrame([], SUMMARY_SCHEMA) if df is None else df
 
 
 # ---------------------------------------------------------------- appends (streaming file sink)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from agentlend.operators import bureau as bu
 from agentlend.operators.offers import offer_records
 from agentlend.operators.sales import txn_dedup
+from agentlend.sources import versioned
 from agentlend.streaming import jobs as st
 
 from helpers import rows_of
@@ -38,9 +39,9 @@ def test_monthly_totals_survive_a_restart(spark, sf0001, scratch):
     files = _split(spark, txns, scratch, 5)
     source, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
     _feed(files[:2], source)
-    st.start_versioned_totals(st.monthly_gtv_totals(_stream(spark, source, txns.schema)), table, ckpt).awaitTermination()
+    st.start_monthly_gtv(_stream(spark, source, txns.schema), table, ckpt).awaitTermination()
     _feed(files[2:], source)
-    st.start_versioned_totals(st.monthly_gtv_totals(_stream(spark, source, txns.schema)), table, ckpt).awaitTermination()
+    st.start_monthly_gtv(_stream(spark, source, txns.schema), table, ckpt).awaitTermination()
     got = st.read_totals(spark, table, st.GTV_TOTALS_SCHEMA)
     assert rows_of(got.collect()) == rows_of(st.monthly_gtv_totals(txns).collect())
 
@@ -66,7 +67,7 @@ def test_live_counts_stream_equals_batch(spark, sf0001, scratch):
     files = _split(spark, snaps, scratch, 3)
     source, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
     _feed(files, source)
-    st.start_versioned_totals(st.live_counts_by_snapshot(_stream(spark, source, snaps.schema)), table, ckpt).awaitTermination()
+    st.start_live_counts(_stream(spark, source, snaps.schema), table, ckpt).awaitTermination()
     got = st.read_totals(spark, table, st.LIVE_COUNTS_SCHEMA)
     assert rows_of(got.collect()) == rows_of(st.live_counts_by_snapshot(snaps).collect())
 
@@ -85,7 +86,7 @@ def test_bureau_rollup_stream_with_quarantine(spark, sf0001, scratch):
     st.start_bureau_rollup(_stream(spark, source, extract.schema), table, ckpt).awaitTermination()
     clean, _ = bu.bureau_ingest(extract)
     want = bu.bureau_summary(clean)
-    got = st.read_totals(spark, table, st.SUMMARY_SCHEMA)
+    got = versioned.read_latest(spark, table, st.TOTALS)
     assert rows_of(got.collect()) == rows_of(want.collect())
     assert [r["overdue_amt"] for r in st.read_quarantine(spark, table).collect()] == ["12,50"]
 
@@ -107,3 +108,15 @@ def test_registered_stream_job_rerun_is_stable(spark, sf0001):
     first = rows_of(st.gtv_stream_monthly_job(spark, sf0001).collect())
     again = rows_of(st.gtv_stream_monthly_job(spark, sf0001).collect())
     assert first == again
+
+
+def test_replayed_slice_update_commits_the_same_totals(spark, scratch):
+    rows = [(1, "Oct-23", 5), (2, "Oct-23", 7), (1, "Sep-23", 1)]
+    schema = "user_key bigint, year_date string, n bigint"
+    root = f"{scratch}/t"
+    versioned.commit_slice_updates(spark.createDataFrame(rows, schema), root, ["user_key", "year_date"], "year_date", 0)
+    update = spark.createDataFrame([(1, "Oct-23", 9)], schema)
+    for _ in range(2):
+        versioned.commit_slice_updates(update, root, ["user_key", "year_date"], "year_date", 1)
+    got = rows_of(versioned.read_slices(spark, root, schema).collect())
+    assert got == rows_of([(1, "Oct-23", 9), (2, "Oct-23", 7), (1, "Sep-23", 1)])
