@@ -74,11 +74,13 @@ def identity_clusters(agents: DataFrame, scratch: str, max_rounds: int = 1000) -
 
     Min-label propagation over the agent–identifier graph: every identifier
     takes the smallest label among its holders, every agent the smallest label
-    among its identifiers, until no label changes.  Each round is two grouped
-    minimums (partial aggregation absorbs an identifier shared by very many
-    agents) and its result is materialised, so the plan does not grow with the
-    number of rounds.  Returns agents in components of two or more with
-    ``cluster_id`` (smallest user_key of the component) and ``cluster_size``.
+    among its identifiers, and then the label of its label (pointer jumping,
+    which halves long chains each round), until no label changes.  Each round is
+    grouped minimums and two joins on one-row-per-key sides (partial
+    aggregation absorbs an identifier shared by very many agents) and its
+    result is materialised, so the plan does not grow with the number of
+    rounds.  Returns agents in components of two or more with ``cluster_id``
+    (smallest user_key of the component) and ``cluster_size``.
     """
     links = cut_lineage(identity_links(agents), scratch)
     labels = cut_lineage(
@@ -89,8 +91,12 @@ def identity_clusters(agents: DataFrame, scratch: str, max_rounds: int = 1000) -
     )
     for _ in range(max_rounds):
         token_label = links.join(labels, "user_key").groupBy("token").agg(F.min("label").alias("t"))
-        new = links.join(token_label, "token").groupBy("user_key").agg(F.min("t").alias("label"))
-        new = cut_lineage(new, scratch)
+        spread = links.join(token_label, "token").groupBy("user_key").agg(F.min("t").alias("label"))
+        parent = spread.select(F.col("user_key").alias("label"), F.col("label").alias("parent_label"))
+        jumped = spread.join(parent, "label", "left").select(
+            "user_key", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label")
+        )
+        new = cut_lineage(jumped, scratch)
         changed = new.join(labels.withColumnRenamed("label", "old"), "user_key").where(
             F.col("label") != F.col("old")
         )
@@ -100,6 +106,4 @@ def identity_clusters(agents: DataFrame, scratch: str, max_rounds: int = 1000) -
     else:
         raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "user_key", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    return labels.join(sizes, "label").select("user_key", F.col("label").alias("cluster_id"), "cluster_size")

@@ -289,11 +289,6 @@ def loan_closure_gaps(accounts: DataFrame, as_of: date) -> DataFrame:
     return accounts.select("account_no", "urn", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
-def one_row_per_account(snapshots: DataFrame) -> DataFrame:
-    """Drop exact repeats: one row per (snapshot_date, account_no)."""
-    return snapshots.dropDuplicates(["snapshot_date", "account_no"])
-
-
 def dpd_bucket_migration(snapshots: DataFrame) -> DataFrame:
     """Roll-rate matrix between consecutive snapshot dates.
 

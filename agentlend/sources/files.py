@@ -25,11 +25,6 @@ def _resolve(df: DataFrame, wanted: Sequence[str]) -> dict[str, str]:
     return {w: by_lower[w.lower()] for w in wanted}
 
 
-def require_columns(df: DataFrame, wanted: Sequence[str]) -> None:
-    """Fail early when a source lacks a required header."""
-    _resolve(df, wanted)
-
-
 def select_by_name(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select source columns by header name (never by position) and rename them.
 

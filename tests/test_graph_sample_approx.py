@@ -60,6 +60,19 @@ def test_identity_clusters_match_union_find(spark, scratch):
     assert got == _brute_force_components(rows)
 
 
+def test_long_chain_converges_to_one_cluster(spark, scratch):
+    ts = datetime(2022, 1, 1)
+    # A made-up chain of 120 agents: neighbours share a phone or a customer number in turn,
+    # and the keys run in scrambled order along the chain.
+    keys = [(i * 37) % 120 + 1000 for i in range(120)]
+    rows = [(k, f"p{(i + 1) // 2}", f"u{i // 2}") for i, k in enumerate(keys)]
+    df = spark.createDataFrame([(k, "b", "1", m, ts, u) for k, m, u in rows], AGENTS)
+    got = identity_clusters(df, scratch).collect()
+    assert len(got) == 120
+    assert {r["cluster_id"] for r in got} == {min(keys)}
+    assert {r["cluster_size"] for r in got} == {120}
+
+
 def test_audit_sample_laws(spark):
     rows = [(k, f"b{k % 3}") for k in range(1, 61)] + [(100 + k, "big") for k in range(200)]
     df = spark.createDataFrame(rows, "user_key bigint, branch_code string").withColumn("urn", F.col("user_key").cast("string"))
