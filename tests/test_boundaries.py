@@ -233,6 +233,7 @@ def test_bureau_keys_and_missing_amounts(spark):
 
 
 def test_unreadable_amount_is_quarantined(spark):
+    # Deliberately corrupted amounts, made up for the test.
     extract = spark.createDataFrame([bureau_row("1", overdue="12,5"), bureau_row("2", emi="NULL")], BUREAU)
     clean, quarantine = bu.bureau_ingest(extract)
     assert clean.count() == 0

@@ -183,3 +183,48 @@ def test_identity_clusters_on_the_roster(loan_book, scratch):
     want = {k: (min(g), len(g)) for g in members.values() if len(g) > 1 for k in g}
     got = {r[0]: (r[1], r[2]) for r in identity_clusters(loan_book.agents, scratch).collect()}
     assert got == want
+
+
+def test_end_to_end_offers_carry_the_latest_published_amounts(spark, sf001, loan_book):
+    from datetime import datetime
+
+    from agentlend.plans.eligibility import screened_agents
+    from agentlend.plans.offers import preapproval_end_to_end
+    from agentlend.sources.tables import OFFERS
+
+    extract = read_table(spark, sf001, BUREAU)
+    offers = read_table(spark, sf001, OFFERS)
+    run_ts = datetime(2023, 11, 2, 10, 15, 30)
+    got = preapproval_end_to_end(loan_book, extract, offers, AS_OF, date(2023, 10, 31), run_ts).collect()
+    screened = [(r["urn"], r["branch_code"]) for r in screened_agents(loan_book, extract, AS_OF).collect()]
+    latest = {}
+    for r in offers.collect():
+        if r["offer_id"] is None or r["urn"] is None or r["branch_code"] is None:
+            continue
+        key = (r["urn"], r["branch_code"])
+        cand = (r["time_stamp"], r["max_amount_approved"] or float("-inf"), r["max_amount_approved"], r["min_amount_approved"])
+        if key not in latest or cand[:2] > latest[key][:2]:
+            latest[key] = cand
+    assert sorted(((r["urn"], r["branch_code"]) for r in got), key=repr) == sorted(screened, key=repr)
+    for r in got:
+        key = (r["urn"], r["branch_code"])
+        if key in latest:
+            assert (r["max_amount_approved"], r["min_amount_approved"]) == latest[key][2:]
+        else:
+            assert (r["max_amount_approved"], r["min_amount_approved"]) == (None, 15000.0)
+        assert r["offer_id"] == (None if None in key else f"{key[0]}_{key[1]}_202311")
+
+
+def test_slice_profile_matches_the_jdbc_stride(loan_book):
+    from agentlend.plans.reports import database_source_read
+
+    got = {(r["source"], r["slice"]): r["rows"] for r in database_source_read(loan_book.agents, loan_book.snapshots).collect()}
+    keys = [r[0] for r in loan_book.agents.select("user_key").collect()]
+    lo, hi = min(keys), max(keys) + 1
+    stride = max((hi - lo) // 8, 1)
+    want = {}
+    for k in keys:
+        s = min(max((k - lo) // stride, 0), 7)
+        want[("field_agents", s)] = want.get(("field_agents", s), 0) + 1
+    assert {k: v for k, v in got.items() if k[0] == "field_agents"} == want
+    assert sum(v for k, v in got.items() if k[0] == "loan_snapshots") == loan_book.snapshots.count()
