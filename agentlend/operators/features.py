@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 
 from agentlend.functions.columns import activity_status, fill_defaults, gtv_average, gtv_flag, yes_no
 from agentlend.operators.joins import left_join_keyed
-from agentlend.operators.loans import customer_profile
+from agentlend.operators.loans import customer_profile_wide, profile_columns
 from agentlend.operators.roster import roster_by_date, with_vintage
-from agentlend.operators.sales import monthly_gtv_by_date
+from agentlend.operators.sales import gtv_columns, monthly_gtv_wide
 from agentlend.policy import EligibilityPolicy
 from agentlend.sources.tables import LoanBook
 
+ROSTER_WITH_VINTAGE = (
+    "as_of", "user_key", "branch_name", "branch_code", "mobile_number", "onboard_date", "urn", "vintage_6m", "vintage_bucket",
+)
+
 FEATURE_COLUMNS = (
     "user_key",
     "branch_name",
@@ -73,17 +77,20 @@ def features_by_date(
     dates = sorted(set(as_of_dates))
     months = policy.gtv_months
     roster = with_vintage(roster_by_date(book.agents, dates, policy), policy)
-    gtv = monthly_gtv_by_date(book.txns, dates, months)
-    profile = customer_profile(
-        book.snapshots, book.accounts, book.writeoffs, book.otr, book.dls, dates, keep_null_urn=null_safe
+    gtv = monthly_gtv_wide(book.txns, dates, months)
+    profile = customer_profile_wide(
+        book.snapshots, book.accounts, book.writeoffs, book.otr, book.dls, dates, months, keep_null_urn=null_safe
     )
-    with_sales = roster.join(gtv, ["user_key", "as_of"], "left")
+    # Joins on the aggregates' own keys, so neither aggregate is shuffled again;
+    # each row then takes its as-of date's columns.
+    with_sales = roster.join(gtv, "user_key", "left")
     if null_safe:
-        p = profile.withColumnsRenamed({"urn": "_p_urn", "as_of": "_p_as_of"})
-        cond = F.col("urn").eqNullSafe(F.col("_p_urn")) & (F.col("as_of") == F.col("_p_as_of"))
-        joined = with_sales.join(p, cond, "left").drop("_p_urn", "_p_as_of")
+        p = profile.withColumnRenamed("urn", "_p_urn")
+        joined = with_sales.join(p, F.col("urn").eqNullSafe(F.col("_p_urn")), "left").drop("_p_urn")
     else:
-        joined = left_join_keyed(with_sales, profile, ["urn", "as_of"], "urn")
+        joined = left_join_keyed(with_sales, profile, ["urn"], "urn")
+    picks = {**gtv_columns(dates, months), **profile_columns(dates, months)}
+    joined = joined.select(*ROSTER_WITH_VINTAGE, *[c.alias(n) for n, c in picks.items()])
     gtv_cols = [f"gtv_m{i}" for i in reversed(range(months))]
     derived = fill_defaults(joined, {"live_accounts": 0}).withColumns(
         {

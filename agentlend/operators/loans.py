@@ -168,7 +168,7 @@ PROFILE_COLUMNS = (
 )
 
 
-def customer_profile(
+def customer_profile_wide(
     snapshots: DataFrame,
     accounts: DataFrame,
     writeoffs: DataFrame,
@@ -178,15 +178,17 @@ def customer_profile(
     months: int = 3,
     keep_null_urn: bool = False,
 ) -> DataFrame:
-    """Every per-customer loan fact of the eligibility rules, for each as-of date, in one shuffle.
+    """Every per-customer loan fact of the eligibility rules, for every as-of date, in one shuffle.
 
     The snapshot window, closed loans and the three exclusion lists are
     projected to a common shape, stacked with ``unionByName`` and grouped once
     by ``urn`` with conditional aggregates, instead of five aggregates and five
     joins.  The current snapshot is scanned once for the live count, the DPDs
-    and the repayment figures.  Result: one row per (urn, as_of) with
-    ``PROFILE_COLUMNS``; the counts are NULL when the customer has no such row.
-    With ``keep_null_urn`` the keyless rows form one more group, whose key is NULL.
+    and the repayment figures.  Result: one row per urn with the three list
+    flags and one set of figures per as-of date (``profile_columns`` picks a
+    date's set); it stays partitioned by ``urn``, so a join on ``urn`` does not
+    shuffle it again.  With ``keep_null_urn`` the keyless rows form one more
+    group, whose key is NULL.
     """
     dates = sorted(set(as_of_dates))
     all_ends = sorted({e for d in dates for e in period_ends(d, months)})
@@ -218,7 +220,6 @@ def customer_profile(
         F.max(kind == 3).alias("otr_hit"),
         F.max(kind == 4).alias("dls_hit"),
     ]
-    per_date = []
     for j, d in enumerate(dates):
         ends = period_ends(d, months)
         cur = (kind == 0) & (sdate == F.lit(ends[0]))
@@ -232,20 +233,52 @@ def customer_profile(
             F.min(F.when(cur, F.col("emi_paid"))).alias(f"_emi{j}"),
             F.max(F.when(cur, F.col("max_overdue_days"))).alias(f"_mod{j}"),
         ]
-        per_date.append(
-            F.struct(
-                F.lit(d).alias("as_of"),
-                F.col(f"_live{j}").alias("live_accounts"),
-                F.col(f"_closed{j}").alias("closed_loans"),
-                *[F.col(f"_dpd{j}_{i}").alias(f"dpd_m{i}") for i in range(months)],
-                F.col(f"_emi{j}").alias("emi_paid"),
-                F.col(f"_mod{j}").alias("max_overdue_days"),
-                F.col("writeoff_hit"),
-                F.col("otr_hit"),
-                F.col("dls_hit"),
-            )
-        )
-    return facts.groupBy("urn").agg(*aggs).select("urn", F.inline(F.array(*per_date)))
+    return facts.groupBy("urn").agg(*aggs)
+
+
+def profile_columns(as_of_dates: Sequence[date], months: int = 3, as_of: str = "as_of") -> dict[str, F.Column]:
+    """The ``PROFILE_COLUMNS`` of ``customer_profile_wide`` chosen by the row's as-of date."""
+    dates = sorted(set(as_of_dates))
+    per_date = {
+        "live_accounts": "_live{j}",
+        "closed_loans": "_closed{j}",
+        **{f"dpd_m{i}": f"_dpd{{j}}_{i}" for i in range(months)},
+        "emi_paid": "_emi{j}",
+        "max_overdue_days": "_mod{j}",
+    }
+    out = {}
+    for name, pattern in per_date.items():
+        if len(dates) == 1:
+            out[name] = F.col(pattern.format(j=0))
+            continue
+        expr = None
+        for j, d in enumerate(dates):
+            expr = (F.when if expr is None else expr.when)(F.col(as_of) == F.lit(d), F.col(pattern.format(j=j)))
+        out[name] = expr
+    for flag in ("writeoff_hit", "otr_hit", "dls_hit"):
+        out[flag] = F.col(flag)
+    return out
+
+
+def customer_profile(
+    snapshots: DataFrame,
+    accounts: DataFrame,
+    writeoffs: DataFrame,
+    otr: DataFrame,
+    dls: DataFrame,
+    as_of_dates: Sequence[date],
+    months: int = 3,
+    keep_null_urn: bool = False,
+) -> DataFrame:
+    """``customer_profile_wide`` as one row per (urn, as_of) with ``PROFILE_COLUMNS``.
+
+    The counts are NULL when the customer has no such row.
+    """
+    dates = sorted(set(as_of_dates))
+    wide = customer_profile_wide(snapshots, accounts, writeoffs, otr, dls, dates, months, keep_null_urn)
+    rows = F.array(*[F.struct(F.lit(d).alias("as_of")) for d in dates])
+    picks = profile_columns(dates, months)
+    return wide.select("*", F.inline(rows)).select("urn", "as_of", *[picks[c].alias(c) for c in PROFILE_COLUMNS])
 
 
 # ------------------------------------------------------------------ snapshot quality and risk

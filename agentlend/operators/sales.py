@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agentlend.functions.periods import label_month_start, month_labels_for
+from agentlend.functions.periods import label_month_start, month_label, month_labels_for
 
 AMOUNT = "itd_amount"
 # Type of a sum of amounts; a sum of partial sums is cast back to it (exact, as the total is the same).
@@ -30,6 +30,39 @@ def _label_sum(label: str) -> F.Column:
     return F.sum(F.when(F.col("year_date") == F.lit(label), F.col(AMOUNT)).otherwise(F.lit(0)))
 
 
+def _gtv_slots(dates: Sequence[date], months: int) -> dict[str, str]:
+    labels = sorted({lab for d in dates for lab in month_labels_for(d, months)})
+    return {lab: f"_s{i}" for i, lab in enumerate(labels)}
+
+
+def monthly_gtv_wide(txns: DataFrame, as_of_dates: Sequence[date], months: int = 3) -> DataFrame:
+    """One row per agent with one conditional sum per distinct month label the dates need.
+
+    Stays partitioned by ``user_key`` from its aggregate, so a join on
+    ``user_key`` does not shuffle it again; ``gtv_columns`` picks each as-of
+    date's months from it.
+    """
+    slot = _gtv_slots(as_of_dates, months)
+    return txns.groupBy("user_key").agg(*[_label_sum(lab).alias(col) for lab, col in slot.items()])
+
+
+def gtv_columns(as_of_dates: Sequence[date], months: int = 3, as_of: str = "as_of") -> dict[str, F.Column]:
+    """``gtv_m<i>`` columns chosen from ``monthly_gtv_wide`` by the row's as-of date."""
+    dates = sorted(set(as_of_dates))
+    slot = _gtv_slots(dates, months)
+    out = {}
+    for i in reversed(range(months)):
+        if len(dates) == 1:
+            out[f"gtv_m{i}"] = F.col(slot[month_labels_for(dates[0], months)[i]])
+            continue
+        expr = None
+        for d in dates:
+            pick = F.col(slot[month_labels_for(d, months)[i]])
+            expr = (F.when if expr is None else expr.when)(F.col(as_of) == F.lit(d), pick)
+        out[f"gtv_m{i}"] = expr
+    return out
+
+
 def monthly_gtv_by_date(txns: DataFrame, as_of_dates: Sequence[date], months: int = 3) -> DataFrame:
     """Per agent and as-of date, sales of the as-of month and the months before it.
 
@@ -37,17 +70,9 @@ def monthly_gtv_by_date(txns: DataFrame, as_of_dates: Sequence[date], months: in
     per (user_key, as_of) with ``gtv_m<i>`` for ``i`` months back.
     """
     dates = sorted(set(as_of_dates))
-    labels = sorted({lab for d in dates for lab in month_labels_for(d, months)})
-    slot = {lab: f"_s{i}" for i, lab in enumerate(labels)}
-    sums = txns.groupBy("user_key").agg(*[_label_sum(lab).alias(slot[lab]) for lab in labels])
-    per_date = [
-        F.struct(
-            F.lit(d).alias("as_of"),
-            *[F.col(slot[lab]).alias(f"gtv_m{i}") for i, lab in reversed(list(enumerate(month_labels_for(d, months))))],
-        )
-        for d in dates
-    ]
-    return sums.select("user_key", F.inline(F.array(*per_date)))
+    wide = monthly_gtv_wide(txns, dates, months)
+    rows = F.array(*[F.struct(F.lit(d).alias("as_of")) for d in dates])
+    return wide.select("*", F.inline(rows)).select("user_key", "as_of", *[c.alias(n) for n, c in gtv_columns(dates, months).items()])
 
 
 def monthly_gtv(txns: DataFrame, as_of: date, months: int = 3) -> DataFrame:
@@ -81,13 +106,18 @@ def late_txns(txns: DataFrame) -> DataFrame:
 
 def orphan_txns(txns: DataFrame, agents: DataFrame) -> DataFrame:
     """Sales volume per agent key that has no roster row."""
+    # Labels are rebuilt from the earliest and latest label month, so the
+    # aggregate keeps only fixed-width buffers and stays a hash aggregate.
     per_key = with_month_start(txns).groupBy("user_key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(AMOUNT).alias("gtv"),
-        F.min_by("year_date", "month_start").alias("first_label"),
-        F.max_by("year_date", "month_start").alias("last_label"),
+        F.min("month_start").alias("_first"),
+        F.max("month_start").alias("_last"),
+    )
+    return per_key.join(agents.select("user_key"), "user_key", "left_anti").select(
+        "user_key", "rows", "gtv", month_label(F.col("_first")).alias("first_label"),
+        month_label(F.col("_last")).alias("last_label"),
     )
-    return per_key.join(agents.select("user_key"), "user_key", "left_anti")
 
 
 def agent_month_totals(txns: DataFrame) -> DataFrame:
