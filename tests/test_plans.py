@@ -47,3 +47,21 @@ def test_roll_rate_plan_reuses_one_account_partitioning(loan_book):
     text = plan_text(dpd_bucket_migration(loan_book.snapshots))
     assert text.count("Exchange hashpartitioning(account_no") == 1
     assert not any(b in text for b in BANNED)
+
+
+def test_date_partitioned_snapshots_give_the_same_features_and_prune(spark, sf001, scratch):
+    from agentlend.sources.tables import ALL_TABLES, SNAPSHOTS, read_table
+    from helpers import rows_of
+
+    for name in ALL_TABLES:
+        df = read_table(spark, sf001, name)
+        writer = df.write.partitionBy("snapshot_date") if name == SNAPSHOTS else df.write
+        writer.parquet(f"{scratch}/{name}.parquet")
+    flat = LoanBook.read(spark, sf001)
+    parted = LoanBook.read(spark, scratch)
+    assert dict(parted.snapshots.dtypes)["snapshot_date"] == "date"
+    d = date(2023, 10, 24)
+    assert rows_of(agent_features(parted, d).collect()) == rows_of(agent_features(flat, d).collect())
+    text = plan_text(agent_features(parted, d), "formatted")
+    pruned = [line for line in text.splitlines() if line.startswith("PartitionFilters: [snapshot_date")]
+    assert pruned and all("IN (2023-08-31,2023-09-30,2023-10-24)" in line for line in pruned)
