@@ -16,7 +16,14 @@ from agentlend.sources.files import handoff_scan, stage_export
 from agentlend.sources.tables import AGENTS, BUREAU, SCREENING, SNAPSHOTS, read_table, table_path
 from agentlend.sources.workspace import run_folder
 
-SCREENED_COLUMNS = (*bu.CANDIDATE_COLUMNS, "applicant_id", *bu.TRUNCATED_FIELDS, "instalment_amt", "outstanding_amt", "total_writeoff")
+SCREENED_COLUMNS = (
+    *bu.CANDIDATE_COLUMNS,
+    "applicant_id",
+    *bu.TRUNCATED_FIELDS,
+    "instalment_amt",
+    "outstanding_amt",
+    "total_writeoff",
+)
 
 
 def bureau_screening_run(

@@ -9,23 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agentlend.functions.columns import gtv_average
 from agentlend.functions.periods import period_rows
 from agentlend.operators import identity, loans, sales
 from agentlend.operators.roster import agent_roster, agent_vintage
 from agentlend.policy import DEFAULT_AS_OF, EligibilityPolicy
-from agentlend.sources.tables import (
-    ACCOUNTS,
-    AGENTS,
-    DLS,
-    OTR,
-    SNAPSHOTS,
-    TXNS,
-    WRITEOFFS,
-    read_table,
-)
 from agentlend.sources.jdbc import slice_profile
+from agentlend.sources.tables import ACCOUNTS, AGENTS, DLS, OTR, SNAPSHOTS, TXNS, WRITEOFFS, read_table
 from agentlend.sources.workspace import run_folder
-from agentlend.functions.columns import gtv_average
 
 
 def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -82,12 +82,11 @@ def handoff_scan(
     if fmt == "csv":
         reader = reader.option("header", True).option("inferSchema", False)
     df = reader.load(path)
-    found = _resolve(df, list(text_cols))
+    # Header name as found in the file -> the identifier's standard name.
+    text_names = {found: wanted for wanted, found in _resolve(df, list(text_cols)).items()}
     df = df.select(
         *[
-            (_as_text(df, c) if c in found.values() else F.col(f"`{c}`")).alias(
-                next((k for k, v in found.items() if v == c), c)
-            )
+            _as_text(df, c).alias(text_names[c]) if c in text_names else F.col(f"`{c}`")
             for c in df.columns
         ]
     )
