@@ -72,7 +72,8 @@ def monthly_gtv_by_date(txns: DataFrame, as_of_dates: Sequence[date], months: in
     dates = sorted(set(as_of_dates))
     wide = monthly_gtv_wide(txns, dates, months)
     rows = F.array(*[F.struct(F.lit(d).alias("as_of")) for d in dates])
-    return wide.select("*", F.inline(rows)).select("user_key", "as_of", *[c.alias(n) for n, c in gtv_columns(dates, months).items()])
+    picks = [c.alias(n) for n, c in gtv_columns(dates, months).items()]
+    return wide.select("*", F.inline(rows)).select("user_key", "as_of", *picks)
 
 
 def monthly_gtv(txns: DataFrame, as_of: date, months: int = 3) -> DataFrame:

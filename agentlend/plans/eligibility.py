@@ -212,6 +212,21 @@ def eligibility_backfill(book: LoanBook, policy: EligibilityPolicy = Eligibility
     return features.where(all_rules(policy)).select("as_of", "user_key", "branch_code", "urn", "gtv_avg", "dpd_m0")
 
 
+def branch_eligibility_trend(book: LoanBook, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Roster and eligible agents per branch for every month end the snapshots support, in one plan."""
+    dates = supported_as_of_dates(book.snapshots, policy.gtv_months)
+    if not dates:
+        return book.agents.sparkSession.createDataFrame(
+            [], "as_of date, branch_code string, roster bigint, eligible bigint, eligible_share double"
+        )
+    features = features_by_date(book, dates, policy)
+    return (
+        features.groupBy("as_of", "branch_code")
+        .agg(F.count(F.lit(1)).alias("roster"), F.count(F.when(all_rules(policy), F.lit(1))).alias("eligible"))
+        .withColumn("eligible_share", F.col("eligible") / F.col("roster"))
+    )
+
+
 def eligibility_change(
     book: LoanBook, before: date, after: date, policy: EligibilityPolicy = EligibilityPolicy()
 ) -> DataFrame:
@@ -310,6 +325,11 @@ def eligibility_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
     return eligibility_backfill(LoanBook.read(spark, tables))
 
 
+def branch_eligibility_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Roster and eligible agents per branch at every supported month end."""
+    return branch_eligibility_trend(LoanBook.read(spark, tables))
+
+
 def eligibility_change_job(spark: SparkSession, tables: str) -> DataFrame:
     """Agents whose eligibility differs between 2023-09-30 and 2023-10-24, with the rules that changed."""
     return eligibility_change(LoanBook.read(spark, tables), date(2023, 9, 30), DEFAULT_AS_OF)

@@ -228,3 +228,16 @@ def test_slice_profile_matches_the_jdbc_stride(loan_book):
         want[("field_agents", s)] = want.get(("field_agents", s), 0) + 1
     assert {k: v for k, v in got.items() if k[0] == "field_agents"} == want
     assert sum(v for k, v in got.items() if k[0] == "loan_snapshots") == loan_book.snapshots.count()
+
+
+def test_branch_trend_equals_per_date_branch_counts(loan_book):
+    from agentlend.operators.loans import supported_as_of_dates
+    from agentlend.plans.eligibility import branch_eligibility_trend
+
+    got = {(r[0], r[1]): (r[2], r[3]) for r in branch_eligibility_trend(loan_book).collect()}
+    want = {}
+    for d in supported_as_of_dates(loan_book.snapshots):
+        flags = with_rule_flags(agent_features(loan_book, d))
+        for r in flags.groupBy("branch_code").agg(F.count(F.lit(1)), F.count(F.when(F.col("eligible"), 1))).collect():
+            want[(d, r[0])] = (r[1], r[2])
+    assert got == want
