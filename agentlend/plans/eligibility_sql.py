@@ -218,3 +218,81 @@ SELECT user_key, branch_code, CASE """ + " ".join(
 ) + """ END AS first_failed_step,
   """ + " AND ".join(f"({c})" for _, c in _FUNNEL[1:]) + """ AS screened
 FROM fb"""
+
+# ---------------------------------------------------------------- every month end the snapshots support
+
+_MONTH_END_BEFORE = "CAST(date_trunc('month', {d}) - INTERVAL 1 DAY AS DATE)"
+
+MULTI_DATE_FEATURES_CTE = f"""
+snap_dates AS (SELECT DISTINCT snapshot_date AS d FROM loan_snapshots),
+p1 AS (SELECT d AS as_of, {_MONTH_END_BEFORE.format(d='d')} AS e1 FROM snap_dates),
+periods AS (
+  SELECT as_of, as_of AS e0, e1, {_MONTH_END_BEFORE.format(d='e1')} AS e2,
+    strftime(as_of, '%b-%y') AS l0, strftime(e1, '%b-%y') AS l1,
+    strftime({_MONTH_END_BEFORE.format(d='e1')}, '%b-%y') AS l2
+  FROM p1
+  WHERE e1 IN (SELECT d FROM snap_dates) AND {_MONTH_END_BEFORE.format(d='e1')} IN (SELECT d FROM snap_dates)
+),
+mroster AS (
+  SELECT p.as_of, a.user_key, a.branch_code, a.mobile_number, a.urn, CAST(a.approved_on AS DATE) AS onboard_date
+  FROM field_agents a JOIN periods p
+    ON a.user_key >= 3036 AND CAST(a.approved_on AS DATE) BETWEEN DATE '2021-04-01' AND p.as_of
+),
+mgtv AS (
+  SELECT p.as_of, t.user_key,
+    SUM(CASE WHEN t.year_date = p.l2 THEN t.itd_amount ELSE 0 END) AS m2,
+    SUM(CASE WHEN t.year_date = p.l1 THEN t.itd_amount ELSE 0 END) AS m1,
+    SUM(CASE WHEN t.year_date = p.l0 THEN t.itd_amount ELSE 0 END) AS m0
+  FROM agent_txns t CROSS JOIN periods p GROUP BY p.as_of, t.user_key
+),
+mdpd AS (
+  SELECT p.as_of, s.urn,
+    MAX(CASE WHEN s.snapshot_date = p.e0 THEN s.overdue_days END) AS dpd_m0,
+    MAX(CASE WHEN s.snapshot_date = p.e1 THEN s.overdue_days END) AS dpd_m1,
+    MAX(CASE WHEN s.snapshot_date = p.e2 THEN s.overdue_days END) AS dpd_m2,
+    MIN(CASE WHEN s.snapshot_date = p.e0 THEN s.emi_paid END) AS emi_paid,
+    MAX(CASE WHEN s.snapshot_date = p.e0 THEN s.max_overdue_days END) AS max_overdue_days
+  FROM loan_snapshots s JOIN periods p ON s.snapshot_date IN (p.e0, p.e1, p.e2)
+  WHERE s.urn IS NOT NULL GROUP BY p.as_of, s.urn
+),{FLAG_CTES},
+mflags AS (
+  SELECT r.as_of, r.user_key, r.branch_code, r.urn,
+    CAST(g.m2 + g.m1 + g.m0 AS DOUBLE) / 3 AS gtv_avg, d.dpd_m0,
+    (r.as_of - r.onboard_date) / 30.44 >= 3 AS ok_vintage,
+    COALESCE(CAST(g.m2 + g.m1 + g.m0 AS DOUBLE) / 3 >= 25000, FALSE) AS ok_gtv,
+    COALESCE(d.emi_paid >= 12, TRUE) AS ok_emi,
+    COALESCE(d.dpd_m0 = 0, TRUE) AS ok_dpd_m0,
+    COALESCE(d.dpd_m1 = 0, TRUE) AS ok_dpd_m1,
+    COALESCE(d.dpd_m2 = 0, TRUE) AS ok_dpd_m2,
+    COALESCE(d.max_overdue_days <= 30, TRUE) AS ok_overdue,
+    wo.urn IS NULL AS ok_writeoff, otr.urn IS NULL AS ok_otr, dls.urn IS NULL AS ok_dls
+  FROM mroster r
+  LEFT JOIN mgtv g ON g.as_of = r.as_of AND g.user_key = r.user_key
+  LEFT JOIN mdpd d ON d.as_of = r.as_of AND d.urn = r.urn
+  LEFT JOIN wo ON wo.urn = r.urn
+  LEFT JOIN otr ON otr.urn = r.urn
+  LEFT JOIN dls ON dls.urn = r.urn
+),
+mfeatures AS (
+  SELECT *, """ + " AND ".join(f"ok_{r}" for r in _RULES) + """ AS eligible FROM mflags
+)"""
+
+ELIGIBILITY_BACKFILL_SQL = f"""WITH {MULTI_DATE_FEATURES_CTE}
+SELECT as_of, user_key, branch_code, urn, gtv_avg, dpd_m0 FROM mfeatures WHERE eligible"""
+
+BRANCH_ELIGIBILITY_TREND_SQL = f"""WITH {MULTI_DATE_FEATURES_CTE}
+SELECT as_of, branch_code, COUNT(*) AS roster, COUNT(*) FILTER (WHERE eligible) AS eligible,
+  CAST(COUNT(*) FILTER (WHERE eligible) AS DOUBLE) / COUNT(*) AS eligible_share
+FROM mfeatures GROUP BY as_of, branch_code"""
+
+_CHANGED = ", ".join(f"CASE WHEN a.ok_{r} <> b.ok_{r} THEN '{r}' END" for r in _RULES)
+
+ELIGIBILITY_CHANGE_SQL = f"""WITH {MULTI_DATE_FEATURES_CTE},
+b AS (SELECT * FROM mfeatures WHERE as_of = DATE '2023-09-30'),
+a AS (SELECT * FROM mfeatures WHERE as_of = DATE '2023-10-24')
+SELECT COALESCE(a.user_key, b.user_key) AS user_key,
+  CASE WHEN COALESCE(a.eligible, FALSE) THEN 'gained' ELSE 'lost' END AS change,
+  CASE WHEN a.user_key IS NULL OR b.user_key IS NULL THEN CAST([] AS VARCHAR[])
+       ELSE list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS rules_changed
+FROM a FULL OUTER JOIN b ON a.user_key = b.user_key
+WHERE COALESCE(a.eligible, FALSE) <> COALESCE(b.eligible, FALSE)"""

@@ -59,3 +59,19 @@ WITH {LATEST_OFFERS_CTE}
 SELECT start_date, branch_code, COUNT(*) AS offers, SUM(max_amount_approved) AS total_max,
   AVG(max_amount_approved) AS avg_max
 FROM latest GROUP BY start_date, branch_code"""
+
+OFFER_UPSERT_SQL = """
+WITH batch AS (
+  SELECT urn || '_' || branch_code || '_202311' AS offer_id, urn, branch_code, 'Y' AS pre_approved,
+    'BNPL' AS product, '2023-10-01' AS start_date, '2023-10-31' AS end_date, CAST(0 AS BIGINT) AS risk_score,
+    '17' AS top_up_roi, max_amount_approved, min_amount_approved, '2023-11-02 10:15:30' AS time_stamp
+  FROM approved_limits WHERE urn IS NOT NULL AND branch_code IS NOT NULL
+),
+one AS (
+  SELECT * FROM batch
+  QUALIFY row_number() OVER (
+    PARTITION BY offer_id ORDER BY max_amount_approved DESC NULLS LAST, min_amount_approved DESC NULLS LAST) = 1
+)
+SELECT * FROM published_offers WHERE offer_id IS NULL OR offer_id NOT IN (SELECT offer_id FROM one)
+UNION ALL
+SELECT * FROM one"""

@@ -217,3 +217,8 @@ LIVE_COUNTS_BY_SNAPSHOT_SQL = f"""
 SELECT snapshot_date, urn, COUNT(*) AS live_accounts
 FROM loan_snapshots WHERE urn IS NOT NULL AND {_LIVE}
 GROUP BY snapshot_date, urn"""
+
+HEAVY_CUSTOMERS_SQL = """
+WITH latest AS (SELECT urn FROM loan_snapshots WHERE snapshot_date = (SELECT MAX(snapshot_date) FROM loan_snapshots)),
+counts AS (SELECT urn, COUNT(*) AS rows FROM latest GROUP BY urn)
+SELECT urn, rows FROM counts WHERE rows >= 0.01 * (SELECT COUNT(*) FROM latest)"""

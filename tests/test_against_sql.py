@@ -39,6 +39,9 @@ CASES = {
         eligibility_sql.BRANCH_ELIGIBILITY_SUMMARY_SQL,
     ),
     "screened_agents": (eligibility.screened_agents_job, eligibility_sql.SCREENED_AGENTS_SQL),
+    "eligibility_backfill": (eligibility.eligibility_backfill_job, eligibility_sql.ELIGIBILITY_BACKFILL_SQL),
+    "branch_eligibility_trend": (eligibility.branch_eligibility_trend_job, eligibility_sql.BRANCH_ELIGIBILITY_TREND_SQL),
+    "eligibility_change": (eligibility.eligibility_change_job, eligibility_sql.ELIGIBILITY_CHANGE_SQL),
     "agent_screening_outcome": (eligibility.agent_screening_outcome_job, eligibility_sql.AGENT_SCREENING_OUTCOME_SQL),
     "bureau_prefixed_references": (bureau.bureau_prefixed_references_job, bureau_sql.BUREAU_PREFIXED_REFERENCES_SQL),
     "handoff_read": (bureau.handoff_read_job, bureau_sql.HANDOFF_READ_SQL),
@@ -53,6 +56,7 @@ CASES = {
     "topup_exposure_by_grade": (pricing.topup_exposure_by_grade_job, pricing_sql.TOPUP_EXPOSURE_BY_GRADE_SQL),
     "offer_publish_run": (offers.offer_publish_run_job, offers_sql.OFFER_PUBLISH_RUN_SQL),
     "offer_limit_bounds": (offers.offer_limit_bounds_job, offers_sql.OFFER_LIMIT_BOUNDS_SQL),
+    "offer_upsert": (offers.offer_upsert_job, offers_sql.OFFER_UPSERT_SQL),
     "offer_history_latest": (offers.offer_history_latest_job, offers_sql.OFFER_HISTORY_LATEST_SQL),
     "offer_duplicate_audit": (offers.offer_duplicate_audit_job, offers_sql.OFFER_DUPLICATE_AUDIT_SQL),
     "offer_batch_reconciliation": (offers.offer_batch_reconciliation_job, offers_sql.OFFER_BATCH_RECONCILIATION_SQL),
@@ -78,6 +82,7 @@ CASES = {
     "dpd_bucket_migration": (reports.dpd_bucket_migration_job, reports_sql.DPD_BUCKET_MIGRATION_SQL),
     "portfolio_at_risk": (reports.portfolio_at_risk_job, reports_sql.PORTFOLIO_AT_RISK_SQL),
     "agent_identity_clusters": (reports.agent_identity_clusters_job, reports_sql.AGENT_IDENTITY_CLUSTERS_SQL),
+    "approx_heavy_customers": (reports.approx_heavy_customers_job, reports_sql.HEAVY_CUSTOMERS_SQL),
     "gtv_stream_monthly": (streams.gtv_stream_monthly_job, reports_sql.GTV_MONTHLY_TOTALS_SQL),
     "txn_stream_dedup": (streams.txn_stream_dedup_job, reports_sql.TXN_DEDUP_SQL),
     "snapshot_stream_live_counts": (streams.snapshot_stream_live_counts_job, reports_sql.LIVE_COUNTS_BY_SNAPSHOT_SQL),
