@@ -3,13 +3,15 @@
 Jobs write review copies, checkpoints, stream state and published tables.  The
 locations come from the session, never from a machine-local temporary folder:
 
-* ``agentlend.output.dir`` when set, else the session's warehouse directory
-  (``spark.sql.warehouse.dir``), holds review copies and published tables;
+* the output root is ``agentlend.output.dir`` when set, else a folder under the
+  shared checkpoint directory the cluster names (``spark.checkpoint.dir``), else
+  one under the session's warehouse directory (``spark.sql.warehouse.dir``); it
+  holds review copies, published tables and stream sinks;
 * ``spark.sql.streaming.checkpointLocation`` when set, else a folder under the
   output root, holds streaming progress;
-* lineage is cut with ``DataFrame.checkpoint()`` when the cluster names a
-  checkpoint directory (``spark.checkpoint.dir``), else by writing the frame as
-  a table under the output root and reading it back.
+* lineage is cut with ``DataFrame.checkpoint()`` when a checkpoint directory is
+  set, else by writing the frame as a table under the run folder and reading it
+  back.
 
 Every run writes into a fresh folder of its own, so a job never removes or
 rewrites output made by another run.
@@ -21,6 +23,7 @@ import hashlib
 import uuid
 from datetime import datetime
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "agentlend.output.dir"
@@ -28,19 +31,38 @@ OUTPUT_DIR_CONF = "agentlend.output.dir"
 LAYOUT = "v1"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None on a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get(key, None)
-    return value or None
+    sc = _context(spark)
+    return (sc.getConf().get(key, None) or None) if sc is not None else None
+
+
+def checkpoint_base(spark: SparkSession) -> str | None:
+    """The shared checkpoint directory the session names, without the per-application folder."""
+    base = _conf(spark, "spark.checkpoint.dir")
+    if base:
+        return base.rstrip("/")
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
+    return current.rstrip("/").rsplit("/", 1)[0] if current else None
 
 
 def output_root(spark: SparkSession) -> str:
     """Shared folder for the library's tables and review copies."""
     root = _conf(spark, OUTPUT_DIR_CONF)
     if root is None:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/agentlend"
+        base = checkpoint_base(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{base}/agentlend"
     return root.rstrip("/")
 
 
@@ -76,7 +98,9 @@ def cut_lineage(df: DataFrame, scratch: str) -> DataFrame:
     a table into ``scratch`` (a folder of the current run) and reads it back.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    sc = _context(spark)
+    checkpoint_dir = sc.getCheckpointDir() if sc is not None else _conf(spark, "spark.checkpoint.dir")
+    if checkpoint_dir:
         return df.checkpoint(eager=True)
     path = f"{scratch}/{uuid.uuid4().hex}"
     df.write.parquet(path)
