@@ -26,12 +26,12 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- stage-one building blocks
 
 
-def agent_vintage_job(spark, tables):
+def agent_vintage_job(spark: SparkSession, tables: str) -> DataFrame:
     """Vintage day count, three-month bucket and six-month flag per roster agent."""
     return agent_vintage(_t(spark, tables, AGENTS), DEFAULT_AS_OF)
 
 
-def monthly_gtv_job(spark, tables):
+def monthly_gtv_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sales per agent for Oct-23, Sep-23 and Aug-23."""
     return sales.monthly_gtv(_t(spark, tables, TXNS), DEFAULT_AS_OF)
 
@@ -50,52 +50,52 @@ def gtv_qualified_agents(agents: DataFrame, txns: DataFrame, as_of, policy: Elig
     )
 
 
-def gtv_qualified_agents_job(spark, tables):
+def gtv_qualified_agents_job(spark: SparkSession, tables: str) -> DataFrame:
     """Roster agents with three months' vintage and a three-month sales average of at least 25000."""
     return gtv_qualified_agents(_t(spark, tables, AGENTS), _t(spark, tables, TXNS), DEFAULT_AS_OF)
 
 
-def live_account_count_job(spark, tables):
+def live_account_count_job(spark: SparkSession, tables: str) -> DataFrame:
     """Live loan rows per customer on 2023-10-24."""
     return loans.live_account_count(_t(spark, tables, SNAPSHOTS), DEFAULT_AS_OF)
 
 
-def closed_loan_count_job(spark, tables):
+def closed_loan_count_job(spark: SparkSession, tables: str) -> DataFrame:
     """Loans per customer closed on or before 2023-10-24."""
     return loans.closed_loan_count(_t(spark, tables, ACCOUNTS), DEFAULT_AS_OF)
 
 
-def monthly_max_dpd_job(spark, tables):
+def monthly_max_dpd_job(spark: SparkSession, tables: str) -> DataFrame:
     """Worst days past due per customer on the three period ends of 2023-10-24."""
     return loans.monthly_max_dpd(_t(spark, tables, SNAPSHOTS), DEFAULT_AS_OF)
 
 
-def repayment_stats_job(spark, tables):
+def repayment_stats_job(spark: SparkSession, tables: str) -> DataFrame:
     """Fewest instalments paid and worst overdue spell per customer on 2023-10-24."""
     return loans.repayment_stats(_t(spark, tables, SNAPSHOTS), DEFAULT_AS_OF)
 
 
-def writeoff_flags_job(spark, tables):
+def writeoff_flags_job(spark: SparkSession, tables: str) -> DataFrame:
     """Customers with a write-off not written back."""
     return loans.writeoff_flags(_t(spark, tables, WRITEOFFS))
 
 
-def otr_flags_job(spark, tables):
+def otr_flags_job(spark: SparkSession, tables: str) -> DataFrame:
     """Customers with a one-time restructured loan."""
     return loans.otr_flags(_t(spark, tables, OTR))
 
 
-def dls_flags_job(spark, tables):
+def dls_flags_job(spark: SparkSession, tables: str) -> DataFrame:
     """Customers on the exclusion list, once each."""
     return loans.dls_flags(_t(spark, tables, DLS))
 
 
-def snapshot_window_job(spark, tables):
+def snapshot_window_job(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshot rows of the three period ends of 2023-10-24."""
     return loans.snapshot_window(_t(spark, tables, SNAPSHOTS), DEFAULT_AS_OF)
 
 
-def snapshot_completeness_job(spark, tables):
+def snapshot_completeness_job(spark: SparkSession, tables: str) -> DataFrame:
     """Row counts of the three snapshots a 2023-10-24 run needs."""
     return loans.snapshot_completeness(_t(spark, tables, SNAPSHOTS), DEFAULT_AS_OF)
 
@@ -105,12 +105,12 @@ def _periods_of_snapshot_dates(spark, tables) -> DataFrame:
     return dates.select("snapshot_date", F.inline(period_rows(F.col("snapshot_date"))))
 
 
-def month_labels_job(spark, tables):
+def month_labels_job(spark: SparkSession, tables: str) -> DataFrame:
     """The three month labels of every snapshot date."""
     return _periods_of_snapshot_dates(spark, tables).select("snapshot_date", "offset", "month_label")
 
 
-def period_bounds_job(spark, tables):
+def period_bounds_job(spark: SparkSession, tables: str) -> DataFrame:
     """The three periods (start, end, day label) of every snapshot date."""
     return _periods_of_snapshot_dates(spark, tables).select(
         "snapshot_date", "offset", "period_start", "period_end", "end_label"
@@ -120,47 +120,47 @@ def period_bounds_job(spark, tables):
 # ---------------------------------------------------------------- data quality
 
 
-def roster_quality_report_job(spark, tables):
+def roster_quality_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of roster rows with missing keys, shared phones or customer numbers, and bad approval dates."""
     return identity.roster_quality_report(_t(spark, tables, AGENTS), DEFAULT_AS_OF)
 
 
-def shared_mobile_agents_job(spark, tables):
+def shared_mobile_agents_job(spark: SparkSession, tables: str) -> DataFrame:
     """Agents whose mobile number is held by two or more agents."""
     return identity.shared_mobile_agents(_t(spark, tables, AGENTS))
 
 
-def agent_identity_clusters_job(spark, tables):
+def agent_identity_clusters_job(spark: SparkSession, tables: str) -> DataFrame:
     """Agents linked through shared mobile or customer numbers, grouped into clusters."""
     return identity.identity_clusters(_t(spark, tables, AGENTS), run_folder(spark, "agent_identity_clusters"))
 
 
-def txn_dedup_job(spark, tables):
+def txn_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
     """The sales feed with each transaction once."""
     return sales.txn_dedup(_t(spark, tables, TXNS))
 
 
-def late_txns_job(spark, tables):
+def late_txns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sales rows posted after their label month ended, with days late."""
     return sales.late_txns(_t(spark, tables, TXNS))
 
 
-def orphan_txns_job(spark, tables):
+def orphan_txns_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sales volume of agent keys missing from the roster."""
     return sales.orphan_txns(_t(spark, tables, TXNS), _t(spark, tables, AGENTS))
 
 
-def snapshot_status_profile_job(spark, tables):
+def snapshot_status_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     """Status spellings per snapshot and how the live rule classes them."""
     return loans.snapshot_status_profile(_t(spark, tables, SNAPSHOTS))
 
 
-def snapshot_duplicates_job(spark, tables):
+def snapshot_duplicates_job(spark: SparkSession, tables: str) -> DataFrame:
     """Accounts repeated within a snapshot, and whether the copies are identical."""
     return loans.snapshot_duplicates(_t(spark, tables, SNAPSHOTS))
 
 
-def loan_closure_gaps_job(spark, tables):
+def loan_closure_gaps_job(spark: SparkSession, tables: str) -> DataFrame:
     """Loans whose closure fields disagree, with the first issue found."""
     return loans.loan_closure_gaps(_t(spark, tables, ACCOUNTS), DEFAULT_AS_OF)
 
@@ -189,7 +189,7 @@ def exclusion_list_overlap(writeoffs: DataFrame, otr: DataFrame, dls: DataFrame,
     )
 
 
-def exclusion_list_overlap_job(spark, tables):
+def exclusion_list_overlap_job(spark: SparkSession, tables: str) -> DataFrame:
     """Raw rows, flagged customers and flagged roster agents per exclusion list."""
     return exclusion_list_overlap(
         _t(spark, tables, WRITEOFFS), _t(spark, tables, OTR), _t(spark, tables, DLS), _t(spark, tables, AGENTS)
@@ -214,7 +214,7 @@ def writeoff_recovery_summary(writeoffs: DataFrame) -> DataFrame:
     )
 
 
-def writeoff_recovery_summary_job(spark, tables):
+def writeoff_recovery_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write-offs and write-backs per fiscal year and month."""
     return writeoff_recovery_summary(_t(spark, tables, WRITEOFFS))
 
@@ -222,47 +222,47 @@ def writeoff_recovery_summary_job(spark, tables):
 # ---------------------------------------------------------------- portfolio analytics
 
 
-def gtv_rolling_3m_job(spark, tables):
+def gtv_rolling_3m_job(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly sales per agent with a trailing three-month average, through Oct-23."""
     return sales.gtv_rolling_3m(_t(spark, tables, TXNS), DEFAULT_AS_OF)
 
 
-def branch_monthly_gtv_job(spark, tables):
+def branch_monthly_gtv_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sales per branch and month with row counts, active agents and the largest agent total."""
     return sales.branch_monthly_gtv(_t(spark, tables, TXNS), _t(spark, tables, AGENTS))
 
 
-def onboarding_cohort_gtv_job(spark, tables):
+def onboarding_cohort_gtv_job(spark: SparkSession, tables: str) -> DataFrame:
     """Sales by onboarding cohort month and months since onboarding."""
     return sales.onboarding_cohort_gtv(_t(spark, tables, AGENTS), _t(spark, tables, TXNS))
 
 
-def top_branches_by_gtv_job(spark, tables):
+def top_branches_by_gtv_job(spark: SparkSession, tables: str) -> DataFrame:
     """The ten branches with the largest Oct-23 sales."""
     return sales.top_branches_by_gtv(_t(spark, tables, TXNS), _t(spark, tables, AGENTS), DEFAULT_AS_OF)
 
 
-def dpd_bucket_migration_job(spark, tables):
+def dpd_bucket_migration_job(spark: SparkSession, tables: str) -> DataFrame:
     """Roll-rate matrix of accounts between DPD buckets from one snapshot to the next."""
     return loans.dpd_bucket_migration(_t(spark, tables, SNAPSHOTS))
 
 
-def portfolio_at_risk_job(spark, tables):
+def portfolio_at_risk_job(spark: SparkSession, tables: str) -> DataFrame:
     """Share of outstanding principal more than 30 days past due per snapshot and branch."""
     return loans.portfolio_at_risk(_t(spark, tables, SNAPSHOTS), _t(spark, tables, ACCOUNTS))
 
 
-def approx_distinct_borrowers_job(spark, tables):
+def approx_distinct_borrowers_job(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct borrowers per snapshot and branch."""
     return loans.approx_distinct_borrowers(_t(spark, tables, SNAPSHOTS), _t(spark, tables, ACCOUNTS))
 
 
-def gtv_quantiles_by_branch_job(spark, tables):
+def gtv_quantiles_by_branch_job(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of agent-month sales per branch and month."""
     return sales.gtv_quantiles_by_branch(_t(spark, tables, TXNS), _t(spark, tables, AGENTS))
 
 
-def approx_heavy_customers_job(spark, tables):
+def approx_heavy_customers_job(spark: SparkSession, tables: str) -> DataFrame:
     """Customers holding at least 1% of the latest snapshot's rows."""
     return loans.heavy_customers(_t(spark, tables, SNAPSHOTS))
 
@@ -283,6 +283,6 @@ def database_source_read(agents: DataFrame, snapshots: DataFrame, num_slices: in
     )
 
 
-def database_source_read_job(spark, tables):
+def database_source_read_job(spark: SparkSession, tables: str) -> DataFrame:
     """How a sliced read would split the roster and the loan book into parallel slices."""
     return database_source_read(_t(spark, tables, AGENTS), _t(spark, tables, SNAPSHOTS))
