@@ -9,6 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date
 
+from agentlend.functions.pricing import RISK_RATES, RISK_UPLIFTS
+
 
 @dataclass(frozen=True)
 class EligibilityPolicy:
@@ -49,8 +51,8 @@ class OfferTerms:
 class PricingTerms:
     """Top-up loan pricing."""
 
-    rates: dict = field(default_factory=lambda: {"Low Risk": 24.5, "Medium Risk": 26.0, "High Risk": 27.5})
-    uplifts: dict = field(default_factory=lambda: {"Low Risk": 1.15, "Medium Risk": 1.10})
+    rates: dict = field(default_factory=lambda: dict(RISK_RATES))
+    uplifts: dict = field(default_factory=lambda: dict(RISK_UPLIFTS))
     share: float = 0.4
     cap: float = 20000
     floor: float = 10000
