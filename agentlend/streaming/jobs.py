@@ -30,6 +30,8 @@ from agentlend.sources.workspace import stream_checkpoint, table_location
 TOTALS = "totals"
 QUARANTINE = "quarantine"
 STREAM_RUN_TS = datetime(2023, 11, 2, 10, 15, 30)
+# Files per micro-batch: a backlog is worked off in bounded batches (about 128 GB at 128 MB per file).
+FILES_PER_BATCH = 1000
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -123,7 +125,7 @@ LIVE_COUNTS_SCHEMA = "snapshot_date date, urn string, live_accounts bigint"
 def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into per-agent monthly totals kept in a versioned table."""
     root = table_location(spark, "gtv_monthly_totals", tables)
-    q = start_monthly_gtv(table_stream(spark, tables, TXNS), root, stream_checkpoint(spark, "gtv_monthly", tables))
+    q = start_monthly_gtv(table_stream(spark, tables, TXNS, FILES_PER_BATCH), root, stream_checkpoint(spark, "gtv_monthly", tables))
     q.awaitTermination()
     return read_totals(spark, root, GTV_TOTALS_SCHEMA)
 
@@ -132,7 +134,7 @@ def snapshot_stream_live_counts_job(spark: SparkSession, tables: str) -> DataFra
     """Streams loan snapshots into live counts per snapshot and customer."""
     root = table_location(spark, "snapshot_live_counts", tables)
     q = start_live_counts(
-        table_stream(spark, tables, SNAPSHOTS), root, stream_checkpoint(spark, "snapshot_live_counts", tables)
+        table_stream(spark, tables, SNAPSHOTS, FILES_PER_BATCH), root, stream_checkpoint(spark, "snapshot_live_counts", tables)
     )
     q.awaitTermination()
     return read_totals(spark, root, LIVE_COUNTS_SCHEMA)
@@ -187,7 +189,7 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
 def bureau_stream_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the bureau extract into per-applicant totals, quarantining unreadable rows."""
     root = table_location(spark, "bureau_totals", tables)
-    q = start_bureau_rollup(table_stream(spark, tables, BUREAU), root, stream_checkpoint(spark, "bureau_totals", tables))
+    q = start_bureau_rollup(table_stream(spark, tables, BUREAU, FILES_PER_BATCH), root, stream_checkpoint(spark, "bureau_totals", tables))
     q.awaitTermination()
     df = versioned.read_latest(spark, root, TOTALS)
     return spark.createDataFrame([], SUMMARY_SCHEMA) if df is None else df
@@ -214,7 +216,7 @@ def dedup_txn_stream(txns: DataFrame) -> DataFrame:
 def txn_stream_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into a clean table with each transaction once."""
     sink = table_location(spark, "clean_txns", tables)
-    q = start_append(dedup_txn_stream(table_stream(spark, tables, TXNS)), sink, stream_checkpoint(spark, "clean_txns", tables))
+    q = start_append(dedup_txn_stream(table_stream(spark, tables, TXNS, FILES_PER_BATCH)), sink, stream_checkpoint(spark, "clean_txns", tables))
     q.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -229,7 +231,7 @@ def offer_stream(
 def offer_stream_publish_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams approved limits into offer records appended exactly once."""
     sink = table_location(spark, "streamed_offers", tables)
-    stream = offer_stream(table_stream(spark, tables, LIMITS), DEFAULT_OFFER_DATE, STREAM_RUN_TS)
+    stream = offer_stream(table_stream(spark, tables, LIMITS, FILES_PER_BATCH), DEFAULT_OFFER_DATE, STREAM_RUN_TS)
     q = start_append(stream, sink, stream_checkpoint(spark, "streamed_offers", tables))
     q.awaitTermination()
     return spark.read.parquet(sink)
