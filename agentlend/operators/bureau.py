@@ -148,3 +148,36 @@ def prefixed_references(extract: DataFrame, candidates: DataFrame) -> DataFrame:
         .join(mobiles, "mobile_number")
         .select("reference_no", "mobile_number", "tradelines", "candidate_rows")
     )
+
+
+def tradeline_profile(extract: DataFrame) -> DataFrame:
+    """Per (bureau_member, account_type): tradelines, readable and quarantined rows, applicants, amounts.
+
+    Shows which reporting members and products drive the overdue and write-off
+    totals, and where unreadable amounts come from.  Applicant counts are exact
+    distinct counts over readable rows with a reference.
+    """
+    fields = {"bureau_member": "bureau_member", "account_type": "account_type", **BUREAU_FIELDS}
+    raw = select_by_name(extract, fields)
+    ok = _readable()
+    ref = F.when(F.col("applicant_id") != F.lit(""), F.col("applicant_id"))
+    parsed = raw.select(
+        "bureau_member",
+        "account_type",
+        ok.alias("_ok"),
+        F.when(ok, ref).alias("_ref"),
+        *[
+            F.when(ok, parse_amount(c)).alias(c)
+            for c in ("overdue_amt", "writeoff_before_2y", "writeoff_last_2y", "outstanding_amt")
+        ],
+    )
+    return parsed.groupBy("bureau_member", "account_type").agg(
+        F.count(F.lit(1)).alias("tradelines"),
+        F.count(F.when(~F.col("_ok"), F.lit(1))).alias("quarantined"),
+        F.count_distinct("_ref").alias("applicants"),
+        F.coalesce(F.sum("overdue_amt"), F.lit(0)).alias("overdue_amt"),
+        (F.coalesce(F.sum("writeoff_before_2y"), F.lit(0)) + F.coalesce(F.sum("writeoff_last_2y"), F.lit(0))).alias(
+            "writeoff_amt"
+        ),
+        F.coalesce(F.sum("outstanding_amt"), F.lit(0)).alias("outstanding_amt"),
+    )

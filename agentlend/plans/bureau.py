@@ -150,3 +150,8 @@ def agent_loan_exposure_job(spark: SparkSession, tables: str) -> DataFrame:
 def bureau_prefixed_references_job(spark: SparkSession, tables: str) -> DataFrame:
     """Bureau references that match a candidate only without their extra leading zero."""
     return bu.prefixed_references(read_table(spark, tables, BUREAU), read_candidates(spark, tables))
+
+
+def bureau_tradeline_profile_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Tradelines, quarantined rows, applicants and amounts per bureau member and account type."""
+    return bu.tradeline_profile(read_table(spark, tables, BUREAU))

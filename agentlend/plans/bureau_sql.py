@@ -116,3 +116,18 @@ mobiles AS (
 SELECT r.reference_no, r.mobile_number, r.tradelines, m.candidate_rows
 FROM refs r JOIN mobiles m ON m.mobile_number = r.mobile_number
 WHERE NOT EXISTS (SELECT 1 FROM mobiles x WHERE x.mobile_number = r.reference_no)"""
+
+BUREAU_TRADELINE_PROFILE_SQL = (
+    "WITH t AS (SELECT bureau_member, account_type, "
+    + " AND ".join(_readable(src) for src in _FIELDS)
+    + " AS ok, reference_no, "
+    + ", ".join(f"{_parsed(src)} AS {out}" for src, out in _FIELDS.items())
+    + """ FROM bureau_records)
+SELECT bureau_member, account_type, COUNT(*) AS tradelines, COUNT(*) FILTER (WHERE NOT ok) AS quarantined,
+  COUNT(DISTINCT CASE WHEN ok AND reference_no <> '' THEN reference_no END) AS applicants,
+  CAST(COALESCE(SUM(overdue_amt) FILTER (WHERE ok), 0) AS DECIMAL(28,2)) AS overdue_amt,
+  CAST(COALESCE(SUM(writeoff_before_2y) FILTER (WHERE ok), 0) + COALESCE(SUM(writeoff_last_2y) FILTER (WHERE ok), 0)
+    AS DECIMAL(29,2)) AS writeoff_amt,
+  CAST(COALESCE(SUM(outstanding_amt) FILTER (WHERE ok), 0) AS DECIMAL(28,2)) AS outstanding_amt
+FROM t GROUP BY bureau_member, account_type"""
+)

@@ -44,6 +44,7 @@ CASES = {
     "eligibility_change": (eligibility.eligibility_change_job, eligibility_sql.ELIGIBILITY_CHANGE_SQL),
     "agent_screening_outcome": (eligibility.agent_screening_outcome_job, eligibility_sql.AGENT_SCREENING_OUTCOME_SQL),
     "bureau_prefixed_references": (bureau.bureau_prefixed_references_job, bureau_sql.BUREAU_PREFIXED_REFERENCES_SQL),
+    "bureau_tradeline_profile": (bureau.bureau_tradeline_profile_job, bureau_sql.BUREAU_TRADELINE_PROFILE_SQL),
     "handoff_read": (bureau.handoff_read_job, bureau_sql.HANDOFF_READ_SQL),
     "bureau_extract_ingest": (bureau.bureau_extract_ingest_job, bureau_sql.BUREAU_EXTRACT_INGEST_SQL),
     "bureau_summary": (bureau.bureau_summary_job, bureau_sql.BUREAU_SUMMARY_SQL),

@@ -335,3 +335,13 @@ def test_normalize_keys_and_fill_defaults(spark):
     df = spark.createDataFrame([(12.0, None), (float("nan"), 3)], "urn double, n bigint")
     out = fill_defaults(normalize_keys(df, ["urn"]), {"n": 0}).collect()
     assert [(r["urn"], r["n"]) for r in out] == [("12", 0), (None, 3)]
+
+
+def test_tradeline_profile_sets_unreadable_rows_aside(spark):
+    # One deliberately corrupted amount, made up for the test.
+    extract = spark.createDataFrame(
+        [bureau_row("m1", overdue="1.50"), bureau_row("m1", overdue="2"), bureau_row("m2", overdue="x9")], BUREAU
+    )
+    r = bu.tradeline_profile(extract).first()
+    assert (r["tradelines"], r["quarantined"], r["applicants"]) == (3, 1, 1)
+    assert r["overdue_amt"] == Decimal("3.50") and r["outstanding_amt"] == Decimal("2000.00")
