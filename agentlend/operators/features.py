@@ -3,12 +3,15 @@
 Plan shape, whatever the number of as-of dates:
 
 1. the roster, one row per (as_of, agent);
-2. sales reduced to one row per agent (one exchange on ``user_key``);
+2. sales reduced to one row per agent (one exchange on ``user_key``), with one
+   column set per as-of date (``monthly_gtv_wide``);
 3. every loan-book fact reduced to one row per customer (one exchange on
-   ``urn``, see ``customer_profile``);
-4. two left joins onto the roster.  Adaptive execution picks broadcast or
-   sort-merge from the runtime sizes; no side is forced to broadcast.  Agents
-   without a urn skip the loan join instead of piling onto one reducer.
+   ``urn``, see ``customer_profile_wide``), likewise;
+4. two left joins onto the roster, on ``user_key`` and on ``urn`` alone, so
+   neither aggregate is shuffled again; each row then takes its as-of date's
+   columns.  Adaptive execution picks broadcast or sort-merge from the runtime
+   sizes; no side is forced to broadcast.  Agents without a urn skip the loan
+   join instead of piling onto one reducer.
 
 A NULL urn matches nothing: such an agent gets NULL loan figures, 0 live
 accounts and 'No' flags, and so passes the loan-history rules.
@@ -31,7 +34,15 @@ from agentlend.policy import EligibilityPolicy
 from agentlend.sources.tables import LoanBook
 
 ROSTER_WITH_VINTAGE = (
-    "as_of", "user_key", "branch_name", "branch_code", "mobile_number", "onboard_date", "urn", "vintage_6m", "vintage_bucket",
+    "as_of",
+    "user_key",
+    "branch_name",
+    "branch_code",
+    "mobile_number",
+    "onboard_date",
+    "urn",
+    "vintage_6m",
+    "vintage_bucket",
 )
 
 FEATURE_COLUMNS = (
