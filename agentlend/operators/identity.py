@@ -31,7 +31,9 @@ def roster_quality_report(agents: DataFrame, as_of: date, min_user_key: int = 30
     }
     simple = agents.agg(*[F.count(F.when(c, F.lit(1))).alias(k) for k, c in simple_checks.items()]).select(
         F.inline(
-            F.array(*[F.struct(F.lit(k).alias("check"), F.col(k).cast("bigint").alias("agents")) for k in simple_checks])
+            F.array(
+                *[F.struct(F.lit(k).alias("check"), F.col(k).cast("bigint").alias("agents")) for k in simple_checks]
+            )
         )
     )
     shared = [

@@ -273,7 +273,7 @@ def agent_features_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def eligibility_run_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Stage one as of 2023-10-24: checks snapshots, saves the feature checkpoint, writes review copies, returns eligible agents."""
+    """Stage one as of 2023-10-24: snapshot check, feature checkpoint, review copies; returns eligible agents."""
     return eligibility_run(
         LoanBook.read(spark, tables),
         DEFAULT_AS_OF,

@@ -125,7 +125,8 @@ LIVE_COUNTS_SCHEMA = "snapshot_date date, urn string, live_accounts bigint"
 def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into per-agent monthly totals kept in a versioned table."""
     root = table_location(spark, "gtv_monthly_totals", tables)
-    q = start_monthly_gtv(table_stream(spark, tables, TXNS, FILES_PER_BATCH), root, stream_checkpoint(spark, "gtv_monthly", tables))
+    stream = table_stream(spark, tables, TXNS, FILES_PER_BATCH)
+    q = start_monthly_gtv(stream, root, stream_checkpoint(spark, "gtv_monthly", tables))
     q.awaitTermination()
     return read_totals(spark, root, GTV_TOTALS_SCHEMA)
 
@@ -133,9 +134,8 @@ def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
 def snapshot_stream_live_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams loan snapshots into live counts per snapshot and customer."""
     root = table_location(spark, "snapshot_live_counts", tables)
-    q = start_live_counts(
-        table_stream(spark, tables, SNAPSHOTS, FILES_PER_BATCH), root, stream_checkpoint(spark, "snapshot_live_counts", tables)
-    )
+    stream = table_stream(spark, tables, SNAPSHOTS, FILES_PER_BATCH)
+    q = start_live_counts(stream, root, stream_checkpoint(spark, "snapshot_live_counts", tables))
     q.awaitTermination()
     return read_totals(spark, root, LIVE_COUNTS_SCHEMA)
 
@@ -189,7 +189,8 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
 def bureau_stream_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the bureau extract into per-applicant totals, quarantining unreadable rows."""
     root = table_location(spark, "bureau_totals", tables)
-    q = start_bureau_rollup(table_stream(spark, tables, BUREAU, FILES_PER_BATCH), root, stream_checkpoint(spark, "bureau_totals", tables))
+    stream = table_stream(spark, tables, BUREAU, FILES_PER_BATCH)
+    q = start_bureau_rollup(stream, root, stream_checkpoint(spark, "bureau_totals", tables))
     q.awaitTermination()
     df = versioned.read_latest(spark, root, TOTALS)
     return spark.createDataFrame([], SUMMARY_SCHEMA) if df is None else df
@@ -216,7 +217,8 @@ def dedup_txn_stream(txns: DataFrame) -> DataFrame:
 def txn_stream_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into a clean table with each transaction once."""
     sink = table_location(spark, "clean_txns", tables)
-    q = start_append(dedup_txn_stream(table_stream(spark, tables, TXNS, FILES_PER_BATCH)), sink, stream_checkpoint(spark, "clean_txns", tables))
+    stream = dedup_txn_stream(table_stream(spark, tables, TXNS, FILES_PER_BATCH))
+    q = start_append(stream, sink, stream_checkpoint(spark, "clean_txns", tables))
     q.awaitTermination()
     return spark.read.parquet(sink)
 
