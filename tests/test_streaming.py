@@ -120,3 +120,12 @@ def test_replayed_slice_update_commits_the_same_totals(spark, scratch):
         versioned.commit_slice_updates(update, root, ["user_key", "year_date"], "year_date", 1)
     got = rows_of(versioned.read_slices(spark, root, schema).collect())
     assert got == rows_of([(1, "Oct-23", 9), (2, "Oct-23", 7), (1, "Sep-23", 1)])
+
+
+def test_table_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    txns = spark.read.parquet(f"{sf0001}/agent_txns.parquet")
+    txns.repartition(3).write.parquet(f"{scratch}/agent_txns.parquet")
+    stream = st.table_stream(spark, scratch, "agent_txns", max_files_per_trigger=1)
+    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    st.start_append(stream, sink, ckpt).awaitTermination()
+    assert rows_of(spark.read.parquet(sink).collect()) == rows_of(txns.collect())
