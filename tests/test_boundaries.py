@@ -345,3 +345,21 @@ def test_tradeline_profile_sets_unreadable_rows_aside(spark):
     r = bu.tradeline_profile(extract).first()
     assert (r["tradelines"], r["quarantined"], r["applicants"]) == (3, 1, 1)
     assert r["overdue_amt"] == Decimal("3.50") and r["outstanding_amt"] == Decimal("2000.00")
+
+
+def test_roster_by_date_expands_agents_to_the_dates_after_onboarding(spark):
+    from agentlend.operators.roster import roster_by_date
+
+    agents = spark.createDataFrame(
+        [agent(4100, datetime(2023, 9, 15)), agent(4101, datetime(2023, 8, 1)), agent(4102, datetime(2023, 10, 25))],
+        AGENTS,
+    )
+    dates = [date(2023, 8, 31), date(2023, 9, 30), AS_OF]
+    got = sorted((r["user_key"], r["as_of"]) for r in roster_by_date(agents, dates).collect())
+    assert got == [
+        (4100, date(2023, 9, 30)),
+        (4100, AS_OF),
+        (4101, date(2023, 8, 31)),
+        (4101, date(2023, 9, 30)),
+        (4101, AS_OF),
+    ]
