@@ -12,6 +12,7 @@ from agentlend.sources.tables import ALL_TABLES
 
 
 def norm(v):
+    """A comparable form of one value: floats and decimals to 6 places, dates as text, lists as tuples."""
     if v is None:
         return None
     if isinstance(v, float):
@@ -26,6 +27,7 @@ def norm(v):
 
 
 def rows_of(records) -> list[tuple]:
+    """Rows as normalised tuples in a fixed order, for order-insensitive comparison."""
     return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
 
 
@@ -39,5 +41,6 @@ def duckdb_over(folder: str):
 
 
 def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and normalised rows of a DuckDB statement."""
     rel = con.sql(sql)
     return rel.columns, rows_of(rel.fetchall())
