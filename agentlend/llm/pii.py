@@ -228,7 +228,7 @@ def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> Data
     Where spans overlap, all they cover is removed.  A column named ``length`` gets the new text's length.
     """
     candidates = with_candidates(docs, text)
-    model = fit(stored(candidates.select("candidates").where(F.size("candidates") > 0), "pii-candidates"))
+    model = fit(stored(candidates.select("candidates"), "pii-candidates"))
     spans = F.sort_array(F.transform(F.concat("exact", "more"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     step = lambda acc, s: F.when(
         s["start"] >= acc["at"],

@@ -141,8 +141,12 @@ def passes(thresholds: dict[str, tuple[float | None, float | None]] | None = Non
 
 
 def quality_filter(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that pass every rule, with their own columns only."""
-    return with_measures(docs, text).where(passes()).select("doc.*")
+    """The documents that pass every rule, with their own columns only.
+
+    The row number in the condition keeps Spark from moving it below the measures, where each would be computed anew.
+    """
+    judged = with_measures(docs, text).select("doc", passes().alias("kept"), F.monotonically_increasing_id().alias("row"))
+    return judged.where(F.col("kept") & (F.col("row") >= 0)).select("doc.*")
 
 
 def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
