@@ -135,7 +135,7 @@ def prefixed_references(extract: DataFrame, candidates: DataFrame) -> DataFrame:
         extract.where(F.col("reference_no").startswith("0"))
         .groupBy("reference_no")
         .agg(F.count(F.lit(1)).alias("tradelines"))
-        .withColumn("mobile_number", F.substring("reference_no", 2, 1 << 20))
+        .withColumn("mobile_number", F.expr("substring(reference_no, 2)"))
     )
     mobiles = (
         candidates.where(F.col("mobile_number").isNotNull())

@@ -71,7 +71,7 @@ def identity_links(agents: DataFrame) -> DataFrame:
     return tokens.join(shared, "token")
 
 
-def identity_clusters(agents: DataFrame, scratch: str, max_rounds: int = 1000) -> DataFrame:
+def identity_clusters(agents: DataFrame, scratch: str) -> DataFrame:
     """Connected components of agents linked by a shared mobile or customer number.
 
     Min-label propagation over the agent–identifier graph: every identifier
@@ -91,7 +91,7 @@ def identity_clusters(agents: DataFrame, scratch: str, max_rounds: int = 1000) -
         .agg(F.min("t").alias("label")),
         scratch,
     )
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         token_label = links.join(labels, "user_key").groupBy("token").agg(F.min("label").alias("t"))
         spread = links.join(token_label, "token").groupBy("user_key").agg(F.min("t").alias("label"))
         parent = spread.select(F.col("user_key").alias("label"), F.col("label").alias("parent_label"))
@@ -105,7 +105,5 @@ def identity_clusters(agents: DataFrame, scratch: str, max_rounds: int = 1000) -
         labels = new
         if changed.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("user_key", F.col("label").alias("cluster_id"), "cluster_size")

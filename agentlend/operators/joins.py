@@ -1,30 +1,28 @@
-"""Join helpers."""
+"""Left joins on keys that are often missing."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, on: Sequence[str], null_key: str) -> DataFrame:
-    """Left join on ``on`` that sends rows whose ``null_key`` is NULL around the join.
+def _spread_key(left: DataFrame, key: str) -> Column:
+    """The text key, or where it is NULL a value that matches nothing and differs from row to row.
 
-    Such rows can match nothing, yet a hash join would route all of them to the
-    one reducer that owns the NULL hash; when many keys are missing that task
-    carries them all.  They are appended afterwards with NULL right-side
-    columns, which is exactly what the left join would have produced.
+    A hash join would send all NULL keys to one task; these values spread over all of them.
     """
-    keyed = left.where(F.col(null_key).isNotNull()).join(right, list(on), "left")
-    unkeyed = left.where(F.col(null_key).isNull())
-    return keyed.unionByName(unkeyed, allowMissingColumns=True)
-
-
-def left_join_on_columns(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str
-) -> DataFrame:
-    """Left join ``left_key = right_key`` (both columns kept), with NULL left keys bypassing the join."""
-    keyed = left.where(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
-    unkeyed = left.where(F.col(left_key).isNull())
-    return keyed.unionByName(unkeyed, allowMissingColumns=True)
+    return F.coalesce(F.col(key), F.concat(F.lit("\0"), F.xxhash64(*left.columns).cast("string")))
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, on: Sequence[str], null_key: str) -> DataFrame:
+    """Left join on ``on``; rows whose text column ``null_key`` is NULL match nothing."""
+    marked = left.withColumn("_match", _spread_key(left, null_key))
+    other = right.withColumnRenamed(null_key, "_match")
+    return marked.join(other, ["_match" if c == null_key else c for c in on], "left").drop("_match")
+
+
+def left_join_on_columns(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join ``left_key = right_key`` on text columns (both kept); NULL left keys match nothing."""
+    return left.join(right, _spread_key(left, left_key) == F.col(right_key), "left")

@@ -83,11 +83,17 @@ def screened_agents(
     return screen_candidates(eligible, bu.bureau_summary(clean), bureau_policy).select(*SCREEN_COLUMNS)
 
 
+def _rule_flags(book: LoanBook, as_of: date, policy: EligibilityPolicy = EligibilityPolicy()) -> DataFrame:
+    """Features with rule outcomes; stops when a loan snapshot they need is missing."""
+    require_snapshots(book.snapshots, [as_of], policy.gtv_months)
+    return with_rule_flags(agent_features(book, as_of, policy), policy)
+
+
 def eligibility_rule_flags(
     book: LoanBook, as_of: date, policy: EligibilityPolicy = EligibilityPolicy()
 ) -> DataFrame:
     """Per roster agent, which of the ten rules pass, and whether all do."""
-    flags = with_rule_flags(agent_features(book, as_of, policy), policy)
+    flags = _rule_flags(book, as_of, policy)
     return flags.select("user_key", "branch_code", *[f"ok_{r}" for r in RULE_NAMES], "eligible")
 
 
@@ -133,7 +139,7 @@ def eligibility_funnel(
     bureau_policy: BureauPolicy = BureauPolicy(),
 ) -> DataFrame:
     """Agents left after each cumulative screening step, in one aggregate."""
-    rows = _with_bureau(with_rule_flags(agent_features(book, as_of, policy), policy), extract, bureau_policy)
+    rows = _with_bureau(_rule_flags(book, as_of, policy), extract, bureau_policy)
     cond = F.lit(True)
     aggs = []
     for i, (_, cols) in enumerate(FUNNEL_STEPS):
@@ -162,7 +168,7 @@ def agent_screening_outcome(
     The steps are those of the funnel, in order, so the per-agent answers add up
     to the funnel's drops.
     """
-    rows = _with_bureau(with_rule_flags(agent_features(book, as_of, policy), policy), extract, bureau_policy)
+    rows = _with_bureau(_rule_flags(book, as_of, policy), extract, bureau_policy)
     first = None
     for name, cols in FUNNEL_STEPS[1:]:
         ok = F.lit(True)
@@ -182,7 +188,7 @@ def branch_eligibility_summary(
     bureau_policy: BureauPolicy = BureauPolicy(),
 ) -> DataFrame:
     """Per branch: roster agents, eligible agents, bureau-screened agents and the eligible share."""
-    rows = _with_bureau(with_rule_flags(agent_features(book, as_of, policy), policy), extract, bureau_policy)
+    rows = _with_bureau(_rule_flags(book, as_of, policy), extract, bureau_policy)
     screened = F.col("eligible") & F.col("ok_bureau_overdue") & F.col("ok_bureau_recent") & F.col("ok_bureau_old")
     return (
         rows.groupBy("branch_code")
@@ -236,6 +242,7 @@ def eligibility_change(
     ``user_key`` (no join).  An agent on only one roster is not eligible at the
     other date and has no rule comparison.
     """
+    require_snapshots(book.snapshots, [before, after], policy.gtv_months)
     flags = with_rule_flags(features_by_date(book, [before, after], policy), policy)
     at = {"b": F.col("as_of") == F.lit(before), "a": F.col("as_of") == F.lit(after)}
     aggs = [F.max(F.when(at[s], F.col("eligible"))).alias(f"_e{s}") for s in at]
@@ -301,7 +308,7 @@ def eligibility_rule_flags_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def rejection_reason_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Agents failing each rule, alone and as the first failing rule, as of 2023-10-24."""
-    flags = with_rule_flags(agent_features(LoanBook.read(spark, tables), DEFAULT_AS_OF))
+    flags = _rule_flags(LoanBook.read(spark, tables), DEFAULT_AS_OF)
     return rejection_reason_counts(flags)
 
 

@@ -13,7 +13,7 @@ from agentlend.plans.eligibility import screened_agents
 from agentlend.policy import DEFAULT_AS_OF, DEFAULT_OFFER_DATE, OfferTerms
 from agentlend.sources import versioned
 from agentlend.sources.files import stage_export
-from agentlend.sources.tables import BUREAU, LIMITS, OFFERS, LoanBook, read_table
+from agentlend.sources.tables import BUREAU, LIMITS, OFFERS, LoanBook, read_table, source_of
 from agentlend.sources.workspace import run_folder, table_location
 
 DEFAULT_RUN_TS = datetime(2023, 11, 2, 10, 15, 30)
@@ -82,22 +82,21 @@ def offer_upsert(
 
     Offer ids end with the month of their run, so a batch can only meet ids of
     its own month: only that month's slice is merged and rewritten, however
-    long the history.  The batch's run time is the version number, and the
-    base of the merge is the slice's newest version older than this run (or
-    the seed's rows of that month), so rerunning the same batch, also after a
-    stop part-way, commits an equal slice instead of merging twice.
+    long the history.  The base of the merge is always the slice's newest
+    committed version (at first the seed's rows of that month), so batches may
+    share a run time or arrive out of order.  Merging a batch again, also after
+    a stop part-way, changes nothing.
     """
     month = run_month(run_ts)
     key = f"{SLICE_PREFIX}{month}"
-    version = int(run_ts.strftime("%Y%m%d%H%M%S"))
-    base = versioned.read_latest(spark, table_root, key, below=version)
+    base = versioned.read_latest(spark, table_root, key)
     if base is None:
         base = (
             seed.where(_slice_of(F.col("offer_id")) == F.lit(key))
             if seed is not None
             else spark.createDataFrame([], _offer_table_schema())
         )
-    versioned.commit_version(of.merge_offers(base, batch), table_root, key, version)
+    versioned.commit_version(of.merge_offers(base, batch), table_root, key, versioned.new_version_number())
     return read_offers_table(spark, table_root, seed)
 
 
@@ -162,9 +161,10 @@ def offer_publish_run_job(spark: SparkSession, tables: str) -> DataFrame:
 def offer_upsert_job(spark: SparkSession, tables: str) -> DataFrame:
     """The offers table after merging this run's batch so each batch offer id appears once."""
     batch = of.offer_records(read_table(spark, tables, LIMITS), DEFAULT_OFFER_DATE, DEFAULT_RUN_TS)
+    inputs = " ".join(source_of(spark, tables, name) for name in (LIMITS, OFFERS))
     return offer_upsert(
         spark,
-        table_location(spark, "offers", tables),
+        table_location(spark, "offers", inputs),
         batch,
         DEFAULT_RUN_TS,
         seed=read_table(spark, tables, OFFERS),

@@ -14,7 +14,6 @@ from agentlend.functions.periods import period_rows
 from agentlend.operators import identity, loans, sales
 from agentlend.operators.roster import agent_roster, agent_vintage
 from agentlend.policy import DEFAULT_AS_OF, EligibilityPolicy
-from agentlend.sources.jdbc import slice_profile
 from agentlend.sources.tables import ACCOUNTS, AGENTS, DLS, OTR, SNAPSHOTS, TXNS, WRITEOFFS, read_table
 from agentlend.sources.workspace import run_folder
 
@@ -265,24 +264,3 @@ def gtv_quantiles_by_branch_job(spark: SparkSession, tables: str) -> DataFrame:
 def approx_heavy_customers_job(spark: SparkSession, tables: str) -> DataFrame:
     """Customers holding at least 1% of the latest snapshot's rows."""
     return loans.heavy_customers(_t(spark, tables, SNAPSHOTS))
-
-
-# ---------------------------------------------------------------- sliced source reads
-
-
-def database_source_read(agents: DataFrame, snapshots: DataFrame, num_slices: int = 8) -> DataFrame:
-    """How the roster (by ``user_key``) and the loan book (by ``snapshot_date``) split into read slices.
-
-    The same equal-width slicing is what ``jdbc_scan`` asks the database for, so
-    this shows, before a large pull, whether some slice would carry most rows.
-    """
-    roster = slice_profile(agents.select("user_key"), "user_key", num_slices)
-    book = slice_profile(snapshots.select("snapshot_date"), "snapshot_date", num_slices)
-    return roster.select(F.lit(AGENTS).alias("source"), "*").unionByName(
-        book.select(F.lit(SNAPSHOTS).alias("source"), "*")
-    )
-
-
-def database_source_read_job(spark: SparkSession, tables: str) -> DataFrame:
-    """How a sliced read would split the roster and the loan book into parallel slices."""
-    return database_source_read(_t(spark, tables, AGENTS), _t(spark, tables, SNAPSHOTS))

@@ -10,10 +10,16 @@ number of partitions.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+
+def slice_bounds(low, high) -> tuple:
+    """Bounds of a sliced read: whole numbers, with the upper one past the end, or dates and timestamps as text."""
+    if isinstance(low, date):
+        return str(low), str(high)
+    return int(low), int(high) + 1
 
 
 def jdbc_scan(
@@ -54,10 +60,10 @@ def jdbc_scan(
             .load()
             .first()
         )
-        lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
+        lo, hi = (row[0], row[1]) if row is not None else (None, None)
         if lo is None:
             return reader.option("dbtable", subquery).load()
-        bounds = (int(lo), int(hi) + 1)
+        bounds = slice_bounds(lo, hi)
     return (
         reader.option("dbtable", subquery)
         .option("partitionColumn", slice_column)
@@ -79,39 +85,3 @@ def table_append(df: DataFrame, url: str, table: str, options: Mapping[str, str]
     df.write.format("jdbc").option("url", url).option("dbtable", table).options(**dict(options or {})).mode(
         "append"
     ).save()
-
-
-def slice_of(key: F.Column, lower: int, upper: int, num_slices: int) -> F.Column:
-    """Slice a row falls in under a sliced read with these bounds.
-
-    Mirrors how the JDBC source strides a partition column: equal-width ranges
-    between the bounds, values below the first boundary (and NULLs) in the first
-    slice, values above the last boundary in the last one.
-    """
-    stride = max((upper - lower) // num_slices, 1)
-    idx = F.floor((key - F.lit(lower)) / F.lit(stride)).cast("int")
-    return F.coalesce(F.least(F.greatest(idx, F.lit(0)), F.lit(num_slices - 1)), F.lit(0))
-
-
-def slice_profile(df: DataFrame, column: str, num_slices: int = 8) -> DataFrame:
-    """Rows, lowest and highest key per slice of a sliced read of ``df`` on ``column``.
-
-    ``column`` is numeric or a date (dates are strided by day, as the JDBC
-    source does).  The bounds come from one ``min``/``max`` aggregate, as the
-    sliced reader's do; the profile shows how evenly the slices would share the
-    load.  Keys are reported as text so profiles of different tables stack.
-    """
-    is_date = isinstance(df.schema[column].dataType, T.DateType)
-    key = F.datediff(F.col(column), F.lit("1970-01-01").cast("date")) if is_date else F.col(column)
-    keyed = df.select(F.col(column), key.cast("bigint").alias("_key"))
-    row = keyed.agg(F.min("_key").alias("lo"), F.max("_key").alias("hi")).first()
-    lo, hi = (row["lo"], row["hi"]) if row is not None and row["lo"] is not None else (0, 0)
-    return (
-        keyed.withColumn("slice", slice_of(F.col("_key"), int(lo), int(hi) + 1, num_slices))
-        .groupBy("slice")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min(column).cast("string").alias("low_key"),
-            F.max(column).cast("string").alias("high_key"),
-        )
-    )

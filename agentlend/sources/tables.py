@@ -74,3 +74,13 @@ class LoanBook:
             otr=read_table(spark, folder, OTR),
             dls=read_table(spark, folder, DLS),
         )
+
+
+def source_of(spark: SparkSession, folder: str, name: str) -> str:
+    """Names a job's input: for a table kept as one file, that very file, so results of a replaced file never mix."""
+    batch = spark.read.parquet(table_path(folder, name))
+    files = batch.inputFiles()
+    if len(files) != 1 or not files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return folder
+    file = batch.select("_metadata.file_modification_time", "_metadata.file_size").first()
+    return folder if file is None else f"{folder}#{file[0]}#{file[1]}"

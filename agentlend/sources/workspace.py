@@ -3,7 +3,7 @@
 Jobs write review copies, checkpoints, stream state and published tables.  The
 locations come from the session, never from a machine-local temporary folder:
 
-* the output root is ``agentlend.output.dir`` when set, else a folder under the
+* the output root is ``spark.agentlend.output.dir`` when set, else a folder under the
   shared checkpoint directory the cluster names (``spark.checkpoint.dir``), else
   one under the session's warehouse directory (``spark.sql.warehouse.dir``); it
   holds review copies, published tables and stream sinks;
@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "agentlend.output.dir"
+OUTPUT_DIR_CONF = "spark.agentlend.output.dir"
 # Layout of the tables and stream progress kept across runs; a change of layout starts afresh.
 LAYOUT = "v1"
 

@@ -24,7 +24,7 @@ from agentlend.operators import bureau as bu
 from agentlend.operators.offers import offer_records
 from agentlend.policy import DEFAULT_OFFER_DATE, OfferTerms
 from agentlend.sources import versioned
-from agentlend.sources.tables import BUREAU, LIMITS, SNAPSHOTS, TXNS, table_path
+from agentlend.sources.tables import BUREAU, LIMITS, SNAPSHOTS, TXNS, source_of, table_path
 from agentlend.sources.workspace import stream_checkpoint, table_location
 
 TOTALS = "totals"
@@ -43,7 +43,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     path = table_path(folder, name)
     batch = spark.read.parquet(path)
     files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema)
+    # By default files a week older than the newest one seen would be skipped.
+    reader = spark.readStream.schema(batch.schema).option("maxFileAge", "36500d")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
@@ -124,18 +125,20 @@ LIVE_COUNTS_SCHEMA = "snapshot_date date, urn string, live_accounts bigint"
 
 def gtv_stream_monthly_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into per-agent monthly totals kept in a versioned table."""
-    root = table_location(spark, "gtv_monthly_totals", tables)
+    source = source_of(spark, tables, TXNS)
+    root = table_location(spark, "gtv_monthly_totals", source)
     stream = table_stream(spark, tables, TXNS, FILES_PER_BATCH)
-    q = start_monthly_gtv(stream, root, stream_checkpoint(spark, "gtv_monthly", tables))
+    q = start_monthly_gtv(stream, root, stream_checkpoint(spark, "gtv_monthly", source))
     q.awaitTermination()
     return read_totals(spark, root, GTV_TOTALS_SCHEMA)
 
 
 def snapshot_stream_live_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams loan snapshots into live counts per snapshot and customer."""
-    root = table_location(spark, "snapshot_live_counts", tables)
+    source = source_of(spark, tables, SNAPSHOTS)
+    root = table_location(spark, "snapshot_live_counts", source)
     stream = table_stream(spark, tables, SNAPSHOTS, FILES_PER_BATCH)
-    q = start_live_counts(stream, root, stream_checkpoint(spark, "snapshot_live_counts", tables))
+    q = start_live_counts(stream, root, stream_checkpoint(spark, "snapshot_live_counts", source))
     q.awaitTermination()
     return read_totals(spark, root, LIVE_COUNTS_SCHEMA)
 
@@ -188,9 +191,10 @@ def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
 
 def bureau_stream_rollup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the bureau extract into per-applicant totals, quarantining unreadable rows."""
-    root = table_location(spark, "bureau_totals", tables)
+    source = source_of(spark, tables, BUREAU)
+    root = table_location(spark, "bureau_totals", source)
     stream = table_stream(spark, tables, BUREAU, FILES_PER_BATCH)
-    q = start_bureau_rollup(stream, root, stream_checkpoint(spark, "bureau_totals", tables))
+    q = start_bureau_rollup(stream, root, stream_checkpoint(spark, "bureau_totals", source))
     q.awaitTermination()
     df = versioned.read_latest(spark, root, TOTALS)
     return spark.createDataFrame([], SUMMARY_SCHEMA) if df is None else df
@@ -216,9 +220,10 @@ def dedup_txn_stream(txns: DataFrame) -> DataFrame:
 
 def txn_stream_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams the sales feed into a clean table with each transaction once."""
-    sink = table_location(spark, "clean_txns", tables)
+    source = source_of(spark, tables, TXNS)
+    sink = table_location(spark, "clean_txns", source)
     stream = dedup_txn_stream(table_stream(spark, tables, TXNS, FILES_PER_BATCH))
-    q = start_append(stream, sink, stream_checkpoint(spark, "clean_txns", tables))
+    q = start_append(stream, sink, stream_checkpoint(spark, "clean_txns", source))
     q.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -232,8 +237,9 @@ def offer_stream(
 
 def offer_stream_publish_job(spark: SparkSession, tables: str) -> DataFrame:
     """Streams approved limits into offer records appended exactly once."""
-    sink = table_location(spark, "streamed_offers", tables)
+    source = source_of(spark, tables, LIMITS)
+    sink = table_location(spark, "streamed_offers", source)
     stream = offer_stream(table_stream(spark, tables, LIMITS, FILES_PER_BATCH), DEFAULT_OFFER_DATE, STREAM_RUN_TS)
-    q = start_append(stream, sink, stream_checkpoint(spark, "streamed_offers", tables))
+    q = start_append(stream, sink, stream_checkpoint(spark, "streamed_offers", source))
     q.awaitTermination()
     return spark.read.parquet(sink)

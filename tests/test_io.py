@@ -138,11 +138,6 @@ def test_offer_upsert_is_idempotent_and_keeps_one_row_per_id(spark, scratch):
     assert again == first
 
 
-@pytest.mark.skip(reason="needs a relational database; none may be started in this environment")
-def test_jdbc_round_trip():
-    pass
-
-
 def test_month_sliced_offers_table_equals_a_whole_table_merge(spark, sf001, scratch):
     from agentlend.operators.offers import merge_offers
     from agentlend.sources.tables import LIMITS as LIMITS_TABLE, OFFERS as OFFERS_TABLE, read_table

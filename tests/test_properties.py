@@ -215,21 +215,6 @@ def test_end_to_end_offers_carry_the_latest_published_amounts(spark, sf001, loan
         assert r["offer_id"] == (None if None in key else f"{key[0]}_{key[1]}_202311")
 
 
-def test_slice_profile_matches_the_jdbc_stride(loan_book):
-    from agentlend.plans.reports import database_source_read
-
-    got = {(r["source"], r["slice"]): r["rows"] for r in database_source_read(loan_book.agents, loan_book.snapshots).collect()}
-    keys = [r[0] for r in loan_book.agents.select("user_key").collect()]
-    lo, hi = min(keys), max(keys) + 1
-    stride = max((hi - lo) // 8, 1)
-    want = {}
-    for k in keys:
-        s = min(max((k - lo) // stride, 0), 7)
-        want[("field_agents", s)] = want.get(("field_agents", s), 0) + 1
-    assert {k: v for k, v in got.items() if k[0] == "field_agents"} == want
-    assert sum(v for k, v in got.items() if k[0] == "loan_snapshots") == loan_book.snapshots.count()
-
-
 def test_branch_trend_equals_per_date_branch_counts(loan_book):
     from agentlend.operators.loans import supported_as_of_dates
     from agentlend.plans.eligibility import branch_eligibility_trend
