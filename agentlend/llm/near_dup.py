@@ -7,7 +7,7 @@ of a band share a bucket.
 Documents with equal sets form one class, and only its smallest id goes on, so exact copies cost
 nothing.  In a bucket each member is first compared with the smallest one.  Only members outside
 the bucket's main component are then compared with the rest, so large groups of copies never
-produce all their pairs, yet every pair that shares a bucket is either connected or compared.
+produce all their pairs; of these, pairs whose signatures rule out the similarity are not compared.
 """
 
 from __future__ import annotations
@@ -26,11 +26,15 @@ from agentlend.llm.text_hash import mixed, shingles, word_hashes
 BANDS = 40
 ROWS = 6
 SIMILARITY = 80  # percent
+#: Bits kept of each signature coordinate.  Sketches of documents that are 80 % similar differ in 96 of their 960 bits
+#: on average, with a deviation of 14; fewer than one pair in a million exceeds the limit.
+SKETCH_BITS = 4
+SKETCH_LIMIT = 165
 _SLICE = 1 << 16
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """Band hashes of non-empty shingle sets, one row per set."""
+def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Band hashes and sketches of non-empty shingle sets, one row per set."""
     out = np.empty((len(sets), BANDS * ROWS), np.uint32)
     first = 0
     while first < len(sets):
@@ -54,7 +58,9 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     bands = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :] * np.ones((len(sets), 1), np.uint64)
     for row in range(ROWS):
         bands = mixed(bands * np.uint64(31) + out[:, row::ROWS].astype(np.uint64))
-    return bands.view(np.int64)
+    few = (mixed(out.astype(np.uint64)) & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.uint8)
+    bits = np.unpackbits(few[:, :, None], axis=2)[:, :, 8 - SKETCH_BITS :]
+    return bands.view(np.int64), np.packbits(bits.reshape(len(sets), -1), axis=1).view(np.int64)
 
 
 def _each_set(batch: pa.RecordBatch, size: int) -> Iterator[list[np.ndarray]]:
@@ -68,23 +74,24 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """id, number of shingles, a hash of the whole set, and the band hashes."""
+    """id, number of shingles, a hash of the whole set, the band hashes and the sketch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for sets in _each_set(batch, size):
                 full = [s for s in sets if len(s)]
-                bands = iter(_signatures(full) if full else ())
+                bands, sketches = map(iter, _signatures(full) if full else ((), ()))
                 yield pa.record_batch({
                     "id": batch.column("id").slice(first, len(sets)),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "whole": pa.array([int(mixed(s).sum().view(np.int64)) if len(s) else None for s in sets], pa.int64()),
                     "bands": _lists([next(bands) if len(s) else np.empty(0, np.int64) for s in sets]),
+                    "sketch": _lists([next(sketches) if len(s) else np.empty(0, np.int64) for s in sets]),
                 })
                 first += len(sets)
 
-    return docs.mapInArrow(describe, "id long, n long, whole long, bands array<long>")
+    return docs.mapInArrow(describe, "id long, n long, whole long, bands array<long>, sketch array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -130,7 +137,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first = stored(_compared(pairs, sets), "near-compared")
     links = first.where("linked").select("a", "b")
     labels = components(links)
-    more = _compared(_left_over(members, first, labels), sets).where("linked").select("a", "b")
+    more = _compared(_left_over(members, first, labels, nodes.select("node", "sketch")), sets).where("linked").select("a", "b")
     more = stored(more, "near-more")
     if not more.isEmpty():
         labels = components(links.union(more))
@@ -144,11 +151,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _left_over(members: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFrame:
+def _left_over(members: DataFrame, compared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs that share a bucket but no component, without those that cannot be similar enough.
 
     One minus the similarity is a metric, so two members whose distances from the bucket's smallest
-    member differ by more than the limit are further apart than the limit.
+    member differ by more than the limit are further apart than the limit.  Of the rest, those whose
+    sketches differ too much are not compared.
     """
     seen = (
         members.where("members > 2")
@@ -156,15 +164,18 @@ def _left_over(members: DataFrame, compared: DataFrame, labels: DataFrame) -> Da
         .join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
         .select("slot", "node", "similarity", F.coalesce("label", "node").alias("label"))
     )
-    seen = stored(seen, "near-members")
+    seen = stored(seen.join(sketches, "node"), "near-members")
     sizes = seen.groupBy("slot", "label").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("slot").agg(F.max(F.struct("size", "label")).alias("top"), F.count(F.lit(1)).alias("labels"))
     main = main.where("labels > 1").select("slot", F.col("top.label").alias("main"))
     apart = seen.join(main, "slot").where("label != main").drop("main")
     limit = 1 - SIMILARITY / 100 + 1e-9
-    other = seen.select("slot", *[F.col(c).alias(f"{c}_2") for c in ("node", "similarity", "label")])
+    other = seen.select("slot", *[F.col(c).alias(f"{c}_2") for c in ("node", "similarity", "label", "sketch")])
+    differing = sum(
+        F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_2", F.lit(i)))) for i in range(BANDS * ROWS * SKETCH_BITS // 64)
+    )
     near = apart.join(other, "slot").where(
-        (F.col("label") != F.col("label_2")) & (F.abs(F.col("similarity") - F.col("similarity_2")) <= limit)
+        (F.col("label") != F.col("label_2")) & (F.abs(F.col("similarity") - F.col("similarity_2")) <= limit) & (differing <= SKETCH_LIMIT)
     )
     return near.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
 
