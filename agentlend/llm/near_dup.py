@@ -7,7 +7,11 @@ of a band share a bucket.
 Documents with equal sets form one class, and only its smallest id goes on, so exact copies cost
 nothing.  In a bucket each member is first compared with the smallest one.  Only members outside
 the bucket's main component are then compared with the rest, so large groups of copies never
-produce all their pairs; of these, pairs whose signatures rule out the similarity are not compared.
+produce all their pairs.
+
+Full sets are fetched only for pairs whose sketches allow the similarity.  One sketch holds bits of the
+signature.  The other holds, for each of 1024 cells, whether an odd number of shingles falls there: the
+cells in which two documents differ never outnumber the shingles in which they differ, so it loses no link.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agentlend.llm.components import components
@@ -30,6 +34,8 @@ SIMILARITY = 80  # percent
 #: on average, with a deviation of 14; fewer than one pair in a million exceeds the limit.
 SKETCH_BITS = 4
 SKETCH_LIMIT = 165
+SIGNATURE_WORDS = BANDS * ROWS * SKETCH_BITS // 64
+PARITY_WORDS = 16
 _SLICE = 1 << 16
 
 
@@ -60,7 +66,18 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         bands = mixed(bands * np.uint64(31) + out[:, row::ROWS].astype(np.uint64))
     few = (mixed(out.astype(np.uint64)) & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.uint8)
     bits = np.unpackbits(few[:, :, None], axis=2)[:, :, 8 - SKETCH_BITS :]
-    return bands.view(np.int64), np.packbits(bits.reshape(len(sets), -1), axis=1).view(np.int64)
+    few = np.packbits(bits.reshape(len(sets), -1), axis=1).view(np.int64)
+    return bands.view(np.int64), np.hstack([few, _parities(sets)])
+
+
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One bit for each cell of the hash space: whether an odd number of the set's shingles lies in it."""
+    out = np.zeros((len(sets), PARITY_WORDS), np.uint64)
+    for row, hashes in zip(out, sets, strict=True):
+        cells = (hashes & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64)
+        odd = (np.bincount(cells, minlength=64 * PARITY_WORDS) & 1).astype(np.uint8)
+        row[:] = np.packbits(odd).view(np.uint64)
+    return out.view(np.int64)
 
 
 def _each_set(batch: pa.RecordBatch, size: int) -> Iterator[list[np.ndarray]]:
@@ -105,16 +122,27 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(describe, "id long, set array<long>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the exact similarity of their sets, and whether it links them."""
+def _may_link() -> Column:
+    """Whether sketches and sizes of a pair (sketch, n, sketch_2, n_2) allow it to be similar enough."""
+
+    def differing(first: int, words: int) -> Column:
+        return sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_2", F.lit(i)))) for i in range(first, first + words))
+
+    shingles_apart = differing(SIGNATURE_WORDS, PARITY_WORDS)
+    return ((100 + SIMILARITY) * shingles_apart <= (100 - SIMILARITY) * (F.col("n") + F.col("n_2"))) & (
+        differing(0, SIGNATURE_WORDS) <= SKETCH_LIMIT
+    )
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets are similar enough."""
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
+    sets = stored(_sets(texts.join(wanted, "id", "left_semi"), size), "near-sets")
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("set").alias("y"))
     common = F.size(F.array_intersect("x", "y")).cast("long")
-    union = F.size("x") + F.size("y") - F.col("common")
-    return (
-        pairs.join(left, "a").join(right, "b").withColumn("common", common)
-        .select("a", "b", (F.col("common") / union).alias("similarity"), (100 * F.col("common") >= SIMILARITY * union).alias("linked"))
-    )
+    union = F.size("x") + F.size("y") - common
+    return stored(pairs.join(left, "a").join(right, "b").where(100 * common >= SIMILARITY * union).select("a", "b"), "near-links")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5) -> DataFrame:
@@ -126,21 +154,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
     rows = stored(_described(texts, size), "near-signatures")
     classes = stored(rows.where("n > 0").groupBy("whole", "n").agg(F.min("id").alias("node")), "near-classes")
-    nodes = rows.join(classes.select("node", F.col("whole").alias("w"), F.col("n").alias("m")),
-                      (F.col("id") == F.col("node")) & (F.col("whole") == F.col("w")) & (F.col("n") == F.col("m")))
+    of_class = (F.col("id") == F.col("node")) & (F.col("whole") == F.col("w")) & (F.col("n") == F.col("m"))
+    nodes = rows.join(classes.select("node", F.col("whole").alias("w"), F.col("n").alias("m")), of_class)
+    nodes = stored(nodes.select("node", "n", "bands", "sketch"), "near-nodes")
     slots = nodes.select("node", F.explode("bands").alias("slot"))
     shared = slots.groupBy("slot").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(slots.join(shared, "slot").where("node != head").select("slot", "head", "node", "members"), "near-buckets")
-    pairs = stored(members.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), "near-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = stored(_sets(texts.join(wanted, "id", "left_semi"), size), "near-sets")
-    first = stored(_compared(pairs, sets), "near-compared")
-    links = first.where("linked").select("a", "b")
+    sketches = nodes.select("node", "n", "sketch")
+    heads = sketches.select(F.col("node").alias("head"), F.col("n").alias("n_2"), F.col("sketch").alias("sketch_2"))
+    pairs = members.select("head", "node").distinct().join(sketches, "node").join(heads, "head").where(_may_link())
+    links = _linked(stored(pairs.select(F.col("head").alias("a"), F.col("node").alias("b")), "near-pairs"), texts, size)
     labels = components(links)
-    more = _compared(_left_over(members, first, labels, nodes.select("node", "sketch")), sets).where("linked").select("a", "b")
-    more = stored(more, "near-more")
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    left_over = stored(_left_over(members, labels, sketches), "near-pairs")
+    if not left_over.isEmpty():
+        labels = components(links.union(_linked(left_over, texts, size)))
     found = classes.join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
         "whole", "n", F.coalesce("label", "node").alias("label")
     )
@@ -151,32 +178,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _left_over(members: DataFrame, compared: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, without those that cannot be similar enough.
-
-    One minus the similarity is a metric, so two members whose distances from the bucket's smallest
-    member differ by more than the limit are further apart than the limit.  Of the rest, those whose
-    sketches differ too much are not compared.
-    """
-    seen = (
-        members.where("members > 2")
-        .join(compared.select(F.col("a").alias("head"), F.col("b").alias("node"), "similarity"), ["head", "node"])
-        .join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
-        .select("slot", "node", "similarity", F.coalesce("label", "node").alias("label"))
-    )
-    seen = stored(seen.join(sketches, "node"), "near-members")
+def _left_over(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but no component, as far as their sketches allow a link."""
+    seen = members.where("members > 2").join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
+    seen = stored(seen.select("slot", "node", F.coalesce("label", "node").alias("label")), "near-members")
     sizes = seen.groupBy("slot", "label").agg(F.count(F.lit(1)).alias("size"))
     main = sizes.groupBy("slot").agg(F.max(F.struct("size", "label")).alias("top"), F.count(F.lit(1)).alias("labels"))
     main = main.where("labels > 1").select("slot", F.col("top.label").alias("main"))
-    apart = seen.join(main, "slot").where("label != main").drop("main")
-    limit = 1 - SIMILARITY / 100 + 1e-9
-    other = seen.select("slot", *[F.col(c).alias(f"{c}_2") for c in ("node", "similarity", "label", "sketch")])
-    differing = sum(
-        F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_2", F.lit(i)))) for i in range(BANDS * ROWS * SKETCH_BITS // 64)
-    )
-    near = apart.join(other, "slot").where(
-        (F.col("label") != F.col("label_2")) & (F.abs(F.col("similarity") - F.col("similarity_2")) <= limit) & (differing <= SKETCH_LIMIT)
-    )
+    split = stored(seen.join(main, "slot").join(sketches, "node"), "near-split")
+    other = split.select("slot", *[F.col(c).alias(f"{c}_2") for c in ("node", "label", "n", "sketch")])
+    once = (F.col("label_2") == F.col("main")) | (F.col("node") < F.col("node_2"))
+    near = split.where("label != main").join(other, "slot").where((F.col("label") != F.col("label_2")) & once & _may_link())
     return near.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
 
 
