@@ -26,6 +26,8 @@ from agentlend.llm.storage import new_folder, stored
 
 SHARED_BYTES = 100
 SPLIT_BYTES = 32 << 20
+#: Tasks that read archives; with more ranges than this, each task reads several.
+MOST_READERS = 20_000
 MAGIC = b"\x1f\x8b\x08"
 _READ = 1 << 20
 _STEP = 1 << 14
@@ -181,7 +183,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES, payload: boo
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
-    return ranges.repartition("path", "start").mapInArrow(read, columns + (", payload binary" if payload else ""))
+    # Ranges are tiny rows for much work: a fixed number of tasks keeps adaptive execution from merging them into one.
+    tasks = max(1, min(ranges.count(), MOST_READERS))
+    return ranges.repartition(tasks).mapInArrow(read, columns + (", payload binary" if payload else ""))
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
