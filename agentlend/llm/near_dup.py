@@ -17,10 +17,11 @@ cells in which two documents differ never outnumber the shingles in which they d
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlend.llm.components import components
@@ -134,10 +135,29 @@ def _may_link() -> Column:
     )
 
 
+@contextmanager
+def _early_filters(spark: SparkSession) -> Iterator[None]:
+    """Let Spark filter the large side of a join before its shuffle whatever the sizes of both sides."""
+    prefix = "spark.sql.optimizer.runtime.bloomFilter."
+    wanted = {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1g"}
+    before = {name: spark.conf.get(prefix + name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(prefix + name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(prefix + name, value)
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets are similar enough."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = stored(_sets(texts.join(wanted, "id", "left_semi"), size), "near-sets")
+    wanted = pairs.select("a").union(pairs.select("b")).groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("uses"))
+    # Stored, so that Spark knows its size: it is broadcast while small, and a Bloom filter of it thins the texts beyond that.
+    # Spark builds such a filter only from a side that has a condition.
+    wanted = stored(wanted, "near-wanted").where("uses > 0")
+    with _early_filters(texts.sparkSession):
+        sets = stored(_sets(texts.join(wanted, "id", "left_semi"), size), "near-sets")
     left = sets.select(F.col("id").alias("a"), F.col("set").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("set").alias("y"))
     common = F.size(F.array_intersect("x", "y")).cast("long")
