@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from agentlend.operators import bureau as bu
 from agentlend.operators.joins import left_join_keyed, left_join_on_columns
 from agentlend.operators.roster import agent_roster
 from agentlend.policy import DEFAULT_AS_OF, BureauPolicy
-from agentlend.sources.files import handoff_scan, stage_export
+from agentlend.sources.files import delimited_scan, handoff_scan, stage_export
 from agentlend.sources.tables import AGENTS, BUREAU, SCREENING, SNAPSHOTS, read_table, table_path
 from agentlend.sources.workspace import run_folder
 
@@ -54,6 +56,22 @@ def bureau_screening_run(
     return screened
 
 
+def bureau_delivery_screening(
+    candidates: DataFrame,
+    deliveries: Sequence[str],
+    policy: BureauPolicy = BureauPolicy(),
+    review_dir: str | None = None,
+) -> DataFrame:
+    """Screen candidates against the bureau's own pipe-delimited text files.
+
+    Fields are found by each delivery's header, so their order may differ and
+    further fields do no harm; a delivery without a required field stops the run.
+    """
+    fields = {name: name for name in bu.BUREAU_FIELDS}
+    parts = [delimited_scan(candidates.sparkSession, path, fields, line_breaks=True) for path in deliveries]
+    return bureau_screening_run(candidates, reduce(DataFrame.unionByName, parts), policy, review_dir)
+
+
 def agent_loan_exposure(agents: DataFrame, snapshots: DataFrame, extract: DataFrame, as_of: date) -> DataFrame:
     """Each roster agent's own borrowing: live loans, outstanding principal, worst DPD, bureau totals."""
     roster = agent_roster(agents, as_of)

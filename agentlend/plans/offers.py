@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from agentlend.functions.columns import run_month
 from agentlend.operators import offers as of
+from agentlend.operators.limits import approved_limits
 from agentlend.plans.eligibility import screened_agents
 from agentlend.policy import DEFAULT_AS_OF, DEFAULT_OFFER_DATE, OfferTerms
 from agentlend.sources import versioned
@@ -111,36 +112,31 @@ def _offer_table_schema() -> str:
 def preapproval_end_to_end(
     book: LoanBook,
     extract: DataFrame,
+    approved: DataFrame,
     offers: DataFrame,
     as_of: date,
     offer_date: date,
     run_ts: datetime,
     terms: OfferTerms = OfferTerms(),
+    review_dir: str | None = None,
+    offers_table: str | None = None,
 ) -> DataFrame:
     """Agents to offer records in one run: eligibility, bureau screen, amounts, records.
 
-    Approved amounts carry over from each agent's latest published offer for
-    the same customer and branch; an agent without one gets no maximum and the
-    standing minimum, for the credit team to set before publishing.
+    Every screened agent gets a record.  With ``review_dir`` the eligible agents,
+    the screened agents and the records are written there.  With ``offers_table``
+    the records that have an id are merged into that table; a rerun adds none.
     """
-    screened = screened_agents(book, extract, as_of).select("urn", "branch_code")
-    latest = (
-        of.offer_history_latest(offers)
-        .where(F.col("urn").isNotNull() & F.col("branch_code").isNotNull())
-        .groupBy("urn", "branch_code")
-        .agg(
-            F.max_by(
-                F.struct("max_amount_approved", "min_amount_approved"), F.struct("time_stamp", "max_amount_approved")
-            ).alias("_a")
-        )
-    )
-    limits = screened.join(latest, ["urn", "branch_code"], "left").select(
-        "urn",
-        "branch_code",
-        F.col("_a.max_amount_approved").alias("max_amount_approved"),
-        F.coalesce(F.col("_a.min_amount_approved"), F.lit(float(terms.fixed_min_amount))).alias("min_amount_approved"),
-    )
-    return of.offer_records(limits, offer_date, run_ts, terms)
+    spark = extract.sparkSession
+    screened = screened_agents(book, extract, as_of, review_dir=review_dir)
+    if review_dir is not None:
+        screened = spark.read.parquet(stage_export(screened, f"{review_dir}/screened_agents"))
+    records = of.offer_records(approved_limits(screened, approved, offers, terms), offer_date, run_ts, terms)
+    if review_dir is not None:
+        records = spark.read.parquet(stage_export(records, f"{review_dir}/offer_records"))
+    if offers_table is not None:
+        offer_upsert(spark, offers_table, records, run_ts)
+    return records
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
@@ -196,13 +192,22 @@ def offer_monthly_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return of.offer_monthly_summary(of.offer_history_latest(read_table(spark, tables, OFFERS)))
 
 
+def approved_limits_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Approved amounts of every agent screened as of 2023-10-24."""
+    screened = screened_agents(LoanBook.read(spark, tables), read_table(spark, tables, BUREAU), DEFAULT_AS_OF)
+    return approved_limits(screened, read_table(spark, tables, LIMITS), read_table(spark, tables, OFFERS))
+
+
 def preapproval_end_to_end_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Eligibility, bureau screen, carried-over amounts and offer records in one run."""
+    """Eligibility, bureau screen, approved amounts and published offers in one run, with review copies."""
     return preapproval_end_to_end(
         LoanBook.read(spark, tables),
         read_table(spark, tables, BUREAU),
+        read_table(spark, tables, LIMITS),
         read_table(spark, tables, OFFERS),
         DEFAULT_AS_OF,
         DEFAULT_OFFER_DATE,
         DEFAULT_RUN_TS,
+        review_dir=run_folder(spark, "preapproval_end_to_end"),
+        offers_table=table_location(spark, "preapproved_offers", tables),
     )

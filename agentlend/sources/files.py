@@ -34,13 +34,17 @@ def select_by_name(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{found[src]}`").alias(out) for src, out in columns.items()])
 
 
-def delimited_scan(spark: SparkSession, path: str, columns: Mapping[str, str], sep: str = "|") -> DataFrame:
+def delimited_scan(spark: SparkSession, path: str, columns: Mapping[str, str], sep: str = "|", line_breaks: bool = False) -> DataFrame:
     """Read a delimited file with a header row, every field as text.
 
+    With ``line_breaks`` quoted fields may hold line ends; each file is then read
+    by one task, so large deliveries should come in several files.
+
     The file is read without a schema so fields bind by header name; binding a
     partial schema would bind by position and silently read the wrong fields.
     """
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    options = {"header": True, "sep": sep, "inferSchema": False, "escape": '"', "multiLine": line_breaks}
+    raw = spark.read.options(**options).csv(path)
     return select_by_name(raw, columns)
 
 
