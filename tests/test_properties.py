@@ -185,34 +185,28 @@ def test_identity_clusters_on_the_roster(loan_book, scratch):
     assert got == want
 
 
-def test_end_to_end_offers_carry_the_latest_published_amounts(spark, sf001, loan_book):
+def test_end_to_end_offers_every_screened_agent_once(spark, sf001, loan_book, scratch):
     from datetime import datetime
 
+    from agentlend.operators.limits import approved_limits
     from agentlend.plans.eligibility import screened_agents
-    from agentlend.plans.offers import preapproval_end_to_end
-    from agentlend.sources.tables import OFFERS
-
-    extract = read_table(spark, sf001, BUREAU)
-    offers = read_table(spark, sf001, OFFERS)
-    run_ts = datetime(2023, 11, 2, 10, 15, 30)
-    got = preapproval_end_to_end(loan_book, extract, offers, AS_OF, date(2023, 10, 31), run_ts).collect()
-    screened = [(r["urn"], r["branch_code"]) for r in screened_agents(loan_book, extract, AS_OF).collect()]
-    latest = {}
-    for r in offers.collect():
-        if r["offer_id"] is None or r["urn"] is None or r["branch_code"] is None:
-            continue
-        key = (r["urn"], r["branch_code"])
-        cand = (r["time_stamp"], r["max_amount_approved"] or float("-inf"), r["max_amount_approved"], r["min_amount_approved"])
-        if key not in latest or cand[:2] > latest[key][:2]:
-            latest[key] = cand
-    assert sorted(((r["urn"], r["branch_code"]) for r in got), key=repr) == sorted(screened, key=repr)
+    from agentlend.plans.offers import preapproval_end_to_end, read_offers_table
+    from agentlend.sources.tables import LIMITS, OFFERS
+
+    extract, approved, offers = (read_table(spark, sf001, name) for name in (BUREAU, LIMITS, OFFERS))
+    dates = (AS_OF, date(2023, 10, 31), datetime(2023, 11, 2, 10, 15, 30))
+    places = {"review_dir": f"{scratch}/review", "offers_table": f"{scratch}/offers"}
+    got = preapproval_end_to_end(loan_book, extract, approved, offers, *dates, **places).collect()
+    amounts = approved_limits(screened_agents(loan_book, extract, AS_OF), approved, offers).collect()
+    fields = ("urn", "branch_code", "max_amount_approved", "min_amount_approved")
+    assert got and sorted(repr([r[c] for c in fields]) for r in got) == sorted(repr([r[c] for c in fields]) for r in amounts)
     for r in got:
-        key = (r["urn"], r["branch_code"])
-        if key in latest:
-            assert (r["max_amount_approved"], r["min_amount_approved"]) == latest[key][2:]
-        else:
-            assert (r["max_amount_approved"], r["min_amount_approved"]) == (None, 15000.0)
-        assert r["offer_id"] == (None if None in key else f"{key[0]}_{key[1]}_202311")
+        assert r["offer_id"] == (f"{r['urn']}_{r['branch_code']}_202311" if r["urn"] and r["branch_code"] else None)
+    for name in ("eligible_agents", "screened_agents", "offer_records"):
+        assert spark.read.parquet(f"{scratch}/review/{name}").count() >= len(got)
+    preapproval_end_to_end(loan_book, extract, approved, offers, *dates, offers_table=places["offers_table"])
+    table = [r["offer_id"] for r in read_offers_table(spark, places["offers_table"]).collect()]
+    assert sorted(table) == sorted({r["offer_id"] for r in got} - {None})
 
 
 def test_branch_trend_equals_per_date_branch_counts(loan_book):
