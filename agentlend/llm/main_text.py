@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 
 from agentlend.llm.text_hash import word_hashes
 
+# A page may leave out </head>, so what a head can hold is skipped element by element, never the head as a whole.
+# Self-closed elements hold nothing.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|head|select)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:script|style|title|iframe|svg)(?![\w:-])[^>]*+(?<=/)>"
+    r"|<title(?![\w:-])[^>]*+>.*?(?:</title\s*>|(?=</head\s*>)|\Z)"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|select)(?![\w:-])[^>]*+>(?:.*?</\1\s*>|.*?(?=</head\s*>)|.*)"
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/][^>]*+>",
     re.S | re.I,
@@ -58,7 +62,7 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
         parts.append(page[at : m.start()])
         at = m.end()
         name = (m[3] or "").lower()
-        if name in ("", "html", "body"):
+        if name in ("", "html", "head", "body"):
             continue
         if name in _INLINE:
             if name == "br":
