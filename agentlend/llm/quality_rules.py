@@ -19,7 +19,6 @@ STOP_WORDS = (
     "de la que el en y los del se las por un para con una su no es "
     "le les et des du est dans qui une au pour pas sur"
 ).split()
-POSITION_BITS = 20
 
 #: A document passes when every measure lies between its bounds; None leaves a side open.
 THRESHOLDS: dict[str, tuple[float | None, float | None]] = {
@@ -54,8 +53,6 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     n_repeat_words (words inside a three-word window that occurs again in the text) are counts;
     the other measures are ratios of them, 0 where there is nothing to divide.
     """
-    mask = F.lit((1 << POSITION_BITS) - 1).cast("long")
-    high = F.lit(-(1 << POSITION_BITS)).cast("long")
     df = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.coalesce(text, F.lit("")).alias("t"))
     df = df.withColumn("words", words_of(F.col("t")))
     df = df.withColumns({
@@ -69,34 +66,16 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         ).otherwise(F.array().cast("array<bigint>")),
     })
-    # Sorting hashes that carry their position in the low bits brings equal windows together.
-    # Texts with more windows than positions sort pairs instead.
-    df = df.withColumns({
-        "tagged": F.when(
-            F.size("windows") <= (1 << POSITION_BITS),
-            F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long")))),
-        ),
-        "pairs": F.when(
-            F.size("windows") > (1 << POSITION_BITS),
-            F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))),
-        ),
-    })
-    def meets_next(array: str, same) -> Column:
-        """Indexes of the sorted windows that equal the one after them."""
-        return F.when(
-            F.size(array) > 1,
-            F.filter(F.sequence(F.lit(0), F.size(array) - 2), lambda k: same(F.get(array, k), F.get(array, k + 1))),
-        )
-
+    # Sorting hashes with their positions brings equal windows together.
+    df = df.withColumn("pairs", F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))))
     df = df.withColumn(
         "meets",
-        F.coalesce(
-            meets_next("tagged", lambda v, w: F.shiftrightunsigned(v.bitwiseXOR(w), POSITION_BITS) == 0),
-            meets_next("pairs", lambda v, w: v["h"] == w["h"]),
-            F.array().cast("array<int>"),
-        ),
+        F.when(
+            F.size("pairs") > 1,
+            F.filter(F.sequence(F.lit(0), F.size("pairs") - 2), lambda k: F.get("pairs", k)["h"] == F.get("pairs", k + 1)["h"]),
+        ).otherwise(F.array().cast("array<int>")),
     )
-    at = lambda k: F.coalesce(F.get("tagged", k).bitwiseAND(mask), F.get("pairs", k)["i"])
+    at = lambda k: F.get("pairs", k)["i"]
     df = df.withColumn(
         "repeats", F.sort_array(F.array_distinct(F.flatten(F.transform("meets", lambda k: F.array(at(k), at(k + 1))))))
     ).withColumn("marks", F.regexp_replace("t", f"[^{SYMBOLS}{SHOUTS}]+", ""))
