@@ -1,8 +1,8 @@
 """Find secrets in text and tell live-looking ones from copied examples by who holds them.
 
 Candidates are matches of credential patterns.  Their values are hashed and counted over the whole
-corpus by distinct repository and distinct owner.  A value that many owners hold is an example
-from documentation or a shared template; one that stays with a single owner looks live.
+corpus by distinct repository and distinct owner.  A value that many owners hold, or that one owner
+holds in very many repositories, is an example from documentation or a shared template; others look live.
 
 Matches of the base kinds (assign, access, hex) are always reported.  Those of provider formats
 are reported when they look live.  A NULL text counts as empty; NULL owners count as one owner.
@@ -34,6 +34,8 @@ PROVIDERS = {
 KINDS = (*BASE, *PROVIDERS)
 #: A value held by at least so many owners is an example.
 EXAMPLE_OWNERS = 3
+#: So is one in at least so many repositories, whoever owns them: far more than a team shares a credential between.
+EXAMPLE_REPOSITORIES = 100
 
 
 def _secret(kind: str, value: Column) -> Column:
@@ -88,7 +90,7 @@ def secret_report(
     judged = (
         found.select("row", F.explode("spans").alias("s"))
         .join(spread.withColumnRenamed("secret", "of"), F.col("s.secret") == F.col("of"))
-        .withColumn("example", F.col("owners") >= EXAMPLE_OWNERS)
+        .withColumn("example", (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES))
         .where((F.col("s.order") < len(BASE)) | ~F.col("example"))
         .groupBy("row")
         .agg(
@@ -96,6 +98,7 @@ def secret_report(
             F.count(F.when(~F.col("example"), 1)).alias("n_live"),
             F.count(F.when(F.col("example"), 1)).alias("n_example"),
             F.max("owners").alias("most_owners"),
+            F.max("repositories").alias("most_repositories"),
         )
     )
     df = found.select("row", "doc_id").join(judged, "row", "left").withColumn(
@@ -108,5 +111,5 @@ def secret_report(
         *[count(kind).alias(f"n_{kind}") for kind in BASE],
         F.sha2(listing(F.filter("spans", lambda s: s["order"] < len(BASE))), 256).alias("base_sha256"),
         listing("spans").alias("spans"),
-        *[F.coalesce(c, zero).alias(c) for c in ("n_live", "n_example", "most_owners")],
+        *[F.coalesce(c, zero).alias(c) for c in ("n_live", "n_example", "most_owners", "most_repositories")],
     )
