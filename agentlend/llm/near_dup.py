@@ -38,6 +38,8 @@ SKETCH_LIMIT = 165
 SIGNATURE_WORDS = BANDS * ROWS * SKETCH_BITS // 64
 PARITY_WORDS = 16
 _SLICE = 1 << 16
+#: Members of a bucket that one task compares with as many others; larger buckets are split into such blocks.
+BLOCK = 1024
 
 
 def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,16 +201,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _left_over(members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, as far as their sketches allow a link."""
+    """Pairs that share a bucket but no component, as far as their sketches allow a link.
+
+    Both sides of a large bucket are split into blocks, and every two blocks meet under a key of their own.
+    """
     seen = members.where("members > 2").join(labels.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
     seen = stored(seen.select("slot", "node", F.coalesce("label", "node").alias("label")), "near-members")
     sizes = seen.groupBy("slot", "label").agg(F.count(F.lit(1)).alias("size"))
-    main = sizes.groupBy("slot").agg(F.max(F.struct("size", "label")).alias("top"), F.count(F.lit(1)).alias("labels"))
-    main = main.where("labels > 1").select("slot", F.col("top.label").alias("main"))
+    main = sizes.groupBy("slot").agg(F.max(F.struct("size", "label")).alias("top"), F.count(F.lit(1)).alias("labels"), F.sum("size").alias("rows"))
+    main = main.where("labels > 1").select("slot", F.col("top.label").alias("main"), F.ceil(F.col("rows") / BLOCK).alias("blocks"))
     split = stored(seen.join(main, "slot").join(sketches, "node"), "near-split")
-    other = split.select("slot", *[F.col(c).alias(f"{c}_2") for c in ("node", "label", "n", "sketch")])
+    own, each = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    rest = split.where("label != main").withColumn("block", own).withColumn("block_2", each)
+    other = split.withColumn("block_2", own).withColumn("block", each)
+    other = other.select("slot", "block", "block_2", *[F.col(c).alias(f"{c}_2") for c in ("node", "label", "n", "sketch")])
     once = (F.col("label_2") == F.col("main")) | (F.col("node") < F.col("node_2"))
-    near = split.where("label != main").join(other, "slot").where((F.col("label") != F.col("label_2")) & once & _may_link())
+    near = rest.join(other, ["slot", "block", "block_2"]).where((F.col("label") != F.col("label_2")) & once & _may_link())
     return near.select(F.least("node", "node_2").alias("a"), F.greatest("node", "node_2").alias("b")).distinct()
 
 
