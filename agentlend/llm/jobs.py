@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agentlend.llm import main_text, mixing, near_dup, neighbours, packing, pii, quality_model, quality_rules, secret_scan, warc
+from agentlend.llm import exact_dedup, main_text, mixing, near_dup, neighbours, packing, phrases, pii, quality_model, quality_rules, secret_scan, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,18 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts and the rules' verdict for every document."""
     return quality_rules.quality_report(_table(spark, folder, "documents"))
+
+
+def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays of all with the same text, for every document.
+
+    Ids are given in order of arrival, so the lower half of their range counts as already indexed.
+    """
+    docs = _table(spark, folder, "documents")
+    least, most = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return exact_dedup.exact_duplicates(docs, F.col("doc_id") <= ((least or 0) + (most or 0)) // 2)
+
+
+def phrases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.phrases(_table(spark, folder, "documents"))

@@ -13,13 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 2048
 OPEN = 256
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 500_000  # in each of two generations
+_PORTION_BYTES = 1 << 23
+_END = bytes(4)
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -59,46 +62,81 @@ class BestFit:
         return sequence, self.length - space
 
 
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordIds:
+    """The ids of texts, with every distinct word encoded once.
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def _token_bytes(texts: list[str], tokenizer, known: dict[str, bytes]) -> Iterator[bytes]:
-    """The ids of each text as little-endian 32-bit integers.
-
-    The vocabulary never joins characters across spaces or line ends, so each distinct word is encoded once.
+    The vocabulary joins no characters across white space, nor a letter or digit with the punctuation after it,
+    and reads A-Z as a-z.  (Letters outside Latin-1 may end in a mark once normalised, so these are left whole.)  Words are kept in two generations: a full one replaces the older, whose words come back
+    when they are used again.
     """
-    words = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for ws in words for w in ws}.difference(known))
-    for word, ids in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-        known[word] = np.array(ids.ids, "<u4").tobytes()
-    for ws in words:
-        yield b"".join([known[w] for w in ws])
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; plain lower-case ones are single pieces, which the model takes as they are."""
+        model, other = self.tokenizer.model, []
+        for word in words:
+            if word in self.older:
+                self.recent[word] = self.older[word]
+            elif word.isascii() and word.isalpha() and word.islower():
+                self.recent[word] = np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.recent[word] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each text's begin and end."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are read only as they are written
+            texts = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])", r"\1 \2"))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if len(self.recent) + len(words) > _CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        self._learn([w for w in words if w not in self.recent])
+        ids = [self.recent[w] for w in words]
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        word = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[word])
+        # The place of every id among those of the distinct words.
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - sizes[word]), sizes[word]) + np.arange(ends[-1] if len(ends) else 0)
+        edges = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.frombuffer(b"".join(ids), "<u4")[at], edges
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of bounded size, or of one text, each with the index of its first."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + _PORTION_BYTES, "right")))
+        yield first, texts.slice(first, last - first)
+        first = last
 
 
 def pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length: int = LENGTH) -> DataFrame:
     """Every document's ids with the end mark 0, cut only where longer than ``length``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
-        encoder = _tokenizer(tokenizer)
+        encoder = WordIds(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
+            texts = batch.column("t").cast(pa.large_string()).fill_null("")
+            for first, portion in _portions(texts):
+                ids, edges = encoder.encode(portion)
                 rows = []
-                ids = _token_bytes([t or "" for t in part.column("t").to_pylist()], encoder, known)
-                for key, tokens in zip(part.column("id").to_pylist(), ids, strict=True):
-                    tokens += b"\0\0\0\0"
-                    for k, start in enumerate(range(0, len(tokens), 4 * length)):
-                        own = tokens[start : start + 4 * length]
-                        rows.append((key, k, start // 4, len(own) // 4, zlib.crc32(own)))
+                for key, begin, end in zip(batch.column("id").slice(first, len(portion)).to_pylist(), edges[:-1], edges[1:], strict=True):
+                    size = int(end - begin) + 1
+                    for k, start in enumerate(range(0, size, length)):
+                        stop = min(start + length, size)
+                        check = zlib.crc32(ids[begin + start : min(begin + stop, end)])
+                        rows.append((key, k, start, stop - start, zlib.crc32(_END, check) if stop == size else check))
                 names = ("doc_id", "piece", "start", "length", "ids_crc32")
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)

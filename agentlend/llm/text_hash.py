@@ -57,10 +57,14 @@ def _hashes(chars: np.ndarray, edges: np.ndarray, lower: bool) -> tuple[np.ndarr
     end = inside.copy()
     end[:-1] &= ~inside[1:] | begins[1:-1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
+    return run_hashes(chars, starts, ends), np.searchsorted(starts, edges)
+
+
+def run_hashes(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end."""
     sums = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(chars))[:-1], out=sums[1:])
-    words = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(chars))[starts]
-    return mixed(words), np.searchsorted(starts, edges)
+    return mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, len(chars))[starts])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
