@@ -30,8 +30,9 @@ LEAST = 30
 HELD = 80  # percent of a phrase's count that a longer phrase around it needs to replace it
 BITS = 1 << 26
 _BITMAP_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
-_CHUNK_BYTES = 1 << 22
-_ENTRIES = 200_000  # stripe entries that a task gathers before it hands them on
+_CHUNK_BYTES = 1 << 20
+_HASHES = 1 << 20  # hashes that a task gathers before it counts them
+_ENTRIES = 100_000  # stripe entries that a task gathers before it hands them on
 #: What each byte is: 0 part of a word, 1 blank, 2 the end of a piece, which no phrase crosses.
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
@@ -90,12 +91,20 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
 def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
     """One bit per cell of the hash space: whether a word or pair of words of that cell occurs ``least`` times."""
 
+    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, n = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.record_batch({"hash": distinct.view(np.int64), "n": n.astype(np.int64)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes: list[np.ndarray] = []
         for batch in batches:
             for _, words in _runs(batch):
-                for size in (1, 2):
-                    hashes, n = np.unique(words.phrases(size)[1], return_counts=True)
-                    yield pa.record_batch({"hash": hashes.view(np.int64), "n": n.astype(np.int64)})
+                hashes += [words.phrases(size)[1] for size in (1, 2)]
+                if sum(map(len, hashes)) > _HASHES:
+                    yield counted(hashes)
+                    hashes = []
+        if hashes:
+            yield counted(hashes)
 
     counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     cell = F.col("hash").bitwiseAND(F.lit(BITS - 1)) + 1
