@@ -33,6 +33,7 @@ _BITMAP_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
 _CHUNK_BYTES = 1 << 20
 _HASHES = 1 << 20  # hashes that a task gathers before it counts them
 _ENTRIES = 100_000  # stripe entries that a task gathers before it hands them on
+_SLICE = 1 << 15
 #: What each byte is: 0 part of a word, 1 blank, 2 the end of a piece, which no phrase crosses.
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
@@ -75,17 +76,24 @@ class Words:
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
     """Words of the batch's texts, by language and in runs of bounded size (or one text)."""
-    langs = batch.column("lang").to_pylist()
-    for lang in dict.fromkeys(langs):
-        texts = batch.column("t").filter(pa.array([x == lang for x in langs])).cast(pa.large_string())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        first = 0
-        while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK_BYTES, "right")) - 1)
-            if offsets[last] > offsets[first]:
-                yield lang, Words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], lang)
-            first = last
+    for begin in range(0, batch.num_rows, 1000):
+        part = batch.slice(begin, 1000)
+        langs = part.column("lang").to_pylist()
+        for lang in dict.fromkeys(langs):
+            texts = part.column("t").filter(pa.array([x == lang for x in langs])).cast(pa.large_string())
+            offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+            first = 0
+            while first < len(texts):
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK_BYTES, "right")) - 1)
+                if offsets[last] > offsets[first]:
+                    yield lang, Words(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], lang)
+                first = last
+
+
+def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices that take little memory to hand over."""
+    return (batch.slice(first, _SLICE) for first in range(0, batch.num_rows, _SLICE))
 
 
 def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
@@ -101,10 +109,10 @@ def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
             for _, words in _runs(batch):
                 hashes += [words.phrases(size)[1] for size in (1, 2)]
                 if sum(map(len, hashes)) > _HASHES:
-                    yield counted(hashes)
+                    yield from _small(counted(hashes))
                     hashes = []
         if hashes:
-            yield counted(hashes)
+            yield from _small(counted(hashes))
 
     counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     cell = F.col("hash").bitwiseAND(F.lit(BITS - 1)) + 1
@@ -158,10 +166,10 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
                         stripe[following] = before + times
                         entries += not before
                 if entries > _ENTRIES:
-                    yield handed_on(stripes)
+                    yield from _small(handed_on(stripes))
                     stripes, entries = {}, 0
         if stripes:
-            yield handed_on(stripes)
+            yield from _small(handed_on(stripes))
 
     built = texts.mapInArrow(count, "lang string, prefix string, next array<string>, n array<long>")
     entries = built.select("lang", "prefix", F.explode(F.arrays_zip("next", "n")).alias("e"))
