@@ -8,8 +8,9 @@ a summed overdue of 0.99 passes while two rows of 0.60 fail.
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlend.functions.columns import amount_readable, parse_amount, truncate_whole
@@ -181,3 +182,86 @@ def tradeline_profile(extract: DataFrame) -> DataFrame:
         ),
         F.coalesce(F.sum("outstanding_amt"), F.lit(0)).alias("outstanding_amt"),
     )
+
+
+def _one_change_keys(text: str) -> Column:
+    """What a text shares with every other that differs by one replaced character or one swap of neighbours.
+
+    The text without its i-th character, and the text with its i-th and next characters in order, each with i.
+    """
+    cut = f"substring({text}, 1, i - 1)"
+    without = f"transform(sequence(1, length({text})), i -> struct('replaced' AS change, i, {cut} AS head, substring({text}, i + 1) AS tail))"
+    pair = f"array_join(array_sort(split(substring({text}, i, 2), '')), '')"
+    ordered = (
+        f"transform(sequence(1, length({text}) - 1), i -> "
+        f"struct('swapped' AS change, i, {cut} AS head, concat({pair}, substring({text}, i + 2)) AS tail))"
+    )
+    return F.expr(f"CASE WHEN length({text}) > 1 THEN concat({without}, {ordered}) WHEN length({text}) = 1 THEN {without} END")
+
+
+def mistyped_mobiles(unmatched: DataFrame, summary: DataFrame, taken: DataFrame, policy: BureauPolicy = BureauPolicy()) -> DataFrame:
+    """Bureau applicants that a candidate without a record may be, but for one wrong digit or two swapped ones.
+
+    Applicants whose number is in ``taken`` (mobile_number) are someone else.  Texts that differ in one place share
+    the key for that place alone, so every match is found once and no two numbers are compared without reason.
+    """
+    numbers = unmatched.where(F.col("mobile_number").isNotNull()).select("mobile_number").distinct()
+    free = summary.join(taken.select(F.col("mobile_number").alias("applicant_id")), "applicant_id", "left_anti")
+    passes = ~reduce(lambda a, b: a | b, bureau_rule_columns(policy).values())
+    applicants = truncate_amounts(free).select("applicant_id", passes.alias("passes"))
+    keys = ["change", "i", "head", "tail"]
+    left = numbers.select("mobile_number", F.inline(_one_change_keys("mobile_number")))
+    right = applicants.select("applicant_id", "passes", F.inline(_one_change_keys("applicant_id")))
+    found = left.join(right, keys).where(F.col("mobile_number") != F.col("applicant_id"))
+    choices = F.count(F.lit(1)).over(Window.partitionBy("mobile_number"))
+    return found.select("mobile_number", "applicant_id", "change", choices.alias("choices"), "passes")
+
+
+EXTRACT_FIELDS = ("reference_no", "bureau_member", "account_type", "report_date", *list(BUREAU_FIELDS)[1:])
+
+
+def double_reports(extract: DataFrame, percent: int = 5) -> DataFrame:
+    """Applicants with loans that two bureau members both report, and their totals with such loans counted once.
+
+    Two rows may be one loan when applicant and account type agree, the members differ, and instalment and
+    outstanding amount each differ by at most ``percent`` of the larger.  Each row chooses the nearest such row;
+    rows that choose each other are a pair.  Rows are compared only where both amounts fall into the same or
+    neighbouring steps of a scale on which ``percent`` is one step, not with all rows of the applicant.
+    """
+    amount = lambda row, field: F.coalesce(parse_amount(F.col(f"{row}.{field}")), F.lit(0).cast("decimal(18,2)"))
+    overdue, instalment, outstanding = list(BUREAU_FIELDS)[3:]
+    readable = reduce(lambda a, b: a & b, [amount_readable(f"row.{name}") for name in list(BUREAU_FIELDS)[1:]])
+    rows = extract.select(F.struct(*EXTRACT_FIELDS).alias("row")).where((F.col("row.reference_no") != "") & readable).distinct()
+    rows = rows.select(
+        F.col("row.reference_no").alias("applicant_id"), F.col("row.account_type").alias("kind"), "row",
+        amount("row", overdue).alias("overdue"), amount("row", instalment).alias("instalment"), amount("row", outstanding).alias("outstanding"),
+    )
+    # A little wider than needed, so that rounding never puts near amounts two steps apart.
+    step = lambda name: F.floor(F.ln(F.col(name).cast("double")) / F.lit(-log(1 - percent / 100) * 1.001))
+    near = rows.where("instalment > 0 AND outstanding > 0").withColumns({"step_i": step("instalment"), "step_o": step("outstanding")})
+    around = lambda name: F.explode(F.array(*[F.col(name) + d for d in (-1, 0, 1)])).alias(name)
+    other = near.select("applicant_id", "kind", "step_i", around("step_o"), F.struct("row", "instalment", "outstanding").alias("other"))
+    other = other.select("applicant_id", "kind", around("step_i"), "step_o", "other")
+    apart = lambda name: F.abs(F.col(name) - F.col(f"other.{name}"))
+    close = lambda name: 100 * apart(name) <= percent * F.greatest(F.col(name), F.col(f"other.{name}"))
+    meets = near.join(other, ["applicant_id", "kind", "step_i", "step_o"]).where(
+        (F.col("row.bureau_member") != F.col("other.row.bureau_member")) & close("instalment") & close("outstanding")
+    )
+    gap = (apart("instalment") + apart("outstanding")).alias("gap")
+    chosen = meets.groupBy("applicant_id", "row").agg(F.min(F.struct(gap, F.col("other.row").alias("row"))).alias("best"))
+    first = F.col("row") < F.col("best.row")
+    pairs = chosen.groupBy(
+        "applicant_id", F.when(first, F.col("row")).otherwise(F.col("best.row")).alias("a"), F.when(first, F.col("best.row")).otherwise(F.col("row")).alias("b")
+    ).agg(F.count(F.lit(1)).alias("choices")).where("choices = 2")
+    twice = lambda field: F.sum(F.least(amount("a", field), amount("b", field)))
+    doubled = pairs.groupBy("applicant_id").agg(
+        F.count(F.lit(1)).alias("pairs"), twice(overdue).alias("overdue_twice"), twice(outstanding).alias("outstanding_twice")
+    )
+    totals = rows.groupBy("applicant_id").agg(F.sum("overdue").alias("overdue_amt"), F.sum("outstanding").alias("outstanding_amt"))
+    total = lambda c: c.cast("decimal(28,2)")
+    return doubled.join(totals, "applicant_id").select(
+        "applicant_id", "pairs",
+        total(F.col("overdue_amt")).alias("overdue_amt"), total(F.col("overdue_amt") - F.col("overdue_twice")).alias("overdue_once"),
+        total(F.col("outstanding_amt")).alias("outstanding_amt"),
+        total(F.col("outstanding_amt") - F.col("outstanding_twice")).alias("outstanding_once"),
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agentlend.functions.columns import dpd_bucket, is_live_status, mentions_close
@@ -67,13 +67,21 @@ def require_snapshots(snapshots: DataFrame, as_of_dates: Sequence[date], months:
         raise MissingSnapshotError(f"loan snapshots missing for {', '.join(str(m) for m in missing)}")
 
 
-def supported_as_of_dates(snapshots: DataFrame, months: int = 3) -> list[date]:
-    """Snapshot dates whose every required period end is present.
+def snapshot_dates(snapshots: DataFrame) -> list[date]:
+    """The distinct snapshot dates in order, a list bounded by the calendar."""
+    return [r[0] for r in snapshots.where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct().sort("snapshot_date").collect()]
 
-    Collects the distinct snapshot dates, a list bounded by the calendar.
-    """
-    dates = {r["snapshot_date"] for r in snapshots.select("snapshot_date").distinct().collect()}
-    return sorted(d for d in dates if d is not None and all(e in dates for e in period_ends(d, months)))
+
+def next_snapshot_date(dates: Sequence[date]) -> Column:
+    """The date that follows the row's ``snapshot_date`` in ``dates``; NULL for the last."""
+    pairs = [F.lit(d) for pair in zip(dates, dates[1:]) for d in pair]
+    return F.element_at(F.create_map(*pairs), F.col("snapshot_date")) if pairs else F.lit(None).cast("date")
+
+
+def supported_as_of_dates(snapshots: DataFrame, months: int = 3) -> list[date]:
+    """Snapshot dates whose every required period end is present."""
+    dates = snapshot_dates(snapshots)
+    return [d for d in dates if all(e in dates for e in period_ends(d, months))]
 
 
 # ------------------------------------------------------------------ per-customer aggregates
@@ -330,16 +338,10 @@ def dpd_bucket_migration(snapshots: DataFrame) -> DataFrame:
     whole matrix costs one shuffle of the snapshot rows and one of the small
     matrix.  An account with no row on the next snapshot date moves to 'gone'.
     """
-    dates = sorted(r["snapshot_date"] for r in snapshots.select("snapshot_date").distinct().collect())
-    successor = F.create_map(*[x for a, b in zip(dates, dates[1:]) for x in (F.lit(a), F.lit(b))]) if len(
-        dates
-    ) > 1 else None
-    if successor is None:
-        return snapshots.sparkSession.createDataFrame(
-            [], "from_date date, from_bucket string, to_bucket string, accounts bigint, share double"
-        )
+    successor = next_snapshot_date(snapshot_dates(snapshots))
     rows = (
-        snapshots.select("account_no", "snapshot_date", "overdue_days")
+        snapshots.where(F.col("snapshot_date").isNotNull())
+        .select("account_no", "snapshot_date", "overdue_days")
         .repartition("account_no")
         .dropDuplicates(["account_no", "snapshot_date"])
     )
@@ -347,7 +349,7 @@ def dpd_bucket_migration(snapshots: DataFrame) -> DataFrame:
     moves = rows.select(
         F.col("snapshot_date").alias("from_date"),
         dpd_bucket("overdue_days").alias("from_bucket"),
-        F.element_at(successor, F.col("snapshot_date")).alias("next_date"),
+        successor.alias("next_date"),
         F.lead("snapshot_date").over(w).alias("lead_date"),
         F.lead("overdue_days").over(w).alias("lead_days"),
     ).where(F.col("next_date").isNotNull())

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agentlend.functions.periods import label_month_start, month_label, month_labels_for
+from agentlend.functions.periods import label_month_start, month_label, month_labels_for, period_starts
 
 AMOUNT = "itd_amount"
 # Type of a sum of amounts; a sum of partial sums is cast back to it (exact, as the total is the same).
@@ -231,3 +232,84 @@ def gtv_quantiles_by_branch(txns: DataFrame, agents: DataFrame, accuracy: int =
         .agg(F.count(F.lit(1)).alias("agents"), q.alias("q"))
         .select("branch_code", "year_date", "agents", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+def growth_factors(arrivals: dict[date, dict[int, Decimal]], as_of: date, months: Sequence[date]) -> list[float]:
+    """By how much the known total of each of ``months`` (first days) is still to grow after ``as_of``.
+
+    ``arrivals`` holds, per month and day since its start, what was booked.  The total of earlier months up to day
+    a + 1 over that up to day a is the growth on that day; a month grows by all days that lie before it.
+    """
+    run = as_of.replace(day=1)
+    closed = {m: days for m, days in arrivals.items() if m < run}
+    last = max((day for days in closed.values() for day in days), default=0)
+    by_day = {}
+    for day in range(1, last + 1):
+        reached = [days for m, days in closed.items() if (as_of - m).days >= day]
+        new = sum((days.get(day, 0) for days in reached), Decimal(0))
+        if new:
+            before = sum((amount for days in reached for at, amount in days.items() if at < day), Decimal(0))
+            by_day[day] = float((before + new) / before) if before > 0 else 1.0
+    factors = []
+    for month in months:
+        factor = 1.0
+        for day, growth in by_day.items():
+            factor *= growth if day > (as_of - month).days else 1.0
+        factors.append(factor)
+    return factors
+
+
+def part_month_projection(txns: DataFrame, as_of: date, months: int = 3) -> DataFrame:
+    """Each agent's sales of the running month as known and as they will stand, and the projected average.
+
+    Sales are posted for weeks after their month has begun.  How earlier months' totals grew day by day tells by
+    how much the known totals will still grow.  Only postings up to ``as_of`` for months up to its own count.
+    Repeated rows count each time.  The driver sees one total per month and day of posting.
+    """
+    start = F.col("month_start")
+    known = with_month_start(txns).where((F.to_date("booked_at") <= F.lit(as_of)) & (start <= F.lit(as_of)))
+    known = known.withColumn("amount", F.coalesce(F.col(AMOUNT), F.lit(0)))
+    day = F.greatest(F.datediff(F.to_date("booked_at"), start), F.lit(0)).alias("day")
+    arrivals: dict[date, dict[int, Decimal]] = {}
+    for row in known.groupBy("month_start", day).agg(F.sum("amount").alias("amount")).collect():
+        arrivals.setdefault(row.month_start, {})[row.day] = row.amount
+    recent = period_starts(as_of, months)
+    totals = known.groupBy("user_key").agg(
+        *[F.sum(F.when(start == F.lit(m), F.col("amount")).otherwise(F.lit(0))).cast(SUM_TYPE).alias(f"_m{i}") for i, m in enumerate(recent)]
+    )
+    projected = [F.col(f"_m{i}").cast("double") * F.lit(f) for i, f in enumerate(growth_factors(arrivals, as_of, recent))]
+    return totals.select(
+        "user_key", F.col("_m0").alias("known_m0"), projected[0].alias("projected_m0"), (sum(projected[1:], projected[0]) / months).alias("projected_avg")
+    )
+
+
+def sales_jumps(txns: DataFrame, agents: DataFrame, as_of: date, steady: int = 3, recent: int = 3, ratio: int = 2) -> DataFrame:
+    """Those of ``agents`` whose monthly sales have jumped in the last ``recent`` months.
+
+    A series changes after the month where its running total strays furthest from that of equal monthly sales.
+    An agent is listed when at least ``steady`` months precede the change and the mean after it is at least
+    ``ratio`` times the mean before.
+    """
+    own = txns.join(agents.select("user_key").distinct(), "user_key", "left_semi")
+    every = Window.partitionBy("user_key")
+    so_far = every.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    series = gtv_rolling_3m(own, as_of).select("user_key", "month_start", F.coalesce("gtv", F.lit(0)).cast("decimal(24,2)").alias("gtv"))
+    series = series.withColumns({
+        "k": F.count(F.lit(1)).over(so_far),
+        "n": F.count(F.lit(1)).over(every),
+        "before": F.sum("gtv").over(so_far).cast("decimal(24,2)"),
+        "total": F.sum("gtv").over(every).cast("decimal(24,2)"),
+    })
+    count = lambda c: c.cast("decimal(6,0)")
+    k, n = F.col("k"), F.col("n")
+    stray = F.abs(F.col("before") * count(n) - F.col("total") * count(k))
+    change = F.max(F.struct(stray.alias("stray"), (-k).alias("first"), "k", "n", "before", "total", "month_start")).alias("change")
+    found = series.where(k < n).groupBy("user_key").agg(change).select("user_key", "change.*")
+    after = F.col("total") - F.col("before")
+    jumped = after * count(k) >= F.col("before") * count((n - k) * ratio)
+    return found.where((k >= steady) & (n - k <= recent) & jumped).select(
+        "user_key",
+        F.add_months("month_start", 1).alias("jump_month"),
+        (F.col("before").cast("double") / k).alias("mean_before"),
+        (after.cast("double") / (n - k)).alias("mean_after"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agentlend.functions.columns import run_month
 from agentlend.operators import offers as of
-from agentlend.operators.limits import approved_limits
+from agentlend.operators.limits import approved_limits, within_budget
 from agentlend.plans.eligibility import screened_agents
 from agentlend.policy import DEFAULT_AS_OF, DEFAULT_OFFER_DATE, OfferTerms
 from agentlend.sources import versioned
@@ -139,6 +139,32 @@ def preapproval_end_to_end(
     return records
 
 
+def budgeted_offer_run(
+    book: LoanBook,
+    extract: DataFrame,
+    approved: DataFrame,
+    offers: DataFrame,
+    as_of: date,
+    offer_date: date,
+    run_ts: datetime,
+    review_dir: str,
+    budget: float | None = None,
+    terms: OfferTerms = OfferTerms(),
+) -> DataFrame:
+    """Offer credit to the screened agents with the highest sales until a budget is spent.
+
+    Without ``budget`` half of what all screened agents could get is spent.  The funded agents' offer records are
+    written to ``review_dir``.
+    """
+    screened = screened_agents(book, extract, as_of, review_dir=review_dir)
+    limits = approved_limits(screened, approved, offers, terms, keep=["gtv_avg"])
+    funded = within_budget(limits, budget, f"{review_dir}/scratch").select(
+        "user_key", "urn", "branch_code", "gtv_avg", "max_amount_approved", "min_amount_approved", "committed"
+    )
+    stage_export(of.offer_records(funded, offer_date, run_ts, terms), f"{review_dir}/offer_records")
+    return funded
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
@@ -211,3 +237,17 @@ def preapproval_end_to_end_job(spark: SparkSession, tables: str) -> DataFrame:
         review_dir=run_folder(spark, "preapproval_end_to_end"),
         offers_table=table_location(spark, "preapproved_offers", tables),
     )
+
+
+def budgeted_offer_run_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Agents funded with half of what all agents screened as of 2023-10-24 could get, highest sales first."""
+    return budgeted_offer_run(
+        LoanBook.read(spark, tables),
+        read_table(spark, tables, BUREAU),
+        read_table(spark, tables, LIMITS),
+        read_table(spark, tables, OFFERS),
+        DEFAULT_AS_OF,
+        DEFAULT_OFFER_DATE,
+        DEFAULT_RUN_TS,
+        run_folder(spark, "budgeted_offer_run"),
+    )
