@@ -15,6 +15,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from agentlend.llm.text_hash import word_hashes
 # A page may leave out </head>, so what a head can hold is skipped element by element, never the head as a whole.
 # Self-closed elements hold nothing.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<(?:script|style|title|iframe|svg)(?![\w:-])[^>]*+(?<=/)>"
     r"|<title(?![\w:-])[^>]*+>.*?(?:</title\s*>|(?=</head\s*>)|\Z)"
     r"|<(script|style|noscript|template|textarea|iframe|svg|select)(?![\w:-])[^>]*+>(?:.*?</\1\s*>|.*?(?=</head\s*>)|.*)"
@@ -47,15 +48,58 @@ INPUTS = PATH + WORDS + 3
 HIDDEN = 24
 
 
-def blocks(page: str) -> tuple[list[str], list[str]]:
-    """The page's text blocks in order, and the tag path of each."""
-    texts, paths, stack, parts, at = [], [], [], [], 0
+@lru_cache(maxsize=50_000)
+def _element(element: str) -> np.ndarray:
+    """The hashed tag and names of one element."""
+    out = np.zeros(PATH // 2, np.float32)
+    tag, *names = re.split(r"[\s_-]+", element)
+    for token in (tag, *("." + n for n in names if n)):
+        code = zlib.crc32(token.encode())
+        out[code % len(out)] += 1 if code >> 16 & 1 else -1
+        out[(code >> 8) % len(out)] += 1 if code >> 17 & 1 else -1
+    return out
+
+
+class _Path:
+    """The open elements of a page: for each its name, its own hashes, and their sum from the root."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, np.ndarray, np.ndarray]] = []
+        self.places: dict[str, list[int]] = {}  # where each name is open
+        self.vector: np.ndarray | None = None
+
+    def enter(self, name: str, names: str) -> None:
+        own = _element(f"{name} {names}".rstrip())
+        self.places.setdefault(name, []).append(len(self.stack))
+        self.stack.append((name, own, own + self.stack[-1][2] if self.stack else own))
+        self.vector = None
+
+    def leave(self, name: str, innermost: bool = False) -> None:
+        """Close the last open element of that name and all in it; with ``innermost`` only if it holds no other."""
+        places = self.places.get(name)
+        if places and (not innermost or places[-1] == len(self.stack) - 1):
+            last = places[-1]
+            while len(self.stack) > last:
+                self.places[self.stack.pop()[0]].pop()
+            self.vector = None
+
+    def features(self) -> np.ndarray:
+        """Elements and names of the whole path in the first half, of its two innermost elements in the second."""
+        if self.vector is None:
+            inner = [own for _, own, _ in self.stack[-2:]] or [_element("")]
+            self.vector = np.clip(np.concatenate([self.stack[-1][2] if self.stack else inner[0], sum(inner)]), -2, 2)
+        return self.vector
+
+
+def blocks(page: str) -> tuple[list[str], list[np.ndarray]]:
+    """The page's text blocks in order, and the features of each one's tag path."""
+    texts, paths, path, parts, at = [], [], _Path(), [], 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             texts.append(text)
-            paths.append("/".join(stack))
+            paths.append(path.features())
         parts.clear()
 
     for m in _TOKEN.finditer(page):
@@ -69,43 +113,22 @@ def blocks(page: str) -> tuple[list[str], list[str]]:
                 parts.append(" ")
             continue
         close()
-        own = [i for i in range(len(stack) - 1, -1, -1) if stack[i].split(" ", 1)[0] == name][:1]
         if m[2]:
-            if own:
-                del stack[own[0] :]
+            path.leave(name)
         elif name not in _VOID:
-            if name in _ONE_LEVEL and own and own[0] == len(stack) - 1:
-                stack.pop()  # the next paragraph, item or cell ends the one before
-            names = " ".join("".join(n) for n in _NAMES.findall(m[4])).lower() if m[4] else ""
-            stack.append(f"{name} {names}".rstrip())
+            if name in _ONE_LEVEL:
+                path.leave(name, innermost=True)  # the next paragraph, item or cell ends the one before
+            path.enter(name, " ".join("".join(n) for n in _NAMES.findall(m[4])).lower() if m[4] else "")
     parts.append(page[at:])
     close()
     return texts, paths
 
 
-def _path_vector(path: str) -> np.ndarray:
-    """Hashed elements and names: of the whole path in the first half, of its two innermost elements in the second."""
-    out = np.zeros((2, PATH // 2), np.float32)
-    elements = path.split("/")
-    for i, element in enumerate(elements):
-        tag, *names = re.split(r"[\s_-]+", element)
-        for token in (tag, *("." + n for n in names if n)):
-            code = zlib.crc32(token.encode())
-            for half in (0, 1) if i >= len(elements) - 2 else (0,):
-                out[half, code % out.shape[1]] += 1 if code >> 16 & 1 else -1
-                out[half, (code >> 8) % out.shape[1]] += 1 if code >> 17 & 1 else -1
-    return np.clip(out.ravel(), -2, 2)
-
-
-def _vectors(texts: list[str], paths: list[str], known: dict[str, np.ndarray]) -> np.ndarray:
+def _vectors(texts: list[str], paths: list[np.ndarray]) -> np.ndarray:
     """Input rows of the network, one per block."""
     out = np.zeros((len(texts), INPUTS), np.float32)
-    for i, path in enumerate(paths):
-        if path not in known:
-            if len(known) > 50_000:
-                known.clear()
-            known[path] = _path_vector(path)
-        out[i, :PATH] = known[path]
+    if paths:
+        out[:, :PATH] = paths
     for first, words, bounds in word_hashes(pa.array(texts, pa.large_string()), lower=True):
         n = len(bounds) - 1
         sizes = np.diff(bounds)
@@ -122,8 +145,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _run(x: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-    """One LSTM over (steps, batch, inputs): the outputs, and what the backward pass needs."""
+def _run(x: np.ndarray, w: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+    """One LSTM over (steps, batch, inputs): the outputs, and when learning what the backward pass needs."""
     fixed = x @ w[:INPUTS]
     h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
     out, kept = np.empty((len(x), x.shape[1], HIDDEN), np.float32), []
@@ -135,7 +158,8 @@ def _run(x: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
         c = f * c + i * new
         h = o * np.tanh(c)
         out[t] = h
-        kept.append((i, f, o, new, before, c, last))
+        if learning:
+            kept.append((i, f, o, new, before, c, last))
     return out, kept
 
 
@@ -183,12 +207,11 @@ def _labelled(pages: list[np.ndarray], weights: Weights) -> list[np.ndarray]:
 def train(pages: int = 1200, epochs: int = 6, seed: int = 1) -> Weights:
     """Fit the network with Adam on composed pages."""
     random = np.random.default_rng(seed)
-    known: dict[str, np.ndarray] = {}
     data = []
     for _ in range(pages):
         page, labels = compose(random)
         texts, paths = blocks(page)
-        data.append((_vectors(texts, paths, known), np.array([labels[t] for t in texts], np.float32)))
+        data.append((_vectors(texts, paths), np.array([labels[t] for t in texts], np.float32)))
     shapes = [(INPUTS + HIDDEN, 4 * HIDDEN)] * 2 + [(2 * HIDDEN + 1,)]
     w = [(random.normal(size=s) * 0.1).astype(np.float32) for s in shapes]
     m, v, step = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w], 0
@@ -201,8 +224,8 @@ def train(pages: int = 1200, epochs: int = 6, seed: int = 1) -> Weights:
             for i, (_, label) in enumerate(chosen):
                 y[: len(label), i] = label
             turned = _reversed(x, real)
-            ahead, kept_ahead = _run(x, w[0])
-            back, kept_back = _run(turned, w[1])
+            ahead, kept_ahead = _run(x, w[0], learning=True)
+            back, kept_back = _run(turned, w[1], learning=True)
             both = np.concatenate([ahead, _reversed(back, real)], axis=2)
             error = np.where(real, _sigmoid(both @ w[2][:-1] + w[2][-1]) - y, 0) / real.sum()
             spread = error[..., None] * w[2][:-1]
@@ -284,12 +307,11 @@ def main_text(pages: DataFrame, weights: Weights | None = None, page_id: str = "
     weights = train() if weights is None else weights
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 found = [blocks(p or "") for p in part.column("page").to_pylist()]
-                rows = _vectors([t for f in found for t in f[0]], [p for f in found for p in f[1]], known)
+                rows = _vectors([t for f in found for t in f[0]], [p for f in found for p in f[1]])
                 ends = np.cumsum([0, *(len(f[0]) for f in found)])
                 texts = [""] * len(found)
                 # Pages of like length go through the network together.

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agentlend.llm.spans import listing, with_spans
+from agentlend.llm.spans import BLOCK, listing, with_spans
 from agentlend.llm.storage import stored
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -47,6 +47,8 @@ GIVEN_NAMES = (
 PERSONAL_CUES = "phone|tel|call|mobile|fax|mail|contact|account|iban|card|ssn|passport|customer|patient|name|address|born"
 OTHER_CUES = "version|release|isbn|issn|page|figure|table|build|invoice|order|item|model|part no|section|chapter"
 
+#: Code points in a block of text that is cut at once.
+TEXT_BLOCK = 4096
 LABELERS = ("shape", "gazetteer", "context", "contact")
 VOTES = (-1, 0, 1)
 FEATURES = ("long", "grouped", "cued", "listed", "glued")
@@ -222,29 +224,47 @@ def pii_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     )
 
 
+def _between(begin: Column, end: Column) -> Column:
+    """The text from ``begin`` to ``end`` as parts of its blocks, so that no cut counts from the text's start."""
+
+    def part(block: Column) -> Column:
+        skipped = F.greatest(begin - block * TEXT_BLOCK, F.lit(0))
+        return F.substring(F.get("blocks", block), skipped + 1, F.least(end - block * TEXT_BLOCK, F.lit(TEXT_BLOCK)) - skipped)
+
+    covered = F.sequence(F.floor(begin / TEXT_BLOCK).cast("int"), F.floor((end - 1) / TEXT_BLOCK).cast("int"))
+    return F.when(end > begin, F.transform(covered, part)).otherwise(F.array().cast("array<string>"))
+
+
 def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
     """The documents with every span of personal data replaced by its kind in angle brackets.
 
     Where spans overlap, all they cover is removed.  A column named ``length`` gets the new text's length.
     """
-    candidates = with_candidates(docs, text)
-    model = fit(stored(candidates.select("candidates"), "pii-candidates"))
-    spans = F.sort_array(F.transform(F.concat("exact", "more"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    step = lambda acc, s: F.when(
-        s["start"] >= acc["at"],
-        F.struct(
-            s["end"].alias("at"),
-            F.concat(acc["done"], F.substring("t", acc["at"] + 1, s["start"] - acc["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("done"),
-        ),
-    ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["done"].alias("done")))
-    clean = F.when(F.size("sorted") == 0, F.col(f"doc.`{text}`")).otherwise(
-        F.aggregate("sorted", F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), step,
-                    lambda acc: F.concat(acc["done"], F.substring("t", acc["at"] + 1, F.length("t"))))
-    )
-    df = found(candidates, model).withColumn("sorted", spans).withColumn("clean", clean)
+    candidates = stored(with_candidates(docs, text), "pii-candidates")
+    spans = F.transform(F.concat("exact", "more"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    df = found(candidates, fit(candidates)).withColumn("sorted", F.sort_array(spans))
+    # Up to where the spans before each one reach: the furthest end in its own run of spans and in the runs before.
+    df = df.withColumn("ends", F.transform("sorted", lambda s: s["end"]))
+    runs = F.sequence(F.lit(0), F.floor((F.size("ends") - 1) / BLOCK).cast("int"))
+    df = df.withColumns({
+        "reach": F.when(F.size("ends") > 0, F.transform(runs, lambda r: F.array_max(F.slice("ends", r * BLOCK + 1, F.lit(BLOCK))))),
+        "blocks": F.when(F.size("ends") > 0, F.regexp_extract_all("t", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))),
+    })
+
+    def placed(span: Column, i: Column) -> Column:
+        run = F.floor(i / BLOCK).cast("int")
+        own = F.array_max(F.slice("ends", run * BLOCK + 1, i - run * BLOCK))
+        return F.struct(span.alias("span"), F.greatest(own, F.array_max(F.slice("reach", F.lit(1), run)), F.lit(0)).alias("at"))
+
+    df = df.withColumn("placed", F.filter(F.transform("sorted", placed), lambda p: p["span"]["start"] >= p["at"]))
+    pieces = F.flatten(F.transform("placed", lambda p: F.concat(
+        _between(p["at"], p["span"]["start"]), F.array(F.concat(F.lit("<"), F.upper(p["span"]["kind"]), F.lit(">")))
+    )))
+    clean = F.array_join(F.concat(pieces, _between(F.array_max("reach"), F.length("t"))), "")
+    df = df.withColumn("clean", F.when(F.size("ends") > 0, clean).otherwise(F.col(f"doc.`{text}`")))
     new = {text: F.col("clean")}
     if length in docs.columns:
-        new[length] = F.when(F.size("sorted") == 0, F.col(f"doc.`{length}`")).otherwise(
+        new[length] = F.when(F.size("ends") == 0, F.col(f"doc.`{length}`")).otherwise(
             F.length("clean").cast(docs.schema[length].dataType)
         )
     return df.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
