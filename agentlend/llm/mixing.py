@@ -105,6 +105,7 @@ def mixing_report(docs: DataFrame, doc_id: str = "doc_id", source: str = "source
     """Every document with its words, its source's words and target, and the words the mix takes from it.
 
     A NULL text has no words; a NULL source is a source of its own.  The same rows give the same mix.
+    Rows equal in id and text are taken alike, so a source made up of few distinct rows may miss its target.
     """
     sizes = stored(_sized(docs, doc_id, source, text), "mix-sizes")
     totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-totals")

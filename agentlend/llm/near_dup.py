@@ -225,24 +225,23 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Rows that share an id, or have none, are judged one by one; of those with equal id and shingles one stays.
     """
-    own = F.col(f"`{doc_id}`").cast("long")
-    counts = docs.select(own.alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
-    if not counts.where("rows > 1 OR id IS NULL").isEmpty():
-        return _without_near_rows(docs, own, text, size)
-    dropped = near_duplicates(docs, doc_id, text, size).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(f"`{doc_id}`") == F.col("_dropped"), "left_anti")
-
-
-def _without_near_rows(docs: DataFrame, own: Column, text: str, size: int) -> DataFrame:
-    """The same by numbers given to the rows in the order of their ids."""
-    salted = docs.withColumns({"_id": own, "_salt": F.xxhash64(F.monotonically_increasing_id())})
-    order = [F.col("_id").asc_nulls_last(), F.col("_salt").asc()]  # the salt spreads an id that very many rows share
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{doc_id}`").cast("long").alias("id"))
+    if not rows.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 OR id IS NULL").isEmpty():
+        return _without_near_rows(rows, text, size)
+    dropped = near_duplicates(docs, doc_id, text, size).where("NOT kept").select("doc_id")
+    return rows.join(dropped, F.col("id") == F.col("doc_id"), "left_anti").select("doc.*")
+
+
+def _without_near_rows(docs: DataFrame, text: str, size: int) -> DataFrame:
+    """The same by numbers given to the rows (doc, id) in the order of their ids."""
+    salted = docs.withColumn("salt", F.xxhash64(F.monotonically_increasing_id()))
+    order = [F.col("id").asc_nulls_last(), F.col("salt").asc()]  # the salt spreads an id that very many rows share
     ordered = salted.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()).drop("_salt"), "near-rows")
-    found = near_duplicates(rows, "_row", text, size)
+    rows = stored(ordered.withColumn("row", F.monotonically_increasing_id()).drop("salt"), "near-rows")
+    found = near_duplicates(rows.select("row", F.col(f"doc.`{text}`").alias("text")), "row", "text", size)
     # Texts without words link with nothing, so their repeats are found by id.
-    blank = found.where("n_shingles = 0").select(F.col("doc_id").alias("_row")).join(rows.select("_row", "_id"), "_row").where("_id IS NOT NULL")
-    first = blank.groupBy("_id").agg(F.min("_row").alias("_first"))
-    again = blank.join(first, F.col("_row") == F.col("_first"), "left_anti").select("_row")
-    dropped = found.where("NOT kept").select(F.col("doc_id").alias("_row")).union(again)
-    return rows.join(dropped, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    blank = found.where("n_shingles = 0").select(F.col("doc_id").alias("row")).join(rows.select("row", "id"), "row").where("id IS NOT NULL")
+    first = blank.groupBy("id").agg(F.min("row").alias("first"))
+    again = blank.join(first, F.col("row") == F.col("first"), "left_anti").select("row")
+    dropped = found.where("NOT kept").select(F.col("doc_id").alias("row")).union(again)
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

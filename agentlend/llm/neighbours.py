@@ -6,7 +6,8 @@ double precision, and the best of all curves are merged.  Windows are a fixed sh
 does not fall as tables grow.
 
 Equal vectors form one class, searched once; a class keeps its smallest ids, which are all that a result can name.
-Vectors that are NULL, zero, or hold NULL or non-finite components take no part.
+Vectors that are NULL, zero, or hold NULL or non-finite components take no part, nor do those of another length
+than most.
 """
 
 from __future__ import annotations
@@ -108,7 +109,9 @@ def nearest(vectors: DataFrame, queries: str, k: int = 5, vec_id: str = "vec_id"
     rows = vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), F.col(f"`{embedding}`").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    rows = rows.select("vec_id", "vector", F.expr(queries).alias("asks"))
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.desc("length"))
+    usual = lengths.first()
+    rows = rows.where(F.size("vector") == (usual.length if usual else 0)).select("vec_id", "vector", F.expr(queries).alias("asks"))
     # The window keeps the smallest ids of a vector before it shuffles them, however many rows share it.
     ranked = rows.withColumn("at", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).where(F.col("at") <= k + 1)
     classes = ranked.groupBy("vector").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("ids"))

@@ -1,8 +1,9 @@
 """Find secrets in text and tell live-looking ones from copied examples by who holds them.
 
 Candidates are matches of credential patterns.  Their values are hashed and counted over the whole
-corpus by distinct repository and distinct owner.  A value that many owners hold, or that one owner
-holds in very many repositories, is an example from documentation or a shared template; others look live.
+corpus by distinct repository and distinct owner.  A value that many owners hold, or that one owner holds in
+very many repositories and a good part of its own, is an example from documentation or a shared template; others
+look live.
 
 Matches of the base kinds (assign, access, hex) are always reported.  Those of provider formats
 are reported when they look live.  A NULL text counts as empty; NULL owners count as one owner.
@@ -34,8 +35,10 @@ PROVIDERS = {
 KINDS = (*BASE, *PROVIDERS)
 #: A value held by at least so many owners is an example.
 EXAMPLE_OWNERS = 3
-#: So is one in at least so many repositories, whoever owns them: far more than a team shares a credential between.
+#: So is one that a single owner holds in at least so many repositories, far more than a team shares a credential
+#: between, if these are at least this share of all it has.
 EXAMPLE_REPOSITORIES = 100
+EXAMPLE_SHARE = 0.05
 
 
 def _secret(kind: str, value: Column) -> Column:
@@ -70,27 +73,31 @@ def candidates(docs: DataFrame, doc_id: str, repository: str, owner: str, text:
     return df.select("row", "doc_id", "repository", "owner", F.sort_array(F.concat(*[described(k) for k in KINDS])).alias("spans"))
 
 
-def ownership(found: DataFrame) -> DataFrame:
-    """Distinct repositories and owners of each secret hash; copies are merged before they are counted."""
+def ownership(found: DataFrame, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
+    """Distinct repositories and owners of each secret hash; copies are merged before they are counted.
+
+    ``share``: of its owner's repositories, the greatest part that a value in ``example_repositories`` or more holds.
+    """
     held = found.select(F.explode("spans.secret").alias("secret"), "repository", "owner").distinct()
-    return (
-        held.groupBy("secret", "owner")
-        .agg(F.count(F.lit(1)).alias("repositories"))
-        .groupBy("secret")
-        .agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
-    )
+    by_owner = held.groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+    spread = by_owner.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    owned = found.select("owner", "repository").distinct().groupBy(F.col("owner").alias("of")).agg(F.count(F.lit(1)).alias("owned"))
+    wide = by_owner.where(F.col("repositories") >= example_repositories).join(owned, F.col("owner").eqNullSafe(F.col("of")))
+    shares = wide.groupBy("secret").agg(F.max(F.col("repositories") / F.col("owned")).alias("share"))
+    return spread.join(shares, "secret", "left")
 
 
 def secret_report(
-    docs: DataFrame, doc_id: str = "doc_id", repository: str = "doc_id", owner: str = "source", text: str = "text"
+    docs: DataFrame, doc_id: str = "doc_id", repository: str = "doc_id", owner: str = "source", text: str = "text",
+    example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES, example_share: float = EXAMPLE_SHARE,
 ) -> DataFrame:
     """Positions of secrets in every document, with how many look live and how many are examples."""
     found = stored(candidates(docs, doc_id, repository, owner, text), "secret-candidates")
-    spread = ownership(found)
+    spread = ownership(found, example_repositories)
     judged = (
         found.select("row", F.explode("spans").alias("s"))
         .join(spread.withColumnRenamed("secret", "of"), F.col("s.secret") == F.col("of"))
-        .withColumn("example", (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES))
+        .withColumn("example", (F.col("owners") >= example_owners) | F.coalesce(F.col("share") >= example_share, F.lit(False)))
         .where((F.col("s.order") < len(BASE)) | ~F.col("example"))
         .groupBy("row")
         .agg(

@@ -5,7 +5,7 @@ decoding its first bytes as a record header, and owns the records that start ins
 the last of which it reads to its end beyond the range.
 
 Of records with equal payloads of at least ``SHARED_BYTES`` bytes, the one with the smallest id holds the
-payload; the others are written as revisits of it.
+payload; the others are written as revisits of it.  Rows that repeat the smallest id all hold it.
 """
 
 from __future__ import annotations
