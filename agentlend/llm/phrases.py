@@ -5,10 +5,10 @@ empty prefix counts single words, so its total is the length of the corpus, and
 entry of one stripe.  Tasks build stripes of their own texts; these merge entry by entry.  A merged stripe is
 kept as rows, so even that of a very common word never has to fit into one task.
 
-A phrase cannot be frequent unless its words and pairs of words are.  A first pass over the texts counts these
-by hash and sets one bit for each frequent hash in a bitmap of fixed size.  The second pass counts only phrases
-that the bitmap allows.  Hashes that share a bit, or a corpus that sets very many, let more phrases through to be
-counted exactly; none is lost.
+A phrase cannot be frequent unless its words and pairs of words are.  So passes over the texts first count words
+by hash, then pairs of frequent words, then longer phrases of frequent pairs, and set one bit for each frequent hash
+in a bitmap of fixed size.  The last pass builds stripes of what the bitmap allows.  Hashes that share a bit, or a
+corpus that sets very many, let more phrases through to be counted exactly; none is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from agentlend.llm.storage import stored
 from agentlend.llm.text_hash import mixed, run_hashes
 
 LONGEST = 4
+#: Sizes of the phrases that are counted by hash in one pass.
+PASSES = ((1,), (2,), (3, 4))
 LEAST = 30
 HELD = 80  # percent of a phrase's count that a longer phrase around it needs to replace it
 BITS = 1 << 26
@@ -43,6 +45,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cells = hashes & np.uint64(BITS - 1)
+    return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class Words:
     """The words of a run of texts in one language: where they lie, their hashes, and which share a piece."""
 
@@ -60,7 +67,7 @@ class Words:
         seed = np.uint64(int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little"))
         self.hashes = mixed(run_hashes(self.chars, self.starts, self.ends) ^ seed)
 
-    def phrases(self, size: int, words: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all runs of ``size`` words within a piece."""
         at = np.arange(max(0, len(self.hashes) - size + 1))
         if size > 1:
@@ -70,6 +77,18 @@ class Words:
             out = mixed(out * np.uint64(3) + self.hashes[at + i])
         return at, out
 
+    def promising(self, size: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those whose words (of pairs) or pairs (of longer ones) all have their bit set."""
+        at, hashes = self.phrases(size)
+        if size == 1:
+            return at, hashes
+        part = min(2, size - 1)
+        places, parts = self.phrases(part)
+        good = np.zeros(len(self.hashes), bool)
+        good[places] = _is_set(bits, parts)
+        kept = np.logical_and.reduce([good[at + i] for i in range(size - part + 1)])
+        return at[kept], hashes[kept]
+
     def text(self, first: int, size: int) -> list[bytes]:
         return self.chars[self.starts[first] : self.ends[first + size - 1]].tobytes().split()
 
@@ -96,8 +115,9 @@ def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, _SLICE) for first in range(0, batch.num_rows, _SLICE))
 
 
-def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit per cell of the hash space: whether a word or pair of words of that cell occurs ``least`` times."""
+def _frequent(texts: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, least: int) -> np.ndarray:
+    """``bits`` with those of all phrases of ``sizes`` that occur ``least`` times."""
+    known = texts.sparkSession.sparkContext.broadcast(bits)
 
     def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
         distinct, n = np.unique(np.concatenate(hashes), return_counts=True)
@@ -107,7 +127,7 @@ def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
         hashes: list[np.ndarray] = []
         for batch in batches:
             for _, words in _runs(batch):
-                hashes += [words.phrases(size)[1] for size in (1, 2)]
+                hashes += [words.promising(size, known.value)[1] for size in sizes]
                 if sum(map(len, hashes)) > _HASHES:
                     yield from _small(counted(hashes))
                     hashes = []
@@ -121,19 +141,18 @@ def _bitmap(texts: DataFrame, least: int) -> np.ndarray:
         .groupBy(F.bitmap_bucket_number(cell).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
     )
-    out = np.zeros((BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    out = bits.reshape(-1, _BITMAP_BITS // 8).copy()
     for row in parts.collect():  # 2048 rows of 4 kB at most
-        out[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+        out[row.part - 1] |= np.frombuffer(row.bits, np.uint8)
     return out.ravel()
 
 
 def _stripes(texts: DataFrame, least: int) -> DataFrame:
     """Rows (lang, prefix, next, n) of the merged stripes.  In the empty prefix's, a NULL stands for all rare words."""
-    bits = texts.sparkSession.sparkContext.broadcast(_bitmap(texts, least))
-
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        cells = hashes & np.uint64(BITS - 1)
-        return (bits.value[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    found = np.zeros(BITS // 8, np.uint8)
+    for sizes in PASSES:
+        found = _frequent(texts, sizes, found, least)
+    bits = texts.sparkSession.sparkContext.broadcast(found)
 
     def handed_on(stripes: dict) -> pa.RecordBatch:
         nexts = [list(s) for s in stripes.values()]
@@ -149,15 +168,11 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
         entries = 0
         for batch in batches:
             for lang, words in _runs(batch):
-                single = frequent(words.hashes)
-                pair = np.zeros(len(single) + LONGEST, bool)
-                at, hashes = words.phrases(2)
-                pair[at] = frequent(hashes)
                 rare = stripes.setdefault((lang, b""), {})
-                rare[None] = rare.get(None, 0) + int((~single).sum())
+                rare[None] = rare.get(None, 0) + int((~_is_set(bits.value, words.hashes)).sum())
                 for size in range(1, LONGEST + 1):
-                    at, hashes = words.phrases(size)
-                    allowed = single[at] if size == 1 else np.logical_and.reduce([pair[at + i] for i in range(size - 1)])
+                    at, hashes = words.promising(size, bits.value)
+                    allowed = _is_set(bits.value, hashes)
                     _, first, n = np.unique(hashes[allowed], return_index=True, return_counts=True)
                     for i, times in zip(at[allowed][first].tolist(), n.tolist(), strict=True):
                         *prefix, following = words.text(i, size)
