@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 LENGTH = 2048
 OPEN = 256
-_CACHED_WORDS = 500_000  # in each of two generations
-_PORTION_BYTES = 1 << 23
+_CACHED_WORDS = 200_000  # in each of two generations
+_PORTION_BYTES = 1 << 21
 _END = bytes(4)
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
