@@ -42,8 +42,10 @@ def delimited_scan(spark: SparkSession, path: str, columns: Mapping[str, str], s
 
     The file is read without a schema so fields bind by header name; binding a
     partial schema would bind by position and silently read the wrong fields.
+    All files of a folder must order their fields alike; one that does not stops
+    the read.  Scan such files one by one and join the results by name.
     """
-    options = {"header": True, "sep": sep, "inferSchema": False, "escape": '"', "multiLine": line_breaks}
+    options = {"header": True, "sep": sep, "inferSchema": False, "enforceSchema": False, "escape": '"', "multiLine": line_breaks}
     raw = spark.read.options(**options).csv(path)
     return select_by_name(raw, columns)
 

@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from agentlend.operators import bureau as bu
+from agentlend.operators.loans import dpd_bucket_migration
 from agentlend.operators.offers import offer_records
 from agentlend.plans.offers import offer_upsert
 from agentlend.sources import versioned
@@ -152,3 +153,21 @@ def test_month_sliced_offers_table_equals_a_whole_table_merge(spark, sf001, scra
         got = offer_upsert(spark, root, batch, ts, seed=seed)
         whole = merge_offers(whole, batch)
         assert rows_of(got.collect()) == rows_of(whole.collect())
+
+
+def test_a_folder_whose_files_order_fields_differently_stops_the_read(spark, scratch):
+    for name, text in (("a", "x|y\n1|2\n"), ("b", "y|x\n4|3\n")):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    fields = {"x": "x", "y": "y"}
+    with pytest.raises(Exception, match="(?i)header"):
+        delimited_scan(spark, scratch, fields).collect()
+    parts = [delimited_scan(spark, f"{scratch}/{name}.csv", fields) for name in "ab"]
+    assert sorted(map(tuple, parts[0].unionByName(parts[1]).collect())) == [("1", "2"), ("3", "4")]
+
+
+def test_snapshot_rows_without_a_date_do_not_stop_the_migration_matrix(spark):
+    days = [date(2023, 8, 31), None, date(2023, 9, 30)]
+    rows = [(day, "A1", 0 if i < 2 else 40) for i, day in enumerate(days)]
+    got = dpd_bucket_migration(spark.createDataFrame(rows, "snapshot_date date, account_no string, overdue_days bigint")).collect()
+    assert [tuple(r) for r in got] == [(days[0], "current", "31-60", 1, 1.0)]
