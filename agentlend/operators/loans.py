@@ -304,18 +304,13 @@ def snapshot_status_profile(snapshots: DataFrame) -> DataFrame:
 def snapshot_duplicates(snapshots: DataFrame) -> DataFrame:
     """Accounts with more than one row in a snapshot, and whether the copies are identical.
 
-    Repeated keys are found from (date, account) counts alone, which shrink
-    before the exchange; only the rows of those few keys are then joined back
-    (a small, broadcastable side) and compared on every column, NULLs equal.
+    Copies are identical when the least and the greatest row, compared column by column, are equal, NULLs included.
     """
-    keys = ["snapshot_date", "account_no"]
-    repeated = (
-        snapshots.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    row = F.struct(*snapshots.columns)
+    per_key = snapshots.groupBy("snapshot_date", "account_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(row).eqNullSafe(F.max(row)).alias("identical")
     )
-    rows = snapshots.join(repeated.select(*keys), keys, "left_semi")
-    variants = rows.groupBy(*snapshots.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_key = variants.groupBy(*keys).agg(F.count(F.lit(1)).alias("variants"))
-    return repeated.join(per_key, keys).select(*keys, "copies", (F.col("variants") == 1).alias("identical"))
+    return per_key.where(F.col("copies") > 1)
 
 
 def loan_closure_gaps(accounts: DataFrame, as_of: date) -> DataFrame:
@@ -404,14 +399,10 @@ def heavy_customers(snapshots: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Customers (NULL urn as its own value) holding at least ``min_share`` of the latest snapshot's rows.
 
     Counts are exact: the grouped counts shrink to one row per customer before
-    the exchange, and only the few heavy rows survive the share filter.
+    the exchange, and only the few heavy rows survive the share filter.  The
+    latest date is fetched first, so only its rows are read.
     """
-    latest = (
-        snapshots.groupBy("snapshot_date")
-        .agg(F.count(F.lit(1)).alias("_total"))
-        .orderBy(F.col("snapshot_date").desc())
-        .limit(1)
-    )
-    rows = snapshots.select("snapshot_date", "urn").join(latest, "snapshot_date")
-    counts = rows.groupBy("urn").agg(F.count(F.lit(1)).alias("rows"), F.max("_total").alias("_total"))
-    return counts.where(F.col("rows") >= F.col("_total") * F.lit(min_share)).select("urn", "rows")
+    latest = snapshots.agg(F.max("snapshot_date")).first()[0]
+    rows = snapshots.where(F.col("snapshot_date") == F.lit(latest))
+    counts = rows.groupBy("urn").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col("rows") >= F.lit(rows.count() * min_share))

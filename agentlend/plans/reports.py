@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlend.functions.columns import gtv_average
-from agentlend.functions.periods import period_rows
+from agentlend.functions.periods import month_labels_for, period_rows
 from agentlend.operators import identity, loans, sales
 from agentlend.operators.roster import agent_roster, agent_vintage
 from agentlend.policy import DEFAULT_AS_OF, EligibilityPolicy
@@ -38,7 +38,9 @@ def monthly_gtv_job(spark: SparkSession, tables: str) -> DataFrame:
 def gtv_qualified_agents(agents: DataFrame, txns: DataFrame, as_of, policy: EligibilityPolicy = EligibilityPolicy()):
     """Roster agents with three months' vintage and a three-month sales average at the threshold."""
     roster = agent_roster(agents, as_of, policy)
-    gtv = sales.monthly_gtv(txns, as_of, policy.gtv_months)
+    # An agent without sales in these months stays below the threshold, so no other month is read.
+    recent = txns.where(F.col("year_date").isin(*month_labels_for(as_of, policy.gtv_months)))
+    gtv = sales.monthly_gtv(recent, as_of, policy.gtv_months)
     cols = [f"gtv_m{i}" for i in reversed(range(policy.gtv_months))]
     days = F.datediff(F.lit(as_of), F.col("onboard_date")) / F.lit(policy.days_per_month)
     return (
