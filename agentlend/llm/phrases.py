@@ -7,7 +7,7 @@ kept as rows, so even that of a very common word never has to fit into one task.
 
 A phrase cannot be frequent unless its words and pairs of words are.  So passes over the texts first count words
 by hash, then pairs of frequent words, then longer phrases of frequent pairs, and set one bit for each frequent hash
-in a bitmap of fixed size.  The last pass builds stripes of what the bitmap allows.  Hashes that share a bit, or a
+in a bitmap of fixed size.  These counts travel as four bytes each, in lists of hashes that begin alike.  The last pass builds stripes of what the bitmap allows.  Hashes that share a bit, or a
 corpus that sets very many, let more phrases through to be counted exactly; none is lost.
 """
 
@@ -31,9 +31,11 @@ PASSES = ((1,), (2,), (3, 4))
 LEAST = 30
 HELD = 80  # percent of a phrase's count that a longer phrase around it needs to replace it
 BITS = 1 << 26
-_BITMAP_BITS = 1 << 15  # bits in one value of Spark's bitmap functions
+_PARTS = 1 << 16  # the first 16 bits of a hash choose the list it travels in
+_MOST = 255  # counts by hash stop here, which tells frequent from rare all the same
 _CHUNK_BYTES = 1 << 20
 _HASHES = 1 << 20  # hashes that a task gathers before it counts them
+_COUNTS = 1 << 21  # distinct hashes that a task counts before it hands them on
 _ENTRIES = 100_000  # stripe entries that a task gathers before it hands them on
 _SLICE = 1 << 15
 #: What each byte is: 0 part of a word, 1 blank, 2 the end of a piece, which no phrase crosses.
@@ -46,7 +48,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cells = hashes & np.uint64(BITS - 1)
+    cells = hashes // np.uint64((1 << 64) // BITS)
     return (bits[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -115,35 +117,71 @@ def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, _SLICE) for first in range(0, batch.num_rows, _SLICE))
 
 
+def _summed(counts: list[np.ndarray]) -> np.ndarray:
+    """One count for each hash, in order.  A count is a number: 40 bits of the hash, then 8 of how often it occurs."""
+    every = np.sort(np.concatenate(counts))
+    if not len(every):
+        return every
+    hashes = every >> 8
+    first = np.flatnonzero(np.diff(hashes, prepend=-1))
+    return hashes[first] << 8 | np.minimum(np.add.reduceat(every & _MOST, first), _MOST)
+
+
+def _lists(counts: np.ndarray) -> pa.RecordBatch:
+    """Ordered counts as one list for each part, without the bits that name the part."""
+    part = counts >> 32
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    values = (counts & 0xFFFFFFFF).astype(np.uint32).view(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(counts)), pa.int32()), pa.array(values))
+    return pa.record_batch({"part": pa.array(part[first], pa.int32()), "counts": lists})
+
+
+def _bits(counts: np.ndarray, least: int) -> pa.RecordBatch:
+    """The parts of the bitmap in which the frequent ones of these counts set bits."""
+    width = BITS // _PARTS
+    bits = np.unique((counts[counts & _MOST >= min(least, _MOST)] >> 8) // ((1 << 40) // BITS))
+    parts, row = np.unique(bits // width, return_inverse=True)
+    out = np.zeros((len(parts), width), np.uint8)
+    out[row, bits % width] = 1
+    packed = np.packbits(out, axis=1, bitorder="little")
+    return pa.record_batch({"part": pa.array(parts, pa.int32()), "bits": pa.array([r.tobytes() for r in packed], pa.binary())})
+
+
 def _frequent(texts: DataFrame, sizes: tuple[int, ...], bits: np.ndarray, least: int) -> np.ndarray:
     """``bits`` with those of all phrases of ``sizes`` that occur ``least`` times."""
     known = texts.sparkSession.sparkContext.broadcast(bits)
 
-    def counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        distinct, n = np.unique(np.concatenate(hashes), return_counts=True)
-        return pa.record_batch({"hash": distinct.view(np.int64), "n": n.astype(np.int64)})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes: list[np.ndarray] = []
+        counts, new = [np.empty(0, np.int64)], 0
         for batch in batches:
             for _, words in _runs(batch):
-                hashes += [words.promising(size, known.value)[1] for size in sizes]
-                if sum(map(len, hashes)) > _HASHES:
-                    yield from _small(counted(hashes))
-                    hashes = []
-        if hashes:
-            yield from _small(counted(hashes))
-
-    counts = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    cell = F.col("hash").bitwiseAND(F.lit(BITS - 1)) + 1
-    parts = (
-        counts.where(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(cell).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
-    )
-    out = bits.reshape(-1, _BITMAP_BITS // 8).copy()
-    for row in parts.collect():  # 2048 rows of 4 kB at most
-        out[row.part - 1] |= np.frombuffer(row.bits, np.uint8)
+                for size in sizes:
+                    hashes = words.promising(size, known.value)[1]
+                    counts.append((hashes >> np.uint64(24)).astype(np.int64) << 8 | 1)
+                    new += len(hashes)
+                if new > max(_HASHES, len(counts[0])):
+                    counts, new = [_summed(counts)], 0
+                    if len(counts[0]) > _COUNTS:
+                        yield from _small(_lists(counts[0]))
+                        counts = [np.empty(0, np.int64)]
+        yield from _small(_lists(_summed(counts)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.empty(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                part, lists = batch.column("part").to_numpy().astype(np.int64) << 32, batch.column("counts")
+                values = lists.flatten().to_numpy().view(np.uint32).astype(np.int64)
+                counts = _summed([counts, np.repeat(part, lists.value_lengths().to_numpy()) | values])
+                whole = np.searchsorted(counts, part[-1])  # more of the last part may follow
+                yield _bits(counts[:whole], least)
+                counts = counts[whole:]
+        yield _bits(counts, least)
+
+    lists = texts.mapInArrow(count, "part int, counts array<int>").repartition("part").sortWithinPartitions("part")
+    out = bits.reshape(_PARTS, -1).copy()
+    for row in lists.mapInArrow(merge, "part int, bits binary").collect():  # 65536 rows of 128 bytes at most
+        out[row.part] |= np.frombuffer(row.bits, np.uint8)
     return out.ravel()
 
 
