@@ -225,8 +225,14 @@ def _stripes(texts: DataFrame, least: int) -> DataFrame:
             yield from _small(handed_on(stripes))
 
     built = texts.mapInArrow(count, "lang string, prefix string, next array<string>, n array<long>")
-    entries = built.select("lang", "prefix", F.explode(F.arrays_zip("next", "n")).alias("e"))
-    return entries.groupBy("lang", "prefix", F.col("e.next").alias("next")).agg(F.sum("e.n").alias("n"))
+    # One string a row takes less room on the way than three.  Words hold no tabs, so the parts can be told apart.
+    entry = built.select("lang", "prefix", F.explode(F.arrays_zip("next", "n")).alias("e"))
+    entry = entry.select(F.concat_ws("\t", "prefix", F.coalesce("e.next", F.lit("")), "lang").alias("entry"), "e.n")
+    merged = entry.groupBy("entry").agg(F.sum("n").alias("n"))
+    merged = merged.select("n", F.split("entry", "\t", 3).alias("parts"))
+    return merged.select(
+        F.col("parts")[2].alias("lang"), F.col("parts")[0].alias("prefix"), F.nullif(F.col("parts")[1], F.lit("")).alias("next"), "n"
+    )
 
 
 def phrases(
