@@ -29,7 +29,7 @@ from agentlend.operators.sampling import audit_sample
 from agentlend.policy import DEFAULT_AS_OF, BureauPolicy, EligibilityPolicy
 from agentlend.sources.files import load_feature_checkpoint, save_feature_checkpoint, stage_export
 from agentlend.sources.tables import BUREAU, LoanBook, read_table
-from agentlend.sources.workspace import run_folder, table_location
+from agentlend.sources.workspace import cut_lineage, run_folder, table_location
 
 SCREEN_COLUMNS = (*FEATURE_COLUMNS, "applicant_id", *bu.AMOUNT_FIELDS, "total_writeoff")
 
@@ -347,8 +347,9 @@ AUDIT_SEED = 20231024
 
 def audit_sample_job(spark: SparkSession, tables: str) -> DataFrame:
     """A seeded 5% sample of eligible agents per branch for file review."""
-    eligible = eligibility_run(LoanBook.read(spark, tables), DEFAULT_AS_OF)
-    return audit_sample(eligible.select("user_key", "branch_code", "urn"), AUDIT_SEED)
+    eligible = eligibility_run(LoanBook.read(spark, tables), DEFAULT_AS_OF).select("user_key", "branch_code", "urn")
+    # The sample reads the agents several times, so they are stored once.
+    return audit_sample(cut_lineage(eligible, run_folder(spark, "audit_sample")), AUDIT_SEED)
 
 
 def sample_size(n: int, percent: int = 5) -> int:

@@ -167,27 +167,33 @@ def loan_closure_gaps_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def exclusion_list_overlap(writeoffs: DataFrame, otr: DataFrame, dls: DataFrame, agents: DataFrame) -> DataFrame:
-    """Per exclusion source: raw rows, distinct flagged customers, and roster agents flagged."""
-    parts = []
-    for name, raw, flagged in (
-        ("writeoff", writeoffs, loans.writeoff_customers(writeoffs)),
-        ("otr", otr, loans.otr_customers(otr)),
-        ("dls", dls, loans.dls_customers(dls)),
-    ):
-        tag = F.lit(name).alias("list")
-        parts += [
-            raw.agg(F.count(F.lit(1)).alias("v")).select(tag, F.lit("raw_rows").alias("m"), "v"),
-            flagged.agg(F.count(F.lit(1)).alias("v")).select(tag, F.lit("customers").alias("m"), "v"),
-            agents.join(flagged, "urn", "left_semi")
-            .agg(F.count(F.lit(1)).alias("v"))
-            .select(tag, F.lit("agents").alias("m"), "v"),
-        ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy("list").agg(
-        *[F.max(F.when(F.col("m") == m, F.col("v"))).alias(m) for m in ("raw_rows", "customers", "agents")]
+    """Per exclusion source: raw rows, distinct flagged customers, and roster agents flagged.
+
+    All lists and the roster are stacked and grouped by customer once.  Rows without a customer number count as raw rows only.
+    """
+    flagged = {"writeoff": (writeoffs, F.col("written_back_status") == 0), "otr": (otr, F.lit(True)), "dls": (dls, F.lit(True))}
+    rows = agents.select("urn", F.lit("agents").alias("list"), F.lit(False).alias("flagged"))
+    for name, (listed, flag) in flagged.items():
+        rows = rows.unionByName(listed.select("urn", F.lit(name).alias("list"), flag.alias("flagged")))
+    of = F.col("list")
+    customers = rows.groupBy("urn").agg(
+        F.count_if(of == "agents").alias("agents"),
+        *[F.count_if(of == name).alias(f"{name}_rows") for name in flagged],
+        *[F.count_if((of == name) & F.col("flagged")).alias(f"{name}_flags") for name in flagged],
     )
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0).cast("bigint"))
+    sums = []
+    for name in flagged:
+        hit = F.col("urn").isNotNull() & (F.col(f"{name}_flags") > 0)
+        sums.append(
+            F.struct(
+                F.lit(name).alias("list"),
+                total(F.col(f"{name}_rows")).alias("raw_rows"),
+                total(F.when(hit, F.lit(1))).alias("customers"),
+                total(F.when(hit, F.col("agents"))).alias("agents"),
+            )
+        )
+    return customers.agg(F.array(*sums).alias("lists")).select(F.inline("lists"))
 
 
 def exclusion_list_overlap_job(spark: SparkSession, tables: str) -> DataFrame:
