@@ -22,7 +22,7 @@ LENGTH = 2048
 OPEN = 256
 _CACHED_WORDS = 200_000  # in each of two generations
 _PORTION_BYTES = 1 << 21
-_END = bytes(4)
+_PIECES_AT_ONCE = 1000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -122,7 +122,10 @@ def _portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 
 def pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length: int = LENGTH) -> DataFrame:
-    """Every document's ids with the end mark 0, cut only where longer than ``length``."""
+    """Every document's token ids with the end mark 0, cut only where longer than ``length``.
+
+    The ids are little-endian 32-bit numbers in one binary value, which is cheaper to shuffle than a list.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordIds(tokenizer)
@@ -130,36 +133,39 @@ def pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length: int
             texts = batch.column("t").cast(pa.large_string()).fill_null("")
             for first, portion in _portions(texts):
                 ids, edges = encoder.encode(portion)
+                ids, edges = np.insert(ids, edges[1:], 0), edges + np.arange(len(edges))
                 rows = []
                 for key, begin, end in zip(batch.column("id").slice(first, len(portion)).to_pylist(), edges[:-1], edges[1:], strict=True):
-                    size = int(end - begin) + 1
-                    for k, start in enumerate(range(0, size, length)):
-                        stop = min(start + length, size)
-                        check = zlib.crc32(ids[begin + start : min(begin + stop, end)])
-                        rows.append((key, k, start, stop - start, zlib.crc32(_END, check) if stop == size else check))
-                names = ("doc_id", "piece", "start", "length", "ids_crc32")
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    for k, start in enumerate(range(begin, end, length)):
+                        own = ids[start : min(start + length, end)].tobytes()
+                        rows.append((key, k, start - begin, len(own) // 4, zlib.crc32(own), own))
+                names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    return docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).mapInArrow(cut, _PIECES)
+    return docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).mapInArrow(cut, f"{_PIECES}, ids binary")
 
 
 def packed(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Every piece with its sequence and its offset there.
+    """Every piece with its sequence, its offset there and its token ids.
 
-    Only the pieces' sizes are shuffled, in partitions that adaptive execution sizes, each packed in an order
-    fixed by hash so that a task run again gives the same sequences.  A NULL text is an end mark alone.
+    The pieces of a sequence, joined by offset, are its tokens.  Pieces are shuffled into partitions that adaptive
+    execution sizes, each packed in an order fixed by hash so that a task run again gives the same sequences.
+    A NULL text is an end mark alone.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins, task = BestFit(length), TaskContext.get().partitionId()
-        for batch in batches:
-            places = [bins.place(n) for n in batch.column("length").to_pylist()]
-            sequence, offset = zip(*places, strict=True) if places else ((), ())
-            columns = [*batch.columns, pa.array([(task << 40) + s for s in sequence], pa.int64()), pa.array(offset, pa.int64())]
-            yield pa.record_batch(columns, [*batch.schema.names, "sequence_id", "offset"])
-
-    sizes = pieces(docs, tokenizer, doc_id, text, length)
+        for part in (b.slice(k, _PIECES_AT_ONCE) for b in batches for k in range(0, len(b), _PIECES_AT_ONCE)):
+            *known, ids = part.columns
+            sizes = part.column("length").to_pylist()
+            sequence, offset = zip(*map(bins.place, sizes), strict=True)
+            flat = pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<i4"))
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), flat)
+            columns = [*known, pa.array([(task << 40) + s for s in sequence], pa.int64()), pa.array(offset, pa.int64()), lists]
+            yield pa.record_batch(columns, [*part.schema.names[:-1], "sequence_id", "offset", "ids"])
+
+    cut = pieces(docs, tokenizer, doc_id, text, length)
     order = [F.xxhash64("doc_id", "piece", "ids_crc32"), "doc_id", "piece", "ids_crc32", "start", "length"]
-    dealt = sizes.repartition(F.xxhash64("doc_id", "piece")).sortWithinPartitions(*order)
-    return dealt.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+    dealt = cut.repartition(F.xxhash64("doc_id", "piece")).sortWithinPartitions(*order)
+    return dealt.mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long, ids array<int>")
