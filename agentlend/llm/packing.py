@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 LENGTH = 2048
 OPEN = 256
 _CACHED_WORDS = 200_000  # in each of two generations
-_PORTION_BYTES = 1 << 21
+_PORTION_BYTES = 1 << 20
 _PIECES_AT_ONCE = 1000
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
