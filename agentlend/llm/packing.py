@@ -8,8 +8,10 @@ hang under their free space, and the bits of one integer tell which amounts of f
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,11 @@ OPEN = 256
 _CACHED_WORDS = 200_000  # in each of two generations
 _PORTION_BYTES = 1 << 20
 _PIECES_AT_ONCE = 1000
+_WORDS_AT_ONCE = 1000
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_is_plain = re.compile(f"[{_LETTERS}]+").fullmatch
+# All ASCII punctuation but "|", which follows a letter in special tokens.
+_LETTER_THEN_MARK = f"([0-9{_LETTERS}])([!-/:-@\\[-`{{}}~])"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -66,28 +73,40 @@ class WordIds:
     """The ids of texts, with every distinct word encoded once.
 
     The vocabulary joins no characters across white space, nor a letter or digit with the punctuation after it,
-    and reads A-Z as a-z.  (Letters outside Latin-1 may end in a mark once normalised, so these are left whole.)  Words are kept in two generations: a full one replaces the older, whose words come back
-    when they are used again.
+    and reads A-Z as a-z.  (Letters outside Latin-1 may end in a mark once normalised, so these are left whole.)
+    It gives the last token of a run of letters a suffix of its own.
+    Words are kept in two generations: a full one replaces the older, whose words come back when they are used again.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # The same model for words of Latin-1 letters, which need neither normalising nor splitting.
+        self.plain = Tokenizer(self.tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word[[i for token, i in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words; plain lower-case ones are single pieces, which the model takes as they are."""
-        model, other = self.tokenizer.model, []
+        """Encode new words; plain ones many at a time, as their last tokens tell where they end."""
+        plain, other = [], []
         for word in words:
             if word in self.older:
                 self.recent[word] = self.older[word]
-            elif word.isascii() and word.isalpha() and word.islower():
-                self.recent[word] = np.array([t.id for t in model.tokenize(word)], "<u4").tobytes()
             else:
-                other.append(word)
+                (plain if _is_plain(word) else other).append(word)
+        for first in range(0, len(plain), _WORDS_AT_ONCE):
+            some = plain[first : first + _WORDS_AT_ONCE]
+            ids = np.array(self.plain.encode_batch_fast([" ".join(some).lower()], add_special_tokens=False)[0].ids, "<u4")
+            edges = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            joined = ids.tobytes()
+            self.recent.update(zip(some, (joined[a:b] for a, b in pairwise(edges)), strict=True))
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
             self.recent[word] = np.array(found.ids, "<u4").tobytes()
 
@@ -95,14 +114,14 @@ class WordIds:
         """All ids in a row, and where each text's begin and end."""
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are read only as they are written
             texts = pc.ascii_lower(texts)
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])", r"\1 \2"))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LETTER_THEN_MARK, r"\1 \2"))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.recent) + len(words) > _CACHED_WORDS:
             self.older, self.recent = self.recent, {}
         self._learn([w for w in words if w not in self.recent])
         ids = [self.recent[w] for w in words]
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         word = coded.indices.to_numpy()
         ends = np.cumsum(sizes[word])
         # The place of every id among those of the distinct words.
