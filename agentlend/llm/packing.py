@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 LENGTH = 2048
 OPEN = 256
-_CACHED_WORDS = 200_000  # in each of two generations
+_KNOWN_WORDS = 400_000
 _PORTION_BYTES = 1 << 20
 _PIECES_AT_ONCE = 1000
 _WORDS_AT_ONCE = 1000
@@ -75,7 +75,7 @@ class WordIds:
     The vocabulary joins no characters across white space, nor a letter or digit with the punctuation after it,
     and reads A-Z as a-z.  (Letters outside Latin-1 may end in a mark once normalised, so these are left whole.)
     It gives the last token of a run of letters a suffix of its own.
-    Words are kept in two generations: a full one replaces the older, whose words come back when they are used again.
+    Known words and their ids lie in a few flat arrays, since an object for each would take ten times the memory.
     """
 
     def __init__(self, path: str):
@@ -90,25 +90,29 @@ class WordIds:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         suffix = self.tokenizer.model.end_of_word_suffix
         self.ends_word[[i for token, i in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self._forget()
 
-    def _learn(self, words: list[str]) -> None:
+    def _forget(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)  # word i has the ids from ends[i] to ends[i + 1]
+
+    def _learn(self, new: pa.Array) -> None:
         """Encode new words; plain ones many at a time, as their last tokens tell where they end."""
-        plain, other = [], []
-        for word in words:
-            if word in self.older:
-                self.recent[word] = self.older[word]
-            else:
-                (plain if _is_plain(word) else other).append(word)
+        words, found = new.to_pylist(), {}
+        plain = [w for w in words if _is_plain(w)]
+        other = [w for w in words if not _is_plain(w)]
         for first in range(0, len(plain), _WORDS_AT_ONCE):
             some = plain[first : first + _WORDS_AT_ONCE]
             ids = np.array(self.plain.encode_batch_fast([" ".join(some).lower()], add_special_tokens=False)[0].ids, "<u4")
             edges = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
             joined = ids.tobytes()
-            self.recent.update(zip(some, (joined[a:b] for a, b in pairwise(edges)), strict=True))
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.recent[word] = np.array(found.ids, "<u4").tobytes()
+            found.update(zip(some, (joined[a:b] for a, b in pairwise(edges)), strict=True))
+        for word, coded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            found[word] = np.array(coded.ids, "<u4").tobytes()
+        ids = [found[w] for w in words]
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) // 4 for i in ids])])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's begin and end."""
@@ -116,18 +120,22 @@ class WordIds:
             texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LETTER_THEN_MARK, r"\1 \2"))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.recent) + len(words) > _CACHED_WORDS:
-            self.older, self.recent = self.recent, {}
-        self._learn([w for w in words if w not in self.recent])
-        ids = [self.recent[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        word = coded.indices.to_numpy()
-        ends = np.cumsum(sizes[word])
-        # The place of every id among those of the distinct words.
-        at = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - sizes[word]), sizes[word]) + np.arange(ends[-1] if len(ends) else 0)
+        known = pc.index_in(coded.dictionary, value_set=self.words)
+        if known.null_count and len(self.words) + known.null_count > _KNOWN_WORDS:
+            self._forget()
+            known = pc.index_in(coded.dictionary, value_set=self.words)
+        place = known.fill_null(0).to_numpy().astype(np.int64)
+        if known.null_count:
+            new = known.is_null()
+            place[new.to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(known.null_count)
+            self._learn(coded.dictionary.filter(new))
+        word = place[coded.indices.to_numpy()]
+        starts, sizes = self.ends[word], np.diff(self.ends)[word]
+        ends = np.cumsum(sizes)
+        # The place of every id among those of the known words.
+        at = np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
         edges = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return np.frombuffer(b"".join(ids), "<u4")[at], edges
+        return self.ids[at], edges
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -161,6 +169,7 @@ def pieces(docs: DataFrame, tokenizer: str, doc_id: str, text: str, length: int
                 names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids")
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+            pa.default_memory_pool().release_unused()  # workers wait for their next task, and would keep it meanwhile
 
     return docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).mapInArrow(cut, f"{_PIECES}, ids binary")
 

@@ -240,7 +240,9 @@ def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> Data
 
     Where spans overlap, all they cover is removed.  A column named ``length`` gets the new text's length.
     """
-    candidates = stored(with_candidates(docs, text), "pii-candidates")
+    # The text is stored once, in ``doc``: tables that hold it twice take twice the memory to write and read.
+    candidates = stored(with_candidates(docs, text).select("doc", "candidates"), "pii-candidates")
+    whole = F.coalesce(F.col(f"doc.`{text}`"), F.lit(""))
     spans = F.transform(F.concat("exact", "more"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     df = found(candidates, fit(candidates)).withColumn("sorted", F.sort_array(spans))
     # Up to where the spans before each one reach: the furthest end in its own run of spans and in the runs before.
@@ -248,7 +250,7 @@ def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> Data
     runs = F.sequence(F.lit(0), F.floor((F.size("ends") - 1) / BLOCK).cast("int"))
     df = df.withColumns({
         "reach": F.when(F.size("ends") > 0, F.transform(runs, lambda r: F.array_max(F.slice("ends", r * BLOCK + 1, F.lit(BLOCK))))),
-        "blocks": F.when(F.size("ends") > 0, F.regexp_extract_all("t", F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))),
+        "blocks": F.when(F.size("ends") > 0, F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}"), F.lit(0))),
     })
 
     def placed(span: Column, i: Column) -> Column:
@@ -260,7 +262,7 @@ def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> Data
     pieces = F.flatten(F.transform("placed", lambda p: F.concat(
         _between(p["at"], p["span"]["start"]), F.array(F.concat(F.lit("<"), F.upper(p["span"]["kind"]), F.lit(">")))
     )))
-    clean = F.array_join(F.concat(pieces, _between(F.array_max("reach"), F.length("t"))), "")
+    clean = F.array_join(F.concat(pieces, _between(F.array_max("reach"), F.length(whole))), "")
     df = df.withColumn("clean", F.when(F.size("ends") > 0, clean).otherwise(F.col(f"doc.`{text}`")))
     new = {text: F.col("clean")}
     if length in docs.columns:
